@@ -107,6 +107,8 @@ def duck_rows(con, sql: str) -> list[tuple]:
 
 def assert_same_rows(df, con, sql: str, float_tol: float | None = None):
     """The Spark result and the SQL result are equal as multisets."""
+    want_cols = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    assert df.columns == want_cols, f"columns {df.columns}, expected {want_cols}"
     got, want = rows_of(df), duck_rows(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     if float_tol is None:

@@ -12,6 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The two reductions in plain SQL (current headers, distinct lines), as a
+# WITH prelude for the statements that check the reports.
+SQL_PRELUDE = """
+WITH hdr AS (
+  SELECT * FROM shop_orders
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1
+), lines AS (
+  SELECT item_id, any_value(order_id) AS order_id, any_value(product_id) AS product_id,
+         any_value(quantity) AS quantity, min(ingested_at) AS ingested_at
+  FROM order_lines GROUP BY item_id
+)
+"""
+
 HEADER_COLUMNS = ("order_uuid", "shopper_id", "ordered_at", "status_id", "updated_at")
 
 
@@ -96,3 +109,28 @@ def dedupe_order_lines(order_lines: DataFrame, shop_orders: DataFrame,
         "item_id", "order_id", "product_id", "quantity",
         F.when(reason.isNull(), "clean").otherwise("quarantined").alias("status"),
         reason.alias("reason"), "copies")
+
+
+# The merged order state in plain SQL.
+CURRENT_ORDER_STATE_SQL = """
+SELECT order_id, order_uuid, shopper_id, ordered_at, status_id, updated_at, change_count FROM (
+  SELECT *, count(DISTINCT updated_at) OVER (PARTITION BY order_id) AS change_count,
+         row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) AS rn
+  FROM shop_orders) WHERE rn = 1
+"""
+
+# The line feed classification in plain SQL.
+DEDUPE_ORDER_LINES_SQL = """
+SELECT item_id, order_id, product_id, quantity,
+  CASE WHEN reason IS NULL THEN 'clean' ELSE 'quarantined' END AS status, reason, copies
+FROM (
+  SELECT l.*,
+    CASE WHEN l.order_id NOT IN (SELECT order_id FROM shop_orders) OR l.order_id IS NULL
+           THEN 'unknown_order'
+         WHEN l.product_id NOT IN (SELECT product_id FROM products) OR l.product_id IS NULL
+           THEN 'unknown_product'
+         WHEN l.quantity IS NULL OR l.quantity < 1 THEN 'bad_quantity' END AS reason
+  FROM (SELECT item_id, any_value(order_id) AS order_id, any_value(product_id) AS product_id,
+               any_value(quantity) AS quantity, count(*) AS copies
+        FROM order_lines GROUP BY item_id) l)
+"""

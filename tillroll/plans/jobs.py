@@ -8,10 +8,24 @@ and returns the resulting DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import addresses as A
+from ..operators import catalogue as C
+from ..operators import categories as CT
+from ..operators import feeds as FD
+from ..operators import integrity as I
+from ..operators import keys as K
+from ..operators import logins as L
+from ..operators import orders as O
+from ..operators import prices as P
+from ..operators.feeds import current_headers
 from ..sources.tables import load_shop
 from . import reports as R
 
+# Offset of the stand-in key change that moves every shopper to a new id.
+SHOPPER_ID_SHIFT = 1_000_000_000_000
+
 
 def best_sellers_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.best_sellers(load_shop(spark, base_dir))
@@ -63,3 +77,222 @@ def paid_period_profit_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profit_between_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.profit_between_orders(load_shop(spark, base_dir))
+
+
+# ------------------------------------------------------------ integrity checks
+def check_not_null_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.check_not_null(load_shop(spark, base_dir))
+
+
+def check_primary_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.check_primary_keys(load_shop(spark, base_dir))
+
+
+def check_foreign_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.check_foreign_keys(load_shop(spark, base_dir))
+
+
+def check_allowed_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.check_allowed_features(load_shop(spark, base_dir))
+
+
+def check_unique_primary_address_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.check_unique_primary_address(load_shop(spark, base_dir))
+
+
+def check_column_limits_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.check_column_limits(load_shop(spark, base_dir))
+
+
+def check_delete_allowed_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return I.check_delete_allowed(I.deletion_requests(shop), shop.shop_orders)
+
+
+def validate_shop_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.validate_shop(load_shop(spark, base_dir))
+
+
+# ------------------------------------------------------- keys and row changes
+def cascade_delete_addresses_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return K.cascade_delete(shop.addresses, I.deletion_requests(shop), "shopper_id")
+
+
+def cascade_shopper_id_update_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    key_map = shop.shoppers.select(F.col("shopper_id").alias("old_id"),
+                                   (F.col("shopper_id") + SHOPPER_ID_SHIFT).alias("new_id"))
+    return K.cascade_key_update(shop.addresses, key_map, "shopper_id").select(
+        "address_id", "shopper_id")
+
+
+def assign_dense_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return K.assign_ids(shop.addresses, ["added_at", "address_id"], after=0).select(
+        "address_id", "new_id")
+
+
+def fill_order_uuid_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.fill_order_uuid(current_headers(load_shop(spark, base_dir).shop_orders))
+
+
+def append_status_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    new_rows = spark.createDataFrame([(6, "cancelled")], "status_id bigint, name string")
+    without_name = spark.createDataFrame([(7,)], "status_id bigint")
+    table = K.append_rows(shop.order_statuses, new_rows)
+    return K.append_rows(table, without_name)
+
+
+def update_order_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.update_order_status(load_shop(spark, base_dir).shop_orders)
+
+
+def delete_removed_addresses_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return A.remove_addresses(shop.addresses, shop.address_removals)
+
+
+def product_price_change_images_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return C.product_price_change_images(shop.products, shop.price_updates)
+
+
+def shoppers_with_orders_full_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return O.shoppers_with_orders_full(shop.shoppers, shop.shop_orders)
+
+
+def login_hashes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return L.login_hashes(load_shop(spark, base_dir).shoppers)
+
+
+# -------------------------------------------------------------- derived tables
+def add_addresses_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.add_addresses(load_shop(spark, base_dir).addresses).select(*A.ADDRESS_FLAG_COLUMNS)
+
+
+def reelect_primary_addresses_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    flagged = A.add_addresses(shop.addresses)
+    return A.reelect_primary_addresses(flagged, shop.address_removals).select(
+        *A.ADDRESS_FLAG_COLUMNS)
+
+
+def capture_price_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return P.capture_price_changes(shop.products, shop.price_updates).log
+
+
+def inherit_product_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return C.inherit_product_features(shop.products, shop.category_features)
+
+
+def recompute_order_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return O.recompute_order_totals(shop.shop_orders, shop.order_lines, shop.products)
+
+
+def current_order_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FD.current_order_state(load_shop(spark, base_dir).shop_orders)
+
+
+def dedupe_order_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return FD.dedupe_order_lines(shop.order_lines, shop.shop_orders, shop.products)
+
+
+def line_amounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return O.line_amounts(shop.order_lines, shop.products)
+
+
+def last_order_per_shopper_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.last_order_per_shopper(load_shop(spark, base_dir).shop_orders)
+
+
+def order_status_durations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.order_status_durations(load_shop(spark, base_dir).shop_orders)
+
+
+def order_shipping_labels_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return O.order_shipping_labels(shop.shop_orders, shop.shoppers, shop.addresses,
+                                   shop.address_removals)
+
+
+def product_dimension_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return C.product_dimension(shop.products, shop.categories, shop.category_features,
+                               shop.features, shop.price_updates)
+
+
+def order_totals_at_order_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return O.order_totals_at_order_time(shop.shop_orders, shop.order_lines, shop.products,
+                                        shop.price_updates)
+
+
+# ----------------------------------------------------------- analytic reports
+def profit_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return O.profit_by_month(shop.shop_orders, shop.order_lines, shop.products)
+
+
+def revenue_by_category_subtree_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return CT.revenue_by_category_subtree(shop.categories, shop.order_lines, shop.products)
+
+
+def shopper_lifetime_value_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return O.shopper_lifetime_value(shop.shoppers, shop.shop_orders, shop.order_lines,
+                                    shop.products)
+
+
+def margin_by_brand_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return C.margin_by_brand(shop.order_lines, shop.products)
+
+
+def feature_value_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return C.feature_value_counts(shop.line_values, shop.features)
+
+
+def repeat_purchase_by_cohort_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.repeat_purchase_by_cohort(load_shop(spark, base_dir).shop_orders)
+
+
+def basket_size_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return O.basket_size_distribution(shop.shop_orders, shop.order_lines)
+
+
+def unpaid_orders_aging_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.unpaid_orders_aging(load_shop(spark, base_dir).shop_orders)
+
+
+def status_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return O.status_funnel(shop.shop_orders, shop.order_statuses)
+
+
+def ingest_lateness_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return O.ingest_lateness(shop.order_lines, shop.shop_orders)
+
+
+def price_change_frequency_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return C.price_change_frequency(shop.products, shop.price_updates)
+
+
+def category_closure_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CT.category_closure(load_shop(spark, base_dir).categories)
+
+
+def category_levels_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CT.category_levels(load_shop(spark, base_dir).categories)
