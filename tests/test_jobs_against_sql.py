@@ -10,6 +10,7 @@ from tillroll.operators import addresses as A
 from tillroll.operators import catalogue as C
 from tillroll.operators import categories as CT
 from tillroll.operators import feeds as FD
+from tillroll.operators import ingest as G
 from tillroll.operators import integrity as I
 from tillroll.operators import keys as K
 from tillroll.operators import logins as L
@@ -86,3 +87,33 @@ def test_job_matches_sql(name, job, sql, spark, duck01):
 def test_job_matches_sql_on_odd_rows(name, job, sql, spark, duck_odd):
     assert_same_rows(job(spark, os.path.join(DATA_ROOT, "odd")), duck_odd, sql,
                      float_tol=FLOAT_TOL)
+
+
+INGEST_CASES = [
+    ("register_shoppers", J.register_shoppers_job, G.REGISTER_SHOPPERS_SQL),
+    ("load_categories", J.load_categories_job, G.LOAD_CATEGORIES_SQL),
+    ("place_orders", J.place_orders_job, G.PLACE_ORDERS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", INGEST_CASES, ids=[c[0] for c in INGEST_CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_decisions_match_sql(name, job, sql, scale, spark):
+    from conftest import duck_for
+    path = os.path.join(DATA_ROOT, scale)
+    assert_same_rows(job(spark, path), duck_for(path), sql)
+
+
+def test_view_and_table_function_match_sql(spark, duck01):
+    from tillroll.plans import reports as R
+    from tillroll.plans import sql_surface as SQ
+    path = data_dir("sf0.01")
+    assert_same_rows(J.active_shoppers_view_job(spark, path), duck01, R.ACTIVE_SHOPPERS_SQL)
+    assert_same_rows(J.ordered_products_function_job(spark, path), duck01,
+                     SQ.ORDERED_PRODUCTS_FUNCTION_SQL)
+
+
+def test_table_function_with_unknown_order_gives_no_rows(spark):
+    from tillroll.plans import sql_surface as SQ
+    J.ordered_products_function_job(spark, data_dir("sf0.01"))
+    assert SQ.call_ordered_products(spark, order_id=-1).count() == 0

@@ -89,9 +89,9 @@ def merge_order_changes(state_changes: DataFrame, new_rows: DataFrame) -> DataFr
     return distinct_changes(state_changes.select(*cols).unionByName(new_rows.select(*cols)))
 
 
-def dedupe_order_lines(order_lines: DataFrame, shop_orders: DataFrame,
-                       products: DataFrame) -> DataFrame:
-    """Classify every distinct line as clean or quarantined, with the reason.
+def classify_lines(order_lines: DataFrame, shop_orders: DataFrame,
+                   products: DataFrame) -> DataFrame:
+    """Every distinct line with ``status`` (clean or quarantined) and ``reason``.
 
     Reasons in order of precedence: unknown_order, unknown_product,
     bad_quantity (NULL or below 1).  Both existence tests are joins against
@@ -106,11 +106,18 @@ def dedupe_order_lines(order_lines: DataFrame, shop_orders: DataFrame,
               .when(F.col("_p").isNull(), "unknown_product")
               .when(F.col("quantity").isNull() | (F.col("quantity") < 1), "bad_quantity"))
     return flagged.select(
-        "item_id", "order_id", "product_id", "quantity",
+        "item_id", "order_id", "product_id", "quantity", "ingested_at",
         F.when(reason.isNull(), "clean").otherwise("quarantined").alias("status"),
         reason.alias("reason"), "copies")
 
 
+def dedupe_order_lines(order_lines: DataFrame, shop_orders: DataFrame,
+                       products: DataFrame) -> DataFrame:
+    """item_id, order_id, product_id, quantity, status, reason, copies per distinct line."""
+    return classify_lines(order_lines, shop_orders, products).select(
+        "item_id", "order_id", "product_id", "quantity", "status", "reason", "copies")
+
+
 # The merged order state in plain SQL.
 CURRENT_ORDER_STATE_SQL = """
 SELECT order_id, order_uuid, shopper_id, ordered_at, status_id, updated_at, change_count FROM (
@@ -134,3 +141,11 @@ FROM (
                any_value(quantity) AS quantity, count(*) AS copies
         FROM order_lines GROUP BY item_id) l)
 """
+
+
+def clean_order_lines(order_lines: DataFrame, shop_orders: DataFrame,
+                      products: DataFrame) -> DataFrame:
+    """The distinct lines classified clean, in the landed order_lines columns."""
+    return (classify_lines(order_lines, shop_orders, products)
+            .where(F.col("status") == "clean")
+            .select("item_id", "order_id", "product_id", "quantity", "ingested_at"))

@@ -14,14 +14,18 @@ from ..operators import addresses as A
 from ..operators import catalogue as C
 from ..operators import categories as CT
 from ..operators import feeds as FD
+from ..operators import ingest as G
 from ..operators import integrity as I
 from ..operators import keys as K
 from ..operators import logins as L
 from ..operators import orders as O
 from ..operators import prices as P
 from ..operators.feeds import current_headers
-from ..sources.tables import load_shop
+from ..sources.sinks import new_run_dir
+from ..sources.tables import load_shop, read_raw_tables
+from . import pipelines as PL
 from . import reports as R
+from . import sql_surface as SQ
 
 # Offset of the stand-in key change that moves every shopper to a new id.
 SHOPPER_ID_SHIFT = 1_000_000_000_000
@@ -110,7 +114,8 @@ def check_delete_allowed_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_shop_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return I.validate_shop(load_shop(spark, base_dir))
+    out = PL.persist_validation(spark, base_dir, new_run_dir(spark, prefix="validate_shop"))
+    return spark.read.parquet(out["summary"])
 
 
 # ------------------------------------------------------- keys and row changes
@@ -170,29 +175,30 @@ def login_hashes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- derived tables
 def add_addresses_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.add_addresses(load_shop(spark, base_dir).addresses).select(*A.ADDRESS_FLAG_COLUMNS)
+    out = PL.persist_addresses(spark, base_dir, new_run_dir(spark, prefix="add_addresses"))
+    return spark.read.parquet(out["addresses"]).select(*A.ADDRESS_FLAG_COLUMNS)
 
 
 def reelect_primary_addresses_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    shop = load_shop(spark, base_dir)
-    flagged = A.add_addresses(shop.addresses)
-    return A.reelect_primary_addresses(flagged, shop.address_removals).select(
-        *A.ADDRESS_FLAG_COLUMNS)
+    out = PL.persist_addresses(spark, base_dir, new_run_dir(spark, prefix="reelect_primary"),
+                               apply_removals=True)
+    return spark.read.parquet(out["addresses"]).select(*A.ADDRESS_FLAG_COLUMNS)
 
 
 def capture_price_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    shop = load_shop(spark, base_dir)
-    return P.capture_price_changes(shop.products, shop.price_updates).log
+    out = PL.persist_price_changes(spark, base_dir, new_run_dir(spark, prefix="prices"))
+    return spark.read.parquet(out["price_history"])
 
 
 def inherit_product_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    shop = load_shop(spark, base_dir)
-    return C.inherit_product_features(shop.products, shop.category_features)
+    out = PL.persist_product_features(spark, base_dir,
+                                      new_run_dir(spark, prefix="product_features"))
+    return spark.read.parquet(out["product_features"])
 
 
 def recompute_order_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    shop = load_shop(spark, base_dir)
-    return O.recompute_order_totals(shop.shop_orders, shop.order_lines, shop.products)
+    out = PL.persist_order_totals(spark, base_dir, new_run_dir(spark, prefix="order_totals"))
+    return spark.read.parquet(out["shop_orders"]).select("order_id", "total_price")
 
 
 def current_order_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,8 +206,8 @@ def current_order_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_order_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    shop = load_shop(spark, base_dir)
-    return FD.dedupe_order_lines(shop.order_lines, shop.shop_orders, shop.products)
+    out = PL.persist_line_cleaning(spark, base_dir, new_run_dir(spark, prefix="line_cleaning"))
+    return spark.read.parquet(out["decisions"])
 
 
 def line_amounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -296,3 +302,47 @@ def category_closure_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_levels_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return CT.category_levels(load_shop(spark, base_dir).categories)
+
+
+# ---------------------------------------------------------------------- ingest
+def register_shoppers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = PL.persist_registrations(spark, base_dir, new_run_dir(spark, prefix="registrations"))
+    return spark.read.parquet(out["decisions"])
+
+
+def load_categories_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = PL.persist_category_load(spark, base_dir, new_run_dir(spark, prefix="categories"))
+    return spark.read.parquet(out["violations"])
+
+
+def place_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = PL.persist_order_admission(spark, base_dir, new_run_dir(spark, prefix="orders"))
+    return spark.read.parquet(out["decisions"])
+
+
+# ------------------------------------------------------------ the SQL surface
+def active_shoppers_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    SQ.register_active_shoppers_view(load_shop(spark, base_dir))
+    return SQ.query_active_shoppers_view(spark)
+
+
+def ordered_products_function_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    SQ.register_ordered_products_function(load_shop(spark, base_dir))
+    return SQ.call_ordered_products(spark)
+
+
+# --------------------------------------------------------- table-level batch
+def read_raw_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_raw_tables(spark, base_dir)
+
+
+def write_shop_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PL.write_shop_tables(spark, base_dir, new_run_dir(spark, prefix="shop_tables"))
+
+
+def publish_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PL.publish_reports(spark, base_dir, new_run_dir(spark, prefix="reports"))
+
+
+def nightly_shop_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PL.nightly_shop_refresh(spark, base_dir, new_run_dir(spark, prefix="nightly"))

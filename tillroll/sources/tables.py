@@ -9,8 +9,10 @@ with NULL and a widened type is never silently narrowed.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..schema import TABLES
 
@@ -94,3 +96,24 @@ class Shop:
 def load_shop(spark: SparkSession, base_dir: str) -> Shop:
     """The shop whose landed tables lie in ``base_dir``."""
     return Shop(spark, base_dir)
+
+
+def read_raw_tables(spark: SparkSession, base_dir: str, names=None) -> DataFrame:
+    """table_name, row_count, schema_ok for every landed table.
+
+    Each table is read with the schema its files carry (nothing inferred
+    from data, nothing filled in) and compared with the declared schema; the
+    row counts are one aggregate per table, unioned into one result.
+    """
+    frames = []
+    for name in names or TABLES:
+        df = spark.read.parquet(table_path(base_dir, name))
+        ok = not schema_differences(df.schema, TABLES[name])
+        frames.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count", F.lit(ok).alias("schema_ok")))
+    return reduce(DataFrame.unionByName, frames)
+
+
+READ_RAW_TABLES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*) AS row_count, true AS schema_ok FROM {n}"
+    for n in TABLES)
