@@ -23,6 +23,7 @@ from ..operators import prices as P
 from ..operators.feeds import current_headers
 from ..sources.sinks import new_run_dir
 from ..sources.tables import load_shop, read_raw_tables
+from ..streaming import feeds as ST
 from . import pipelines as PL
 from . import reports as R
 from . import sql_surface as SQ
@@ -346,3 +347,53 @@ def publish_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nightly_shop_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return PL.nightly_shop_refresh(spark, base_dir, new_run_dir(spark, prefix="nightly"))
+
+
+# ------------------------------------------------------------------ streaming
+def _replay(spark: SparkSession, prefix: str) -> ST.StreamSettings:
+    run = new_run_dir(spark, prefix=prefix)
+    return ST.StreamSettings(out_dir=f"{run}/out", checkpoint_dir=f"{run}/checkpoint")
+
+
+def stream_order_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    settings = _replay(spark, "stream_order_lines")
+    ST.run_to_end(ST.start_order_lines(ST.stream_table(spark, base_dir, "order_lines"),
+                                       settings))
+    return ST.read_stream_lines(spark, settings.out_dir)
+
+
+def stream_order_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    settings = _replay(spark, "stream_order_status")
+    ST.run_to_end(ST.start_order_status(ST.stream_table(spark, base_dir, "shop_orders"),
+                                        settings))
+    return ST.read_order_status(spark, settings.out_dir)
+
+
+def stream_first_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    settings = _replay(spark, "stream_first_orders")
+    ST.run_to_end(ST.start_first_orders(ST.stream_table(spark, base_dir, "shop_orders"),
+                                        settings))
+    return ST.read_first_orders(spark, settings.out_dir)
+
+
+def stream_running_best_sellers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    settings = _replay(spark, "stream_best_sellers")
+    ST.run_to_end(ST.start_running_best_sellers(
+        ST.stream_table(spark, base_dir, "order_lines"), settings))
+    return ST.read_running_best_sellers(spark, settings.out_dir)
+
+
+def stream_price_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    settings = _replay(spark, "stream_price_history")
+    shop = load_shop(spark, base_dir)
+    ST.run_to_end(ST.start_price_history(ST.stream_table(spark, base_dir, "price_updates"),
+                                         shop.products, settings))
+    return ST.read_price_history(spark, settings.out_dir)
+
+
+def stream_hourly_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    settings = _replay(spark, "stream_hourly_revenue")
+    shop = load_shop(spark, base_dir)
+    ST.run_to_end(ST.start_hourly_revenue(ST.stream_table(spark, base_dir, "order_lines"),
+                                          shop.shop_orders, shop.products, settings))
+    return ST.read_hourly_revenue(spark, settings.out_dir)
