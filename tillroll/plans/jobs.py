@@ -14,10 +14,12 @@ from ..operators import addresses as A
 from ..operators import catalogue as C
 from ..operators import categories as CT
 from ..operators import feeds as FD
+from ..operators import graph as GR
 from ..operators import ingest as G
 from ..operators import integrity as I
 from ..operators import keys as K
 from ..operators import logins as L
+from ..operators import mining as M
 from ..operators import orders as O
 from ..operators import prices as P
 from ..operators.feeds import current_headers
@@ -397,3 +399,43 @@ def stream_hourly_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
     ST.run_to_end(ST.start_hourly_revenue(ST.stream_table(spark, base_dir, "order_lines"),
                                           shop.shop_orders, shop.products, settings))
     return ST.read_hourly_revenue(spark, settings.out_dir)
+
+
+# ----------------------------------------------------- sketches and itemsets
+def approx_distinct_buyers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return M.approx_distinct_buyers(shop.order_lines, shop.shop_orders)
+
+
+def approx_order_value_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return M.approx_order_value_quantiles(shop.shop_orders, shop.order_lines, shop.products)
+
+
+def heavy_hitter_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.heavy_hitter_products(load_shop(spark, base_dir).order_lines)
+
+
+def order_sample_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.order_sample_by_month(load_shop(spark, base_dir).shop_orders)
+
+
+def frequent_itemsets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.frequent_itemsets(load_shop(spark, base_dir).order_lines)
+
+
+def association_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.association_rules(load_shop(spark, base_dir).order_lines)
+
+
+# ---------------------------------------------------------------------- graph
+def co_purchase_components_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return GR.co_purchase_components(load_shop(spark, base_dir).order_lines)
+
+
+def co_purchase_rank_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return GR.co_purchase_rank(load_shop(spark, base_dir).order_lines)
+
+
+def similar_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return GR.similar_products(load_shop(spark, base_dir).order_lines)
