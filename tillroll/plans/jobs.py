@@ -20,6 +20,7 @@ from ..operators import integrity as I
 from ..operators import keys as K
 from ..operators import logins as L
 from ..operators import mining as M
+from ..operators import models as MD
 from ..operators import orders as O
 from ..operators import prices as P
 from ..operators.feeds import current_headers
@@ -439,3 +440,24 @@ def co_purchase_rank_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def similar_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return GR.similar_products(load_shop(spark, base_dir).order_lines)
+
+
+# --------------------------------------------------------------------- models
+def product_recommendations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return MD.product_recommendations(shop.shop_orders, shop.order_lines)
+
+
+def shopper_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return MD.shopper_segments(shop.shoppers, shop.shop_orders, shop.order_lines, shop.products,
+                               shop.categories)
+
+
+def demand_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return MD.demand_forecast(shop.shop_orders, shop.order_lines, shop.products)
+
+
+def basket_completion_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return MD.basket_completion_model(load_shop(spark, base_dir).order_lines)
