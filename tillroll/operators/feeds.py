@@ -28,14 +28,17 @@ WITH hdr AS (
 HEADER_COLUMNS = ("order_uuid", "shopper_id", "ordered_at", "status_id", "updated_at")
 
 
-def current_headers(shop_orders: DataFrame) -> DataFrame:
+def current_headers(shop_orders: DataFrame, columns=None) -> DataFrame:
     """One row per order_id: the change row with the greatest ``updated_at``.
 
     Rows equal in (order_id, updated_at) are copies, so which one wins a tie
     does not matter.  ``max_by`` is a declarative aggregate: it runs partially
-    before the shuffle on ``order_id``.
+    before the shuffle on ``order_id``.  ``columns`` limits the header columns
+    carried (the scan then reads only those), since the optimiser cannot
+    prune fields inside the aggregated struct.
     """
-    cols = [c for c in HEADER_COLUMNS if c in shop_orders.columns]
+    wanted = HEADER_COLUMNS if columns is None else columns
+    cols = [c for c in wanted if c in shop_orders.columns]
     return (shop_orders.groupBy("order_id")
             .agg(F.max_by(F.struct(*cols), F.col("updated_at")).alias("_h"))
             .select("order_id", *[F.col(f"_h.{c}").alias(c) for c in cols]))

@@ -22,7 +22,7 @@ QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 def approx_distinct_buyers(order_lines: DataFrame, shop_orders: DataFrame,
                            rsd: float = 0.02) -> DataFrame:
     """product_id, buyers: approximate distinct shoppers per product (HyperLogLog++)."""
-    buyers = (current_headers(shop_orders).where(F.col("shopper_id").isNotNull())
+    buyers = (current_headers(shop_orders, ["shopper_id"]).where(F.col("shopper_id").isNotNull())
               .select("order_id", "shopper_id"))
     return (order_lines.select("order_id", "product_id").join(buyers, "order_id")
             .groupBy("product_id")
@@ -70,7 +70,7 @@ def order_sample_by_month(shop_orders: DataFrame, rate: float = 0.01) -> DataFra
     Each order is kept or not by a hash of its id, so the sample is the same
     on every run and for any partitioning, and each month gets its share.
     """
-    hdr = current_headers(shop_orders)
+    hdr = current_headers(shop_orders, ["ordered_at"])
     return hdr.where(sample_key(F.col("order_id"), rate)).select(
         "order_id", F.trunc(F.to_date("ordered_at"), "month").alias("month"))
 

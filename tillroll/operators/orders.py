@@ -76,7 +76,7 @@ def last_order_per_shopper(shop_orders: DataFrame) -> DataFrame:
     a shopper with a large share of all orders is reduced inside each task
     before the shuffle.
     """
-    hdr = (current_headers(shop_orders)
+    hdr = (current_headers(shop_orders, ["shopper_id", "ordered_at", "status_id"])
            .where(F.col("shopper_id").isNotNull() & F.col("ordered_at").isNotNull()))
     last = hdr.groupBy("shopper_id").agg(
         F.max(F.struct("ordered_at", "order_id", "status_id")).alias("_l"))
@@ -92,7 +92,8 @@ def update_order_status(shop_orders: DataFrame, before="2024-12-01 00:00:00",
     Orders whose current status is ``from_status`` and that were placed
     before ``before`` get ``to_status``; a NULL condition part leaves the row.
     """
-    hdr = current_headers(shop_orders).select("order_id", "status_id", "ordered_at")
+    hdr = current_headers(shop_orders, ["status_id", "ordered_at"]).select(
+        "order_id", "status_id", "ordered_at")
     cond = (F.col("status_id") == from_status) & (F.col("ordered_at") < ts_lit(before))
     updated = update_where(hdr.withColumn("old_status_id", F.col("status_id")), cond,
                            {"status_id": F.lit(to_status).cast("bigint")})
@@ -102,7 +103,7 @@ def update_order_status(shop_orders: DataFrame, before="2024-12-01 00:00:00",
 def shoppers_with_orders_full(shoppers: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Full outer pairing of shoppers and current order headers on shopper_id."""
     s = shoppers.select("shopper_id")
-    h = current_headers(shop_orders).select("order_id",
+    h = current_headers(shop_orders, ["shopper_id"]).select("order_id",
                                             F.col("shopper_id").alias("order_shopper_id"))
     return (s.join(h, s["shopper_id"] == h["order_shopper_id"], "full")
             .select(s["shopper_id"], "order_id", "order_shopper_id"))
@@ -141,7 +142,8 @@ def primary_addresses(addresses: DataFrame, removals: DataFrame) -> DataFrame:
 def order_shipping_labels(shop_orders: DataFrame, shoppers: DataFrame, addresses: DataFrame,
                           removals: DataFrame) -> DataFrame:
     """Delivery name and primary address of every order that is ready to ship."""
-    ready = (current_headers(shop_orders).where(F.col("status_id") == READY_TO_SHIP)
+    ready = (current_headers(shop_orders, ["shopper_id", "status_id"])
+             .where(F.col("status_id") == READY_TO_SHIP)
              .select("order_id", "shopper_id"))
     people = shoppers.select("shopper_id", "first_name", "last_name")
     where_to = primary_addresses(addresses, removals).select(
@@ -158,7 +160,7 @@ def order_totals_at_order_time(shop_orders: DataFrame, order_lines: DataFrame,
     Quantities are summed per (order, product) first; each such row is one
     as-of lookup into the price log (see :func:`.prices.price_in_force`).
     """
-    hdr = (current_headers(shop_orders).where(F.col("ordered_at").isNotNull())
+    hdr = (current_headers(shop_orders, ["ordered_at"]).where(F.col("ordered_at").isNotNull())
            .select("order_id", "ordered_at"))
     qty = order_product_quantities(order_lines, products).join(hdr, "order_id")
     log = capture_price_changes(products, price_updates).log
@@ -180,7 +182,7 @@ def basket_size_distribution(shop_orders: DataFrame, order_lines: DataFrame) ->
 
 def unpaid_orders_aging(shop_orders: DataFrame, as_of="2025-01-01 00:00:00") -> DataFrame:
     """bucket, orders, oldest_ordered_at for orders still awaiting payment."""
-    hdr = current_headers(shop_orders).where(
+    hdr = current_headers(shop_orders, ["status_id", "ordered_at"]).where(
         (F.col("status_id") == UNPAID_STATUS) & F.col("ordered_at").isNotNull())
     micros = (F.unix_micros(ts_lit(as_of).cast("timestamp"))
               - F.unix_micros(F.col("ordered_at").cast("timestamp")))
@@ -198,7 +200,7 @@ def status_funnel(shop_orders: DataFrame, order_statuses: DataFrame) -> DataFram
     change feed with one aggregate; both counts are joined on the handful of
     status ids.
     """
-    current = (current_headers(shop_orders).groupBy("status_id")
+    current = (current_headers(shop_orders, ["status_id"]).groupBy("status_id")
                .agg(F.count(F.lit(1)).alias("current_orders")))
     ever = (shop_orders.select("status_id", "order_id").distinct()
             .groupBy("status_id").agg(F.count(F.lit(1)).alias("ever_orders")))
@@ -224,7 +226,8 @@ def ingest_lateness(order_lines: DataFrame, shop_orders: DataFrame,
 def profit_by_month(shop_orders: DataFrame, order_lines: DataFrame,
                     products: DataFrame) -> DataFrame:
     """month, paid, orders, revenue, profit at catalogue prices."""
-    hdr = (current_headers(shop_orders).where(F.col("ordered_at").isNotNull())
+    hdr = (current_headers(shop_orders, ["ordered_at", "status_id"])
+           .where(F.col("ordered_at").isNotNull())
            .select("order_id", F.trunc(F.to_date("ordered_at"), "month").alias("month"),
                    is_paid(F.col("status_id")).alias("paid")))
     qty = order_product_quantities(order_lines, products)
@@ -240,7 +243,8 @@ def profit_by_month(shop_orders: DataFrame, order_lines: DataFrame,
 def shopper_lifetime_value(shoppers: DataFrame, shop_orders: DataFrame,
                            order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """shopper_id, orders, first/last order time and paid revenue at catalogue prices."""
-    hdr = current_headers(shop_orders).where(F.col("shopper_id").isNotNull())
+    hdr = current_headers(shop_orders, ["shopper_id", "ordered_at", "status_id"]).where(
+        F.col("shopper_id").isNotNull())
     facts = hdr.groupBy("shopper_id").agg(
         F.count(F.lit(1)).alias("orders"), F.min("ordered_at").alias("first_order_at"),
         F.max("ordered_at").alias("last_order_at"))
@@ -259,7 +263,7 @@ def shopper_lifetime_value(shoppers: DataFrame, shop_orders: DataFrame,
 
 def repeat_purchase_by_cohort(shop_orders: DataFrame) -> DataFrame:
     """cohort, shoppers, repeaters, repeat_rate by month of each shopper's first order."""
-    hdr = current_headers(shop_orders).where(
+    hdr = current_headers(shop_orders, ["shopper_id", "ordered_at"]).where(
         F.col("shopper_id").isNotNull() & F.col("ordered_at").isNotNull())
     per_shopper = hdr.groupBy("shopper_id").agg(
         F.trunc(F.to_date(F.min("ordered_at")), "month").alias("cohort"),

@@ -225,7 +225,7 @@ def start_hourly_revenue(lines: DataFrame, headers: DataFrame, products: DataFra
     arrival clock passes the hour's deadline.
     """
     base = settings.out_dir.rstrip("/")
-    hdr = (current_headers(headers).where(F.col("ordered_at").isNotNull())
+    hdr = (current_headers(headers, ["ordered_at"]).where(F.col("ordered_at").isNotNull())
            .select("order_id", F.date_trunc("hour", "ordered_at").alias("hour")))
     prices = products.select("product_id", "selling_price")
     deadline = F.col("hour") + F.expr(f"INTERVAL {allowance_hours + 1} HOURS")
