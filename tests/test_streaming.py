@@ -98,3 +98,20 @@ def test_hourly_revenue_emits_each_final_hour_once(spark):
 def test_registered_replay_jobs_run_on_the_landed_tables(spark, duck01):
     assert_same_rows(J.stream_order_status_job(spark, data_dir("sf0.01")), duck01,
                      ST.STREAM_ORDER_STATUS_SQL)
+
+
+def test_streamed_admission_decides_headed_orders_as_the_batch_rules(spark):
+    path = data_dir("sf0.01")
+    run = tempfile.mkdtemp(prefix="stream-admit-")
+    landing = os.path.join(run, "landing")
+    settings = ST.StreamSettings(out_dir=os.path.join(run, "out"),
+                                 checkpoint_dir=os.path.join(run, "checkpoint"))
+    shop = load_shop(spark, path)
+    for parts in (range(0, PARTS // 2), range(PARTS // 2, PARTS)):
+        land_in_parts(spark, path, "shop_orders", "ingested_at", landing, parts)
+        ST.run_to_end(ST.start_place_orders(
+            ST.stream_table(spark, landing, "shop_orders", files_per_batch=1),
+            lambda: shop.order_lines, lambda: shop.line_values, shop.shoppers, shop.products,
+            shop.order_statuses, shop.category_features, settings))
+    got = ST.read_order_decisions(spark, settings.out_dir)
+    assert_same_rows(got, duck_for(path), ST.STREAM_PLACE_ORDERS_SQL)

@@ -461,3 +461,14 @@ def demand_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def basket_completion_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return MD.basket_completion_model(load_shop(spark, base_dir).order_lines)
+
+
+def stream_place_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    settings = _replay(spark, "stream_place_orders")
+    shop = load_shop(spark, base_dir)
+    ST.run_to_end(ST.start_place_orders(
+        ST.stream_table(spark, base_dir, "shop_orders"),
+        lambda: load_shop(spark, base_dir).order_lines,
+        lambda: load_shop(spark, base_dir).line_values,
+        shop.shoppers, shop.products, shop.order_statuses, shop.category_features, settings))
+    return ST.read_order_decisions(spark, settings.out_dir)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.feeds import SQL_PRELUDE, current_headers
+from ..operators.ingest import PLACE_ORDERS_SQL, place_orders
 from ..operators.prices import PRICE_LOG_SQL, capture_price_changes
 from ..schema import TABLES
 
@@ -323,3 +324,52 @@ FROM (SELECT date_trunc('hour', h.ordered_at) AS hour, l.quantity, p.selling_pri
       WHERE h.ordered_at IS NOT NULL AND l.quantity IS NOT NULL)
 GROUP BY hour
 """
+
+
+# ------------------------------------------------------------- order admission
+def start_place_orders(headers: DataFrame, read_lines: Callable[[], DataFrame],
+                       read_values: Callable[[], DataFrame], shoppers: DataFrame,
+                       products: DataFrame, order_statuses: DataFrame,
+                       category_features: DataFrame,
+                       settings: StreamSettings) -> StreamingQuery:
+    """Admit orders as their header changes stream in, by the batch admission rules.
+
+    Each micro-batch takes the orders whose header rows arrived in it and
+    decides them with ``place_orders`` over the full header history of those
+    orders (a change log of earlier batches plus this one) and the lines and
+    values landed so far (``read_lines`` / ``read_values`` re-read the landed
+    tables, so lines that arrived since the last batch are seen).  Decisions,
+    accepted headers, lines and values are written under the batch id; the
+    newest decision per order is the current one, so a later header change
+    or late lines re-decide the order.
+    """
+    base = settings.out_dir.rstrip("/")
+    history_dir = f"{base}/header_history"
+    spark = headers.sparkSession
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _batch_writer(history_dir)(batch, batch_id)
+        touched = batch.select("order_id").distinct()
+        history = (read_change_log(spark, history_dir).where(F.col(BATCH_COLUMN) <= batch_id)
+                   .drop(BATCH_COLUMN).join(touched, "order_id", "left_semi"))
+        lines = read_lines().join(touched, "order_id", "left_semi")
+        values = read_values().join(touched, "order_id", "left_semi")
+        admitted = place_orders(history, lines, values, shoppers, products, order_statuses,
+                                category_features)
+        for name, df in (("decisions", admitted.decisions), ("headers", admitted.headers),
+                         ("lines", admitted.lines), ("values", admitted.values)):
+            _batch_writer(f"{base}/{name}")(df, batch_id)
+
+    return settings.start(headers.writeStream.foreachBatch(apply))
+
+
+def read_order_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """order_id, accepted, reason, line_count: the newest decision per order."""
+    return newest_per_key(read_change_log(spark, f"{out_dir.rstrip('/')}/decisions"),
+                          "order_id", ["accepted", "reason", "line_count"])
+
+# Streamed admission after the whole header feed: the batch decisions of every
+# order that has a header (orders with only lines never reach the header stream).
+STREAM_PLACE_ORDERS_SQL = """
+SELECT * FROM (""" + PLACE_ORDERS_SQL + """) WHERE reason IS DISTINCT FROM 'no_header'
+"""
