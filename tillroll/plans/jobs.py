@@ -206,7 +206,9 @@ def recompute_order_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_order_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FD.current_order_state(load_shop(spark, base_dir).shop_orders)
+    out = PL.upsert_current_orders(spark, load_shop(spark, base_dir).shop_orders,
+                                   new_run_dir(spark, prefix="current_orders"))
+    return spark.read.parquet(out["current_orders"])
 
 
 def dedupe_order_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -254,3 +254,23 @@ def persist_line_cleaning(spark: SparkSession, base_dir: str, out_dir: str) -> d
         "decisions": classified.select("item_id", "order_id", "product_id", "quantity",
                                        "status", "reason", "copies"),
     })
+
+
+def upsert_current_orders(spark: SparkSession, new_rows: DataFrame, out_dir: str,
+                          previous_state: str | None = None) -> dict[str, str]:
+    """Fold newly landed order-feed rows into the stored state; write a new version.
+
+    The state is the set of distinct (order_id, updated_at) changes; a
+    replayed or re-delivered row collapses into it, so running the same rows
+    again after a stop cannot double count.  Writes ``changes`` (the new
+    state, to pass as ``previous_state`` next time) and ``current_orders``
+    (one row per order, keyed by order_id).
+    """
+    if previous_state is None:
+        state = FD.distinct_changes(new_rows)
+    else:
+        state = FD.merge_order_changes(spark.read.parquet(previous_state), new_rows)
+    changes = write_table(state, _join(out_dir, "changes"))
+    current = FD.current_order_state(spark.read.parquet(changes))
+    return {"changes": changes,
+            "current_orders": write_table(current, _join(out_dir, "current_orders"))}
