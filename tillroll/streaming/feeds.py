@@ -8,12 +8,14 @@ Outputs are written so that a re-run micro-batch cannot duplicate rows:
 
 * the clean lines table uses Spark's file sink, which commits each batch
   exactly once through its metadata log;
+* the price log uses the file sink too; the current prices it carries
+  between batches live in the state store, keyed by product;
 * keyed tables that change over time (current order status, first orders,
-  running counts, current prices) are change logs: each micro-batch writes
-  the rows it changed to its own ``batch_id=N`` folder, overwriting that
-  folder if the batch is replayed, and the current table is the newest row
-  per key.  Writing only the changed keys keeps every batch's write
-  proportional to the batch, not to the table.
+  running counts) are change logs: each micro-batch writes the rows it
+  changed to its own ``batch_id=N`` folder, overwriting that folder if the
+  batch is replayed, and the current table is the newest row per key.
+  Writing only the changed keys keeps every batch's write proportional to
+  the batch, not to the table.
 
 The per-key state lives in Spark's state store (checkpointed with the
 query), so no batch has to re-read the whole history to update a key.
@@ -25,14 +27,19 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.feeds import SQL_PRELUDE, current_headers
 from ..operators.ingest import PLACE_ORDERS_SQL, place_orders
-from ..operators.prices import PRICE_LOG_SQL, capture_price_changes
-from ..schema import TABLES
+from ..operators.prices import PRICE_LOG_SQL
+from ..schema import MONEY, TABLES
 
 BATCH_COLUMN = "batch_id"
 
@@ -158,53 +165,89 @@ def read_running_best_sellers(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- price history
+_LOG_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("product_id", T.LongType()),
+    T.StructField("old_delivery_price", MONEY), T.StructField("delivery_price", MONEY),
+    T.StructField("old_selling_price", MONEY), T.StructField("selling_price", MONEY),
+    T.StructField("changed_at", T.TimestampNTZType())])
+_PRICE_STATE = T.StructType([T.StructField("delivery", MONEY),
+                             T.StructField("selling", MONEY)])
+
+
+def _log_updates(key, batches, state: GroupState):
+    """Log one product's updates of a micro-batch, carrying its prices in state.
+
+    The prices before the batch are the state's, or the catalogue's for a
+    product seen for the first time.  Within the batch the updates apply in
+    seq order: a NULL leaves a price as it was (forward fill).
+    """
+    arrived = pd.concat(list(batches)).sort_values("seq")
+    rows = arrived[arrived["delivery_price"].notna() | arrived["selling_price"].notna()]
+    if state.exists:
+        start_d, start_s = state.get
+    else:
+        start_d, start_s = arrived["cat_delivery"].iloc[0], arrived["cat_selling"].iloc[0]
+    if rows.empty:
+        if not state.exists:
+            state.update((_none_if_na(start_d), _none_if_na(start_s)))
+        return
+    d = rows["delivery_price"].astype(object).ffill()
+    s = rows["selling_price"].astype(object).ffill()
+    d = d.where(d.notna(), start_d)
+    s = s.where(s.notna(), start_s)
+    old_d = d.shift(1).astype(object)
+    old_s = s.shift(1).astype(object)
+    old_d.iloc[0], old_s.iloc[0] = start_d, start_s
+    state.update((_none_if_na(d.iloc[-1]), _none_if_na(s.iloc[-1])))
+    yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "product_id": rows["product_id"].to_numpy(),
+                        "old_delivery_price": old_d.map(_none_if_na).to_numpy(),
+                        "delivery_price": d.map(_none_if_na).to_numpy(),
+                        "old_selling_price": old_s.map(_none_if_na).to_numpy(),
+                        "selling_price": s.map(_none_if_na).to_numpy(),
+                        "changed_at": rows["changed_at"].to_numpy()})
+
+
+def _none_if_na(v):
+    return None if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NA else v
+
+
 def start_price_history(updates: DataFrame, products: DataFrame,
                         settings: StreamSettings) -> StreamingQuery:
     """Log every price assignment as updates stream in, in seq order.
 
-    Each batch starts from the current prices: the catalogue overlaid with
-    the newest prices written by earlier batches (``prices/batch_id<N``).
-    The batch's log and the new prices of the products it touched are
-    written under its own batch id, so a replayed batch rewrites the same
-    rows and never logs twice.
+    Updates of unknown products are dropped by the join with the catalogue
+    (a static table).  The current prices of each product live in Spark's
+    state store, keyed by product, so a batch touches only the products it
+    updates, and a restart resumes from the checkpointed state.  The log goes
+    to a file sink, which commits each batch exactly once, so no update is
+    logged twice.
     """
-    log_dir = f"{settings.out_dir.rstrip('/')}/log"
-    prices_dir = f"{settings.out_dir.rstrip('/')}/prices"
-    spark = updates.sparkSession
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        current = products
-        if _has_batches(spark, prices_dir, batch_id):
-            earlier = read_change_log(spark, prices_dir).where(F.col(BATCH_COLUMN) < batch_id)
-            latest = newest_per_key(earlier, "product_id",
-                                    ["delivery_price", "selling_price"])
-            current = (products.join(latest.withColumnsRenamed(
-                {"delivery_price": "_d", "selling_price": "_s"}), "product_id", "left")
-                .withColumn("delivery_price", F.coalesce("_d", "delivery_price"))
-                .withColumn("selling_price", F.coalesce("_s", "selling_price"))
-                .select(*products.columns))
-        changes = capture_price_changes(current, batch)
-        _batch_writer(log_dir)(changes.log, batch_id)
-        touched = changes.log.select("product_id").distinct()
-        _batch_writer(prices_dir)(
-            changes.products.join(touched, "product_id", "left_semi")
-            .select("product_id", "delivery_price", "selling_price"), batch_id)
-
-    return settings.start(updates.writeStream.foreachBatch(apply))
-
-
-def _has_batches(spark: SparkSession, path: str, before: int) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(int(s.getPath().getName().split("=", 1)[1]) < before
-               for s in fs.listStatus(hpath) if s.getPath().getName().startswith(BATCH_COLUMN))
+    catalogue = products.select("product_id", F.col("delivery_price").alias("cat_delivery"),
+                                F.col("selling_price").alias("cat_selling"))
+    known = updates.join(catalogue, "product_id")
+    log = (known.groupBy("product_id")
+           .applyInPandasWithState(_log_updates, _LOG_SCHEMA, _PRICE_STATE, "append",
+                                   GroupStateTimeout.NoTimeout))
+    return settings.start(log.writeStream.format("parquet").outputMode("append")
+                          .option("path", f"{settings.out_dir.rstrip('/')}/log"))
 
 
 def read_price_history(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_change_log(spark, f"{out_dir.rstrip('/')}/log").drop(BATCH_COLUMN)
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/log")
+
+
+def read_current_prices(spark: SparkSession, out_dir: str, products: DataFrame) -> DataFrame:
+    """The catalogue with the newest logged prices applied."""
+    last = (read_price_history(spark, out_dir).groupBy("product_id")
+            .agg(F.max_by(F.struct("delivery_price", "selling_price"), "seq").alias("_p")))
+    return (products.join(last, "product_id", "left")
+            .withColumn("delivery_price", F.when(F.col("_p").isNotNull(),
+                                                 F.col("_p.delivery_price"))
+                        .otherwise(F.col("delivery_price")))
+            .withColumn("selling_price", F.when(F.col("_p").isNotNull(),
+                                                F.col("_p.selling_price"))
+                        .otherwise(F.col("selling_price")))
+            .select(*products.columns))
 
 
 # -------------------------------------------------------------- hourly revenue
@@ -253,14 +296,17 @@ def start_hourly_revenue(lines: DataFrame, headers: DataFrame, products: DataFra
         batch.unpersist()
         if clock is None:
             return
-        sums = (read_change_log(spark, f"{base}/partials")
-                .where(F.col(BATCH_COLUMN) <= batch_id))
-        before = sums.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("clock")).first()[0]
-        final = (sums.groupBy("hour").agg(F.sum("lines").alias("lines"),
-                                          F.sum("revenue").cast("decimal(38,0)")
-                                          .alias("revenue"))
-                 .where((deadline <= F.lit(clock))
-                        & (F.lit(before).isNull() | (deadline > F.lit(before)))))
+        partials = read_change_log(spark, f"{base}/partials")
+        before = (partials.where(F.col(BATCH_COLUMN) < batch_id)
+                  .agg(F.max("clock")).first()[0])
+        # Hours whose deadline falls between the previous clock and this one
+        # close now; only their partial sums are read (a filter on the hour,
+        # checked against Parquet statistics, and on the batch folder).
+        closing = (deadline <= F.lit(clock)) & (
+            F.lit(before).isNull() | (deadline > F.lit(before)))
+        final = (partials.where((F.col(BATCH_COLUMN) <= batch_id) & closing)
+                 .groupBy("hour").agg(F.sum("lines").alias("lines"),
+                                      F.sum("revenue").cast("decimal(38,0)").alias("revenue")))
         _batch_writer(f"{base}/final_hours")(final, batch_id)
 
     return settings.start(classified.writeStream.foreachBatch(apply))
