@@ -24,12 +24,14 @@ query), so no batch has to re-read the whole history to update a key.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +43,10 @@ from ..operators.ingest import PLACE_ORDERS_SQL, place_orders
 from ..operators.prices import PRICE_LOG_SQL
 from ..schema import MONEY, TABLES
 
+# Functions of this module run inside Spark's Python workers.  They are
+# pickled by value, so the workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BATCH_COLUMN = "batch_id"
 
 
