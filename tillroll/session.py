@@ -10,7 +10,9 @@ own session should set them too.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from .sources.sinks import new_run_dir
 
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -40,16 +42,19 @@ def shop_session(master: str | None = None, app_name: str = "tillroll",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` and return a DataFrame that starts from the stored copy.
 
-    Iterative jobs cut their lineage there.  The setting is read from the
-    session; it must be set by whoever runs the job (a shared, fault-tolerant
-    file system on a cluster).
+    Iterative jobs call this once per step so their plans stay short and a
+    lost executor recomputes one step only.  It uses the shared checkpoint
+    folder the cluster names in ``spark.checkpoint.dir``; without one, the
+    rows are written as a table under the job output folder and read back.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared "
-                           "checkpoint folder")
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        spark.sparkContext.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    path = new_run_dir(spark, prefix="iteration")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
