@@ -78,3 +78,11 @@ def test_upserting_the_feed_twice_in_halves_equals_the_whole(tables, spark):
     whole = rows_of(FD.current_order_state(feed))
     assert rows_of(spark.read.parquet(second["current_orders"])) == whole
     assert rows_of(spark.read.parquet(replay["current_orders"])) == whole
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 3_600, 86_400 * 365])
+def test_status_durations_do_not_depend_on_the_bucket_width(bucket_seconds, tables):
+    from tillroll.operators.orders import order_status_durations
+    feed = tables["shop_orders"]
+    assert (rows_of(order_status_durations(feed, bucket_seconds))
+            == rows_of(order_status_durations(feed)))

@@ -109,24 +109,53 @@ def shoppers_with_orders_full(shoppers: DataFrame, shop_orders: DataFrame) -> Da
             .select(s["shopper_id"], "order_id", "order_shopper_id"))
 
 
-def order_status_durations(shop_orders: DataFrame) -> DataFrame:
+def order_status_durations(shop_orders: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     """One row per status transition of an order, with the hours spent before it.
 
-    Runs of equal consecutive statuses merge into their first row.  The
-    window is per order, and an order has a handful of changes, so no
-    window partition is large.
+    Runs of equal consecutive statuses merge into their first row.  An
+    order's changes are cut into time buckets of ``bucket_seconds``; windows
+    run per (order, bucket), and two small per-bucket summaries carry the
+    last status of the previous bucket in, and the first run start of the
+    next bucket back, so no window partition holds all changes of an order.
     """
-    w = Window.partitionBy("order_id").orderBy("updated_at")
-    changes = distinct_changes(shop_orders).select("order_id", "updated_at", "status_id")
-    starts = (changes.withColumn("_prev", F.lag("status_id").over(w))
-              .withColumn("_first", F.row_number().over(w) == 1)
-              .where(F.col("_first") | ~F.col("_prev").eqNullSafe(F.col("status_id"))))
-    pairs = starts.select(
-        "order_id", F.col("status_id").alias("from_status"),
-        F.lead("status_id").over(w).alias("to_status"),
-        F.col("updated_at").alias("entered_at"),
-        F.lead("updated_at").over(w).alias("left_at"))
-    return (pairs.where(F.col("left_at").isNotNull())
+    width = bucket_seconds * 1_000_000
+    changes = (distinct_changes(shop_orders).select("order_id", "updated_at", "status_id")
+               .withColumn("_b", F.floor(F.unix_micros(F.col("updated_at").cast("timestamp"))
+                                         / F.lit(width))))
+    by_bucket = Window.partitionBy("order_id").orderBy("_b")
+    inside = Window.partitionBy("order_id", "_b").orderBy("updated_at")
+
+    # The last status of the nearest earlier bucket, if any.
+    summary = changes.groupBy("order_id", "_b").agg(
+        F.max_by("status_id", "updated_at").alias("_last"))
+    carry = summary.select("order_id", "_b", F.lag("_last").over(by_bucket).alias("_carry"),
+                           F.lag("_b").over(by_bucket).isNotNull().alias("_has_carry"))
+    flagged = (changes.join(carry, ["order_id", "_b"])
+               .withColumn("_first_in", F.row_number().over(inside) == 1)
+               .withColumn("_prev_in", F.lag("status_id").over(inside)))
+    prev = F.when(F.col("_first_in"), F.col("_carry")).otherwise(F.col("_prev_in"))
+    has_prev = ~F.col("_first_in") | F.col("_has_carry")
+    starts = (flagged.where(~has_prev | ~prev.eqNullSafe(F.col("status_id")))
+              .select("order_id", "_b", "updated_at", "status_id"))
+
+    # The next run start: later in the same bucket, else the first one of the
+    # nearest later bucket that has one.
+    firsts = starts.groupBy("order_id", "_b").agg(
+        F.min_by(F.struct("updated_at", "status_id"), "updated_at").alias("_fs"))
+    following = by_bucket.rowsBetween(1, Window.unboundedFollowing)
+    ahead = firsts.select("order_id", "_b",
+                          F.first("_fs", ignorenulls=True).over(following).alias("_next_b"))
+    pairs = (starts.withColumn("_next_at", F.lead("updated_at").over(inside))
+             .withColumn("_next_status", F.lead("status_id").over(inside))
+             .join(ahead, ["order_id", "_b"]))
+    last_in_bucket = F.col("_next_at").isNull()
+    left_at = F.when(last_in_bucket, F.col("_next_b.updated_at")).otherwise(F.col("_next_at"))
+    to_status = F.when(last_in_bucket, F.col("_next_b.status_id")).otherwise(
+        F.col("_next_status"))
+    out = pairs.select("order_id", F.col("status_id").alias("from_status"),
+                       to_status.alias("to_status"), F.col("updated_at").alias("entered_at"),
+                       left_at.alias("left_at"))
+    return (out.where(F.col("left_at").isNotNull())
             .withColumn("hours", (F.unix_micros(F.col("left_at").cast("timestamp"))
                                   - F.unix_micros(F.col("entered_at").cast("timestamp")))
                         / F.lit(3_600_000_000.0)))
