@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import is_paid, line_margin, line_value, ts_lit
 from ..schema import READY_TO_SHIP, SHIPPED, UNPAID_STATUS
+from ..session import broadcast_small
 from .addresses import add_addresses, reelect_primary_addresses
 from .feeds import SQL_PRELUDE, current_headers, distinct_changes, distinct_lines
 from .keys import update_where
@@ -233,7 +234,7 @@ def status_funnel(shop_orders: DataFrame, order_statuses: DataFrame) -> DataFram
                .agg(F.count(F.lit(1)).alias("current_orders")))
     ever = (shop_orders.select("status_id", "order_id").distinct()
             .groupBy("status_id").agg(F.count(F.lit(1)).alias("ever_orders")))
-    names = F.broadcast(order_statuses.select("status_id", "name"))
+    names = broadcast_small(order_statuses.select("status_id", "name"))
     return (current.join(ever, "status_id", "left").join(names, "status_id", "left")
             .select("status_id", "name", "current_orders", "ever_orders"))
 

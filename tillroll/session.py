@@ -11,6 +11,7 @@ own session should set them too.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .sources.sinks import new_run_dir
 
@@ -58,3 +59,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = new_run_dir(spark, prefix="iteration")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Largest row count a join side may have to be broadcast by a hint.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else ``df`` as is.
+
+    The check reads at most ``max_rows + 1`` rows, so it costs little even on
+    a large table.  A side that is too large is left to the planner and to
+    adaptive execution, which pick a shuffle join from measured sizes.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
