@@ -58,6 +58,8 @@ CASES = [
     ("order_totals_at_order_time", J.order_totals_at_order_time_job,
      O.ORDER_TOTALS_AT_ORDER_TIME_SQL),
     ("profit_by_month", J.profit_by_month_job, O.PROFIT_BY_MONTH_SQL),
+    ("profit_by_month_at_order_time", J.profit_by_month_at_order_time_job,
+     O.PROFIT_BY_MONTH_AT_ORDER_TIME_SQL),
     ("revenue_by_category_subtree", J.revenue_by_category_subtree_job,
      CT.REVENUE_BY_CATEGORY_SUBTREE_SQL),
     ("shopper_lifetime_value", J.shopper_lifetime_value_job, O.SHOPPER_LIFETIME_VALUE_SQL),

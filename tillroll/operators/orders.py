@@ -19,7 +19,7 @@ from ..session import broadcast_small
 from .addresses import add_addresses, reelect_primary_addresses
 from .feeds import SQL_PRELUDE, current_headers, distinct_changes, distinct_lines
 from .keys import update_where
-from .prices import PRICE_LOG_SQL, capture_price_changes, price_in_force
+from .prices import PRICE_LOG_SQL, capture_price_changes, price_in_force, prices_in_force
 
 
 def _sum_money(expr) -> F.Column:
@@ -200,6 +200,30 @@ def order_totals_at_order_time(shop_orders: DataFrame, order_lines: DataFrame,
     return hdr.select("order_id").join(totals, "order_id", "left")
 
 
+def profit_by_month_at_order_time(shop_orders: DataFrame, order_lines: DataFrame,
+                                  products: DataFrame, price_updates: DataFrame) -> DataFrame:
+    """month, paid, orders, revenue, profit with both prices as in force at order time.
+
+    Like :func:`profit_by_month`, but each (order, product) quantity is priced
+    by one as-of lookup into the price log for the selling and the delivery
+    price in force when the order was placed, so later price changes do not
+    rewrite past profit.
+    """
+    hdr = (current_headers(shop_orders, ["ordered_at", "status_id"])
+           .where(F.col("ordered_at").isNotNull())
+           .select("order_id", "ordered_at",
+                   F.trunc(F.to_date("ordered_at"), "month").alias("month"),
+                   is_paid(F.col("status_id")).alias("paid")))
+    qty = order_product_quantities(order_lines, products).join(hdr, "order_id")
+    log = capture_price_changes(products, price_updates).log
+    priced = prices_in_force(qty, log, products, at="ordered_at")
+    sell, buy = F.col("selling_price_in_force"), F.col("delivery_price_in_force")
+    return priced.groupBy("month", "paid").agg(
+        F.count_distinct("order_id").alias("orders"),
+        _sum_money(line_value(sell, F.col("quantity"))).alias("revenue"),
+        _sum_money(line_margin(sell, buy, F.col("quantity"))).alias("profit"))
+
+
 def basket_size_distribution(shop_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """line_count, orders: how many orders have each number of distinct lines."""
     per_order = (distinct_lines(order_lines).groupBy("order_id")
@@ -464,3 +488,26 @@ WHERE h.ordered_at IS NOT NULL
 """
 
 ORDER_TOTALS_AT_ORDER_TIME_SQL = ORDER_TOTALS_AT_ORDER_TIME_SQL_TEMPLATE.format(log_sql=PRICE_LOG_SQL)
+
+PROFIT_BY_MONTH_AT_ORDER_TIME_SQL = SQL_PRELUDE + """
+, log AS (""" + PRICE_LOG_SQL + """),
+priced AS (
+  SELECT h.order_id, CAST(date_trunc('month', h.ordered_at) AS DATE) AS month,
+    coalesce(h.status_id IN (1, 3, 4, 5), false) AS paid, l.quantity,
+    coalesce((SELECT g.selling_price FROM log g WHERE g.product_id = l.product_id
+                AND g.changed_at <= h.ordered_at ORDER BY g.changed_at DESC, g.seq DESC LIMIT 1),
+             CASE WHEN NOT EXISTS (SELECT 1 FROM log g WHERE g.product_id = l.product_id
+                                     AND g.changed_at <= h.ordered_at)
+                  THEN p.selling_price END) AS sp,
+    coalesce((SELECT g.delivery_price FROM log g WHERE g.product_id = l.product_id
+                AND g.changed_at <= h.ordered_at ORDER BY g.changed_at DESC, g.seq DESC LIMIT 1),
+             CASE WHEN NOT EXISTS (SELECT 1 FROM log g WHERE g.product_id = l.product_id
+                                     AND g.changed_at <= h.ordered_at)
+                  THEN p.delivery_price END) AS dp
+  FROM lines l JOIN hdr h USING (order_id) JOIN products p USING (product_id)
+  WHERE h.ordered_at IS NOT NULL)
+SELECT month, paid, count(DISTINCT order_id) AS orders,
+  CAST(sum(sp * quantity) AS DECIMAL(38,0)) AS revenue,
+  CAST(sum((sp - dp) * quantity) AS DECIMAL(38,0)) AS profit
+FROM priced GROUP BY month, paid
+"""

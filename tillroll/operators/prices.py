@@ -121,28 +121,37 @@ def final_prices(products: DataFrame, price_updates: DataFrame) -> DataFrame:
 
 def price_in_force(lookups: DataFrame, log: DataFrame, products: DataFrame,
                    at: str = "at", bucket_hours: int = 24) -> DataFrame:
-    """Selling price in force at time ``at`` for each (product_id, at) lookup row.
-
-    The price in force is that of the log row with the greatest changed_at
-    not after ``at`` (ties to the higher seq), else the catalogue's price
-    before any update.  This is an as-of join, done without a per-product
-    window: time is cut into buckets; the last log price of each
-    (product, bucket) is a small aggregate; a window over those summaries
-    gives the price carried into every bucket; and inside a bucket the
-    lookups and log rows of one product are merged in time order.
-    Adds column ``price`` to ``lookups``.
+    """Selling price in force at time ``at`` for each lookup row, as column ``price``."""
+    priced = prices_in_force(lookups, log, products, at, ("selling_price",), bucket_hours)
+    return priced.withColumnRenamed("selling_price_in_force", "price")
+
+
+def prices_in_force(lookups: DataFrame, log: DataFrame, products: DataFrame,
+                    at: str = "at", columns=("selling_price", "delivery_price"),
+                    bucket_hours: int = 24) -> DataFrame:
+    """The prices in force at time ``at`` for each (product_id, at) lookup row.
+
+    The prices in force are those of the log row with the greatest
+    changed_at not after ``at`` (ties to the higher seq), else the
+    catalogue's prices before any update.  This is an as-of join, done
+    without a per-product window: time is cut into buckets; the last log
+    row of each (product, bucket) is a small aggregate; a window over those
+    summaries gives the prices carried into every bucket; and inside a
+    bucket the lookups and log rows of one product are merged in time order.
+    Adds ``<column>_in_force`` for each of ``columns``.
     """
     width = bucket_hours * 3600
+    cols = list(columns)
 
     def bucket(c):
         return F.floor(F.unix_micros(F.col(c).cast("timestamp")) / F.lit(width * 1_000_000))
 
     logp = log.select("product_id", "seq", F.col("changed_at").alias("_t"),
-                      F.col("selling_price").alias("_price")).withColumn("_bk", bucket("_t"))
+                      F.struct(*cols).alias("_p")).withColumn("_bk", bucket("_t"))
     look = lookups.withColumn("_t", F.col(at)).withColumn("_bk", bucket("_t"))
 
     last_in_bucket = (logp.groupBy("product_id", "_bk")
-                      .agg(F.max(F.struct("_t", "seq", "_price")).alias("_last")))
+                      .agg(F.max(F.struct("_t", "seq", "_p")).alias("_last")))
     keys = (look.select("product_id", "_bk").distinct()
             .unionByName(last_in_bucket.select("product_id", "_bk")).distinct())
     before = (Window.partitionBy("product_id").orderBy("_bk")
@@ -155,16 +164,17 @@ def price_in_force(lookups: DataFrame, log: DataFrame, products: DataFrame,
     # log row sorts before a lookup at the same instant, so it is in force.
     look_rows = look.join(carry, ["product_id", "_bk"]).withColumn("_kind", F.lit(1))
     log_rows = logp.select("product_id", "_bk", "_t", F.lit(0).alias("_kind"),
-                           F.col("seq").alias("_seq"), F.col("_price").alias("_lp"))
+                           F.col("seq").alias("_seq"), F.col("_p").alias("_lp"))
     merged = look_rows.unionByName(log_rows, allowMissingColumns=True)
     w = (Window.partitionBy("product_id", "_bk").orderBy("_t", "_kind", "_seq")
          .rowsBetween(Window.unboundedPreceding, 0))
     priced = (merged.withColumn("_inb", F.last(F.when(F.col("_kind") == 0, F.struct("_lp")),
                                                ignorenulls=True).over(w))
               .where(F.col("_kind") == 1))
-    cat = products.select("product_id", F.col("selling_price").alias("_cat"))
-    price = (F.when(F.col("_inb").isNotNull(), F.col("_inb")["_lp"])
-             .when(F.col("_carry").isNotNull(), F.col("_carry")["_price"])
-             .otherwise(F.col("_cat")))
-    return (priced.join(cat, "product_id", "left").withColumn("price", price)
-            .select(*lookups.columns, "price"))
+    cat = products.select("product_id", F.struct(*cols).alias("_cat"))
+    out = priced.join(cat, "product_id", "left")
+    chosen = {f"{c}_in_force": (F.when(F.col("_inb").isNotNull(), F.col("_inb")["_lp"][c])
+                                .when(F.col("_carry").isNotNull(), F.col("_carry")["_p"][c])
+                                .otherwise(F.col("_cat")[c]))
+              for c in cols}
+    return out.withColumns(chosen).select(*lookups.columns, *chosen)

@@ -474,3 +474,9 @@ def stream_place_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
         lambda: load_shop(spark, base_dir).line_values,
         shop.shoppers, shop.products, shop.order_statuses, shop.category_features, settings))
     return ST.read_order_decisions(spark, settings.out_dir)
+
+
+def profit_by_month_at_order_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return O.profit_by_month_at_order_time(shop.shop_orders, shop.order_lines, shop.products,
+                                           shop.price_updates)
