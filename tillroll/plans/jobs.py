@@ -2,7 +2,16 @@
 
 These are the entry points a scheduler calls.  Each reads the landed tables
 lazily, applies one report, check or derivation with its default parameters
-and returns the resulting DataFrame; nothing is collected.
+and returns the resulting DataFrame; no table data is collected.
+
+Jobs whose rule maintains tables (validation, registrations, the category
+load, order admission, prices, addresses, product features, order totals,
+line cleaning, the order state, the batch pipelines) first write those
+tables to a new folder under the session's output folder
+(:func:`..sources.sinks.output_root`) and return their main result read
+back from it.  Streaming jobs run their stream over the landed feed until it
+is consumed, keeping progress in a checkpoint beside the output, and return
+the resulting table.
 """
 
 from __future__ import annotations
