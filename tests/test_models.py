@@ -69,3 +69,42 @@ def test_basket_completion_beats_chance_on_held_out_baskets(spark, path):
     assert m.baskets > 100
     assert m.hit_rate > 5 * (5 / products)
     assert m.hit_rate >= m.popular_hit_rate - 0.02
+
+
+def test_recommendations_find_held_out_purchases_better_than_chance(spark, path):
+    from tillroll.operators.mining import sample_key
+    lines = spark.read.parquet(f"{path}/order_lines.parquet")
+    orders = spark.read.parquet(f"{path}/shop_orders.parquet")
+    held = sample_key(F.col("order_id"), 0.2)
+    recs = MD.product_recommendations(orders, lines.where(~held))
+    owners = orders.select("order_id", "shopper_id").distinct()
+    wanted = (lines.where(held).join(owners, "order_id")
+              .select("shopper_id", "product_id").distinct())
+    shoppers = recs.select("shopper_id").distinct()
+    wanted = wanted.join(shoppers, "shopper_id", "left_semi")
+    hits = wanted.join(recs, ["shopper_id", "product_id"]).count()
+    products = lines.select("product_id").distinct().count()
+    assert wanted.count() > 100
+    assert hits / wanted.count() > 2 * (10 / products)
+
+
+def test_forecast_of_held_out_weeks_beats_forecasting_nothing(spark, path):
+    orders = spark.read.parquet(f"{path}/shop_orders.parquet")
+    lines = spark.read.parquet(f"{path}/order_lines.parquet")
+    products = spark.read.parquet(f"{path}/products.parquet")
+    weekly = MD.weekly_units(orders, lines, products)
+    last = weekly.agg(F.max("week")).first()[0]
+    cutoff = weekly.select(F.date_sub(F.lit(last), 7 * MD.FORECAST_WEEKS)).first()[0]
+    train_orders = orders.where(F.to_date(F.date_trunc("week", "ordered_at")) <= F.lit(cutoff))
+    fc = (MD.demand_forecast(train_orders, lines, products).where("level = 'product'")
+          .select(F.col("id").alias("product_id"), "week", F.col("units").alias("forecast")))
+    actual = weekly.where(F.col("week") > F.lit(cutoff)).select("product_id", "week", "units")
+    # Weekly counts per product are mostly 0 or 1 here, where a zero forecast
+    # minimises the weekly absolute error; the demand over the horizon is
+    # what the forecast is for, so compare each product's eight-week total.
+    both = (actual.join(fc, ["product_id", "week"], "left").na.fill(0.0, ["forecast"])
+            .groupBy("product_id").agg(F.sum("units").alias("units"),
+                                       F.sum("forecast").alias("forecast")))
+    err = both.agg(F.sum(F.abs(F.col("units") - F.col("forecast"))).alias("e"),
+                   F.sum(F.abs("units")).alias("zero")).first()
+    assert err.e < err.zero
