@@ -99,12 +99,18 @@ def test_forecast_of_held_out_weeks_beats_forecasting_nothing(spark, path):
     fc = (MD.demand_forecast(train_orders, lines, products).where("level = 'product'")
           .select(F.col("id").alias("product_id"), "week", F.col("units").alias("forecast")))
     actual = weekly.where(F.col("week") > F.lit(cutoff)).select("product_id", "week", "units")
-    # Weekly counts per product are mostly 0 or 1 here, where a zero forecast
-    # minimises the weekly absolute error; the demand over the horizon is
-    # what the forecast is for, so compare each product's eight-week total.
-    both = (actual.join(fc, ["product_id", "week"], "left").na.fill(0.0, ["forecast"])
-            .groupBy("product_id").agg(F.sum("units").alias("units"),
-                                       F.sum("forecast").alias("forecast")))
-    err = both.agg(F.sum(F.abs(F.col("units") - F.col("forecast"))).alias("e"),
-                   F.sum(F.abs("units")).alias("zero")).first()
-    assert err.e < err.zero
+    weekly_pairs = actual.join(fc, ["product_id", "week"], "left").na.fill(0.0, ["forecast"])
+    totals = weekly_pairs.groupBy("product_id").agg(F.sum("units").alias("units"),
+                                                    F.sum("forecast").alias("forecast"))
+    for both in (weekly_pairs, totals):
+        err = both.agg(F.sum(F.abs(F.col("units") - F.col("forecast"))).alias("e"),
+                       F.sum(F.abs("units")).alias("zero")).first()
+        assert err.e < err.zero
+
+
+def test_intermittent_forecast_gives_the_corrected_demand_rate():
+    series = np.array([0, 0, 3] * 20, dtype=float)
+    rate = MD.intermittent_forecast(series, 8)
+    assert np.allclose(rate, (1 - 0.1 / 2) * 3 / 3)
+    assert np.allclose(MD.series_forecast(series, 8), rate)
+    assert np.allclose(MD.intermittent_forecast(np.zeros(10), 8), 0.0)
