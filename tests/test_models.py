@@ -114,3 +114,18 @@ def test_intermittent_forecast_gives_the_corrected_demand_rate():
     assert np.allclose(rate, (1 - 0.1 / 2) * 3 / 3)
     assert np.allclose(MD.series_forecast(series, 8), rate)
     assert np.allclose(MD.intermittent_forecast(np.zeros(10), 8), 0.0)
+
+
+def test_segments_are_tighter_than_a_shuffled_assignment(spark, path):
+    seg = J.shopper_segments_job(spark, path).toPandas()
+    feats = seg.drop(columns=["shopper_id", "segment"]).to_numpy(dtype=float)
+    std = feats.std(axis=0)
+    z = (feats - feats.mean(axis=0)) / np.where(std > 0, std, 1)
+
+    def spread(labels):
+        return sum(((z[labels == g] - z[labels == g].mean(axis=0)) ** 2).sum()
+                   for g in np.unique(labels))
+
+    labels = seg["segment"].to_numpy()
+    shuffled = np.random.default_rng(0).permutation(labels)
+    assert spread(labels) < 0.8 * spread(shuffled)
