@@ -17,7 +17,7 @@ from ..functions.columns import is_paid, line_margin, line_value, ts_lit
 from ..schema import READY_TO_SHIP, SHIPPED, UNPAID_STATUS
 from ..session import broadcast_small
 from .addresses import add_addresses, reelect_primary_addresses
-from .feeds import SQL_PRELUDE, current_headers, distinct_changes, distinct_lines
+from .feeds import SQL_PRELUDE, current_headers, distinct_lines
 from .keys import update_where
 from .prices import PRICE_LOG_SQL, capture_price_changes, price_in_force, prices_in_force
 
@@ -120,7 +120,8 @@ def order_status_durations(shop_orders: DataFrame, bucket_seconds: int = 86_400)
     next bucket back, so no window partition holds all changes of an order.
     """
     width = bucket_seconds * 1_000_000
-    changes = (distinct_changes(shop_orders).select("order_id", "updated_at", "status_id")
+    changes = (shop_orders.groupBy("order_id", "updated_at")
+               .agg(F.any_value("status_id").alias("status_id"))
                .withColumn("_b", F.floor(F.unix_micros(F.col("updated_at").cast("timestamp"))
                                          / F.lit(width))))
     by_bucket = Window.partitionBy("order_id").orderBy("_b")
