@@ -22,6 +22,7 @@ def test_read_raw_tables_counts_and_schemas(spark, duck01):
 
 def test_schema_mismatch_is_reported_not_coerced(spark, scratch_dir):
     base = os.path.join(scratch_dir, "landed-wrong")
+    # A deliberately mistyped copy of a landed table, made up for this test.
     src = spark.read.parquet(os.path.join(data_dir("sf0.001"), "features.parquet"))
     src.withColumn("feature_id", F.col("feature_id").cast("int")).write.parquet(
         os.path.join(base, "features.parquet"))

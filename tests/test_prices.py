@@ -46,6 +46,7 @@ def test_final_prices_are_last_log_prices(shop01):
 
 def test_unknown_and_empty_updates(spark):
     from decimal import Decimal as D
+    # A tiny catalogue and update feed made up for this test.
     prods = spark.createDataFrame(
         [(1, 10, D(5), None)],
         "product_id bigint, category_id bigint, delivery_price decimal(18,0), "
