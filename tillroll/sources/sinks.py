@@ -56,20 +56,31 @@ def _filesystem(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def write_table(df: DataFrame, path: str, schema: T.StructType | None = None) -> str:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _filesystem(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def write_table(df: DataFrame, path: str, schema: T.StructType | None = None,
+                staging_dir: str | None = None) -> str:
     """Write ``df`` as Parquet to the new folder ``path``; returns the path.
 
     Raises :class:`TableExists` if ``path`` exists.  The data goes to a
-    staging folder first and is renamed into place after the write commits.
+    staging folder first (beside ``path``, or in ``staging_dir``) and is
+    renamed into place after the write commits.
     """
     spark = df.sparkSession
     fs, final = _filesystem(spark, path)
     if fs.exists(final):
         raise TableExists(path)
-    staging_path = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    token = uuid.uuid4().hex[:12]
+    staging_path = (f"{staging_dir.rstrip('/')}/{name}-{token}" if staging_dir
+                    else f"{path.rstrip('/')}._staging-{token}")
     out = with_schema(df, schema) if schema is not None else df
     out.write.mode("errorifexists").parquet(staging_path)
     _, staging = _filesystem(spark, staging_path)
+    fs.mkdirs(final.getParent())
     if not fs.rename(staging, final):
         raise OSError(f"could not move {staging_path} to {path}")
     return path

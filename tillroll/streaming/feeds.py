@@ -12,8 +12,9 @@ Outputs are written so that a re-run micro-batch cannot duplicate rows:
   between batches live in the state store, keyed by product;
 * keyed tables that change over time (current order status, first orders,
   running counts) are change logs: each micro-batch writes the rows it
-  changed to its own ``batch_id=N`` folder, overwriting that folder if the
-  batch is replayed, and the current table is the newest row per key.
+  changed to its own ``batch_id=N`` folder, written once (a replayed batch
+  finds its folder in place and writes nothing), and the current table is
+  the newest row per key.
   Writing only the changed keys keeps every batch's write proportional to
   the batch, not to the table.
 
@@ -42,6 +43,7 @@ from ..operators.feeds import SQL_PRELUDE, current_headers
 from ..operators.ingest import PLACE_ORDERS_SQL, place_orders
 from ..operators.prices import PRICE_LOG_SQL
 from ..schema import MONEY, TABLES
+from ..sources.sinks import table_exists, write_table
 
 # Functions of this module run inside Spark's Python workers.  They are
 # pickled by value, so the workers need not have this package installed.
@@ -84,9 +86,19 @@ class StreamSettings:
 
 
 def _batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: write the batch to ``path/batch_id=N``, replacing a replay."""
+    """foreachBatch sink: write the batch once to ``path/batch_id=N``.
+
+    The rows are staged under ``path/_staging`` (a folder readers skip) and
+    renamed into place when complete.  A batch replayed after a restart
+    carries the same rows as before, so a batch already in place is kept
+    and the replay writes nothing.
+    """
+    base = path.rstrip("/")
+
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        final = f"{base}/{BATCH_COLUMN}={batch_id}"
+        if not table_exists(df.sparkSession, final):
+            write_table(df, final, staging_dir=f"{base}/_staging")
     return write
 
 
