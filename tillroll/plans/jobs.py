@@ -22,16 +22,13 @@ from pyspark.sql import functions as F
 from ..operators import addresses as A
 from ..operators import catalogue as C
 from ..operators import categories as CT
-from ..operators import feeds as FD
 from ..operators import graph as GR
-from ..operators import ingest as G
 from ..operators import integrity as I
 from ..operators import keys as K
 from ..operators import logins as L
 from ..operators import mining as M
 from ..operators import models as MD
 from ..operators import orders as O
-from ..operators import prices as P
 from ..operators.feeds import current_headers
 from ..sources.sinks import new_run_dir
 from ..sources.tables import load_shop, read_raw_tables
