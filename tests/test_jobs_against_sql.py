@@ -62,6 +62,8 @@ CASES = [
      O.PROFIT_BY_MONTH_AT_ORDER_TIME_SQL),
     ("revenue_by_category_subtree", J.revenue_by_category_subtree_job,
      CT.REVENUE_BY_CATEGORY_SUBTREE_SQL),
+    ("best_sellers_by_category_subtree", J.best_sellers_by_category_subtree_job,
+     CT.BEST_SELLERS_BY_CATEGORY_SUBTREE_SQL),
     ("shopper_lifetime_value", J.shopper_lifetime_value_job, O.SHOPPER_LIFETIME_VALUE_SQL),
     ("margin_by_brand", J.margin_by_brand_job, C.MARGIN_BY_BRAND_SQL),
     ("feature_value_counts", J.feature_value_counts_job, C.FEATURE_VALUE_COUNTS_SQL),

@@ -486,3 +486,8 @@ def profit_by_month_at_order_time_job(spark: SparkSession, base_dir: str) -> Dat
     shop = load_shop(spark, base_dir)
     return O.profit_by_month_at_order_time(shop.shop_orders, shop.order_lines, shop.products,
                                            shop.price_updates)
+
+
+def best_sellers_by_category_subtree_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return CT.best_sellers_by_category_subtree(shop.categories, shop.order_lines, shop.products)

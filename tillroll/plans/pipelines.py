@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from ..operators import addresses as A
 from ..operators import catalogue as C
+from ..operators import categories as CT
 from ..operators import feeds as FD
 from ..operators import ingest as G
 from ..operators import integrity as I
@@ -94,6 +95,8 @@ def report_frames(shop) -> dict[str, DataFrame]:
         "shopper_lifetime_value": O.shopper_lifetime_value(
             shop.shoppers, shop.shop_orders, shop.order_lines, shop.products),
         "margin_by_brand": C.margin_by_brand(shop.order_lines, shop.products),
+        "best_sellers_by_category_subtree": CT.best_sellers_by_category_subtree(
+            shop.categories, shop.order_lines, shop.products),
         "basket_size_distribution": O.basket_size_distribution(shop.shop_orders,
                                                                shop.order_lines),
         "status_funnel": O.status_funnel(shop.shop_orders, shop.order_statuses),
