@@ -75,3 +75,15 @@ def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def broadcast_derived(df: DataFrame, source: DataFrame,
+                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df``, which has at most one row per row of ``source``, if that is small.
+
+    The bound is proven on the source with a bounded count, so an expensive
+    derivation (a recursive walk, say) is not run just to be counted.
+    """
+    if source.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
