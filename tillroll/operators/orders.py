@@ -488,7 +488,8 @@ FROM hdr h LEFT JOIN (
 WHERE h.ordered_at IS NOT NULL
 """
 
-ORDER_TOTALS_AT_ORDER_TIME_SQL = ORDER_TOTALS_AT_ORDER_TIME_SQL_TEMPLATE.format(log_sql=PRICE_LOG_SQL)
+ORDER_TOTALS_AT_ORDER_TIME_SQL = ORDER_TOTALS_AT_ORDER_TIME_SQL_TEMPLATE.format(
+    log_sql=PRICE_LOG_SQL)
 
 PROFIT_BY_MONTH_AT_ORDER_TIME_SQL = SQL_PRELUDE + """
 , log AS (""" + PRICE_LOG_SQL + """),
