@@ -115,3 +115,16 @@ def test_streamed_admission_decides_headed_orders_as_the_batch_rules(spark):
             shop.order_statuses, shop.category_features, settings))
     got = ST.read_order_decisions(spark, settings.out_dir)
     assert_same_rows(got, duck_for(path), ST.STREAM_PLACE_ORDERS_SQL)
+
+
+def test_a_replayed_batch_is_written_once(spark):
+    from tillroll.streaming.feeds import _batch_writer
+    out = os.path.join(tempfile.mkdtemp(prefix="replay-"), "log")
+    write = _batch_writer(out)
+    batch = spark.range(5).withColumnRenamed("id", "item_id")
+    write(batch, 0)
+    write(batch, 0)
+    write(batch.where("item_id < 2"), 1)
+    log = ST.read_change_log(spark, out)
+    assert log.count() == 7
+    assert sorted(r.batch_id for r in log.select("batch_id").distinct().collect()) == [0, 1]
