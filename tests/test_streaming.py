@@ -128,3 +128,17 @@ def test_a_replayed_batch_is_written_once(spark):
     log = ST.read_change_log(spark, out)
     assert log.count() == 7
     assert sorted(r.batch_id for r in log.select("batch_id").distinct().collect()) == [0, 1]
+
+
+def test_current_prices_after_the_stream_equal_the_batch_catalogue(spark):
+    from tillroll.operators.prices import capture_price_changes
+    path = os.path.join(DATA_ROOT, "odd")
+    shop = load_shop(spark, path)
+    out = replay_twice(spark, "odd", "price_updates", "seq",
+                       lambda s, sh, st: ST.start_price_history(s, sh.products, st),
+                       lambda sp, o: o)
+    streamed = ST.read_current_prices(spark, out, shop.products)
+    batch = capture_price_changes(shop.products, shop.price_updates).products
+    cols = ["product_id", "delivery_price", "selling_price"]
+    assert sorted(map(tuple, streamed.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, batch.select(*cols).collect()), key=repr)
