@@ -62,3 +62,13 @@ def test_price_report_filter_reaches_the_scan(spark):
 def test_best_sellers_is_a_top_k_not_a_full_sort(spark):
     plan = physical_plan(J.best_sellers_job(spark, data_dir("sf0.01")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_broadcast_hint_only_when_the_count_proves_the_side_small(spark):
+    from tillroll.session import broadcast_derived, broadcast_small
+    side = spark.range(5)
+    assert broadcast_small(side, max_rows=4) is side
+    assert broadcast_small(side, max_rows=5) is not side
+    assert broadcast_derived(side, spark.range(10), max_rows=9) is side
+    joined = spark.range(100).join(broadcast_small(side, max_rows=5), "id")
+    assert "BroadcastHashJoin" in physical_plan(joined)
