@@ -38,31 +38,34 @@ class Limits:
     max_repeat_percent: int = 50
     lines: float = 0.3
     ngrams: dict[int, float] = field(default_factory=lambda: {
-        5: 0.30, 6: 0.28, 7: 0.26, 8: 0.24, 9: 0.22, 10: 0.20})
+        5: 0.35, 6: 0.33, 7: 0.31, 8: 0.29, 9: 0.27, 10: 0.25})
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys occur more than once, and which of those are not the first."""
-    order = np.argsort(keys, kind="stable")
-    same = np.concatenate([[False], keys[order][1:] == keys[order][:-1]]) if len(keys) else \
-        np.zeros(0, bool)
-    later = np.zeros(len(keys), bool)
-    later[order] = same
-    again = later.copy()
-    again[order[:-1]] |= same[1:]
-    return again, later
-
-
-def _covered(marks: np.ndarray, n: int, size: int) -> np.ndarray:
-    """Words inside the marked windows of n words."""
+    """Positions of the keys that occur more than once, and which are not the first."""
+    ordered = np.sort(keys)
+    found = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(found):
+        return np.zeros(0, np.int64), np.zeros(0, bool)
+    hint = np.zeros(65_536, bool)
+    hint[found & np.uint64(0xFFFF)] = True
+    at = np.flatnonzero(hint[keys & np.uint64(0xFFFF)])
+    at = at[found[np.minimum(np.searchsorted(found, keys[at]), len(found) - 1)] == keys[at]]
+    order = np.argsort(keys[at], kind="stable")
+    later = np.zeros(len(at), bool)
+    later[order[1:]] = keys[at][order][1:] == keys[at][order][:-1]
+    return at, later
+
+
+def _covered(at: np.ndarray, n: int, size: int) -> np.ndarray:
+    """Positions of the words inside the windows of n words that start at ``at``."""
     cover = np.zeros(size + 1, np.int32)
-    at = np.flatnonzero(marks)
     np.add.at(cover, at, 1)
     np.add.at(cover, at + n, -1)
-    return np.cumsum(cover[:-1]) > 0
+    return np.flatnonzero(np.cumsum(cover[:-1]))
 
 
 def measure(texts: list[bytes], limits: Limits) -> dict[str, np.ndarray]:
@@ -84,7 +87,8 @@ def measure(texts: list[bytes], limits: Limits) -> dict[str, np.ndarray]:
     line_starts, cuts = line_starts[full], cuts[full]
     line_owner = np.searchsorted(joined.ends, line_starts)
     seeds = mix(np.arange(count, dtype=np.uint64) + np.uint64(1))
-    _, later = _repeats(mix(joined.hashes(line_starts, cuts) ^ seeds[line_owner]))
+    at, again = _repeats(mix(joined.hashes(line_starts, cuts) ^ seeds[line_owner]))
+    later = at[again]
     out["n_dup_lines"] = np.bincount(line_owner[later], minlength=count)
     sums = np.concatenate([[0], np.cumsum(lengths)])
     in_line = sums[np.searchsorted(starts, cuts)] - sums[np.searchsorted(starts, line_starts)]
@@ -100,16 +104,15 @@ def measure(texts: list[bytes], limits: Limits) -> dict[str, np.ndarray]:
         if n != 3 and n not in limits.ngrams:
             continue
         inside = np.flatnonzero(owner[:len(rolled)] == owner[n - 1:])
-        again, later = _repeats(mix(rolled[inside] ^ seeds[owner[inside]]))
+        at, later = _repeats(mix(rolled[inside] ^ seeds[owner[inside]]))
+        if not len(at):
+            continue
         if n == 3:
-            marks = np.zeros(len(words), bool)
-            marks[inside[again]] = True
-            out["n_repeat_words"] = add(_covered(marks, n, len(words)))
+            cover = _covered(inside[at], n, len(words))
+            out["n_repeat_words"] = np.bincount(owner[cover], minlength=count)
         if n in limits.ngrams:
-            marks = np.zeros(len(words), bool)
-            marks[inside[later]] = True
-            share = add(lengths * _covered(marks, n, len(words)))
-            fails |= share > limits.ngrams[n] * out["word_chars"]
+            cover = _covered(inside[at[later]], n, len(words))
+            fails |= add(lengths[cover], owner[cover]) > limits.ngrams[n] * out["word_chars"]
     out.setdefault("n_repeat_words", np.zeros(count, np.int64))
     out["base_failed"] = ((out["n_words"] < limits.min_words)
                           | (100 * out["n_repeat_words"]

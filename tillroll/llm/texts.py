@@ -52,12 +52,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64."""
-    out = np.full(n, base, np.uint64)
-    if n:
-        out[0] = 1
-    return np.multiply.accumulate(out)
+    """base**0 .. base**(n-1) modulo 2**64, kept for the next call of a task."""
+    kept = _POWERS.get(int(base))
+    if kept is None or len(kept) < n:
+        kept = np.full(max(n, SLICE_BYTES + 100_000), base, np.uint64)
+        kept[0] = 1
+        np.multiply.accumulate(kept, out=kept)
+        _POWERS[int(base)] = kept
+    return kept[:n]
 
 
 class Joined:
