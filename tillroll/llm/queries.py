@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe, mixing, repetition, sharding, simhash
+from . import bpe, mixing, repetition, sharding, simhash, suffixes
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 8
@@ -49,3 +49,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     return mixing.mix_sources(read(spark, folder, "documents")).drop("text_hash", "copies")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its repeated strings of 200 bytes."""
+    return suffixes.repeat_report(read(spark, folder, "documents"))
