@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe, mixing, repetition, sharding, simhash, suffixes
+from . import bpe, mixing, recompression, repetition, sharding, simhash, suffixes
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 8
@@ -54,3 +54,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its repeated strings of 200 bytes."""
     return suffixes.repeat_report(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words seen earlier."""
+    return recompression.passage_report(read(spark, folder, "documents"))

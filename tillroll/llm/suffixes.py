@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from .spans import broadcast_lists, row_key, spans_of, with_spans
 from .stored import stored
-from .texts import Joined, mix, text_slices
+from .texts import Joined, mix, sliding_minimum, text_slices
 
 LENGTH = 200
 ANCHOR_BYTES = 40
@@ -41,16 +41,6 @@ QUEUE_TUPLES = 4_000_000
 POSITION = np.uint64(0xFFFFFFF)
 
 
-def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of each ``width`` successive values."""
-    span = 1
-    while 2 * span <= width:
-        values = np.minimum(values[:-span], values[span:])
-        span *= 2
-    rest = width - span
-    return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
-
-
 def segments(texts: list[bytes], length: int, k: int):
     """The segments of some texts, as arrays.
 

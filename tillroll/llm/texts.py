@@ -66,6 +66,29 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return kept[:n]
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` successive values."""
+    span = 1
+    while 2 * span <= width:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    rest = width - span
+    return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
+
+
+class Rolling:
+    """Hashes of any ranges of a sequence of 64-bit values."""
+
+    def __init__(self, values: np.ndarray):
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers(BASE, len(values)), out=self._sums[1:])
+        self._back = powers(BASE_INVERSE, len(values) + 1)
+
+    def hashes(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The hash of each range [a, b)."""
+        return mix((self._sums[b] - self._sums[a]) * self._back[a])
+
+
 class Joined:
     """Several texts in one byte array, each followed by a line feed.
 
@@ -78,15 +101,12 @@ class Joined:
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         self.ends = np.cumsum(sizes + 1) - 1
         self.starts = self.ends - sizes
-        self._sums = None
+        self._rolling = None
 
     def hashes(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        if self._sums is None:
-            n = len(self.data)
-            self._sums = np.zeros(n + 1, np.uint64)
-            np.cumsum(BYTE_VALUES[self.data] * powers(BASE, n), out=self._sums[1:])
-            self._back = powers(BASE_INVERSE, n + 1)
-        return mix((self._sums[b] - self._sums[a]) * self._back[a])
+        if self._rolling is None:
+            self._rolling = Rolling(BYTE_VALUES[self.data])
+        return self._rolling.hashes(a, b)
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of every word, and the index of its text."""
