@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe, mixing, recompression, repetition, sharding, simhash, suffixes
+from . import (bpe, mixing, neighbours, recompression, repetition, sharding, simhash, suffixes)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 8
@@ -59,3 +59,9 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 20 words seen earlier."""
     return recompression.passage_report(read(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors for every fiftieth one."""
+    vectors = read(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors["vec_id"] % 50 == 0)
