@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import (bpe, mixing, neighbours, recompression, repetition, sharding, simhash, suffixes)
+from . import (bpe, mixing, neighbours, pages, recompression, repetition, sharding, simhash,
+               suffixes, toxicity)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 8
@@ -65,3 +67,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors for every fiftieth one."""
     vectors = read(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors["vec_id"] % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_text(read(spark, folder, "pages"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learnt from three quarters of the labelled ids."""
+    docs = read(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    weights = toxicity.train(docs, read(spark, folder, "labels"),
+                             F.crc32(F.col("id").cast("string")) % 4 != 2)
+    return (toxicity.toxicity(docs, weights)
+            .select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending"))

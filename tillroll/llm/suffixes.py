@@ -191,9 +191,10 @@ def repeated_spans(docs: DataFrame, row: Column, text_col: str = "text", length:
 
     texts = docs.select(row.alias("row"), docs[text_col].alias("text"))
     found = stored(texts.mapInArrow(cut, "row long, place long, anchor long, whole long"))
-    groups = (found.groupBy("anchor")
-              .agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-              .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")))
+    # Stored, so that the join has a shuffle of its own and can split a hot anchor.
+    groups = stored(found.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+        .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")))
     shared = stored(found.join(groups, "anchor"))
     distinct = stored(shared.where("mixed").groupBy("anchor", "whole").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "place")).alias("one")))
