@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import broadcast_small, cut_lineage
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -139,10 +139,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         mass.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most))
     counts = mass.groupBy("source").agg(F.sum("n").alias("n")).withColumnRenamed("source", "s")
     solved = balance(mass, targets, most).withColumnRenamed("source", "m")
-    plan = (targets.join(solved, F.col("source").eqNullSafe(F.col("m")))
-            .join(counts, F.col("source").eqNullSafe(F.col("s")))
-            .select(F.col("source").alias("plan_source"), "source_size", "target", "multiplier",
-                    F.ceil(F.col("n") / STRATUM_ROWS).alias("strata")))
+    plan = broadcast_small(cut_lineage(
+        targets.join(solved, F.col("source").eqNullSafe(F.col("m")))
+        .join(counts, F.col("source").eqNullSafe(F.col("s")))
+        .select(F.col("source").alias("plan_source"), "source_size", "target", "multiplier",
+                F.ceil(F.col("n") / STRATUM_ROWS).alias("strata"))))
     rated = (rows.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
              .withColumn("rate", most / (1 + F.exp(-(F.col("tilt") + F.col("multiplier")))))
              .withColumn("tie", F.xxhash64("id", "text_hash"))
