@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .texts import BYTE_VALUES, Joined, Rolling, text_slices
+from .texts import BYTE_VALUES, SLICE_BYTES, Joined, Rolling, text_slices
 
 SAMPLE_DOCS = 8_000
 SAMPLE_BYTES = 32_000_000
@@ -65,6 +65,19 @@ def bags(texts: list[bytes]) -> Bags:
                 begin - joined.starts[text], stops[used] - joined.starts[text])
 
 
+def sample_bags(texts: list[bytes]) -> Bags:
+    """The words of many texts, split a slice at a time and kept as small numbers."""
+    ends = np.cumsum([len(t) for t in texts])
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1], SLICE_BYTES)))
+    parts, sentences = [], 0
+    for a, b in zip(cuts, [*cuts[1:], len(texts)]):
+        bag = bags(texts[a:b])
+        parts.append((bag.features.astype(np.int32), (bag.sentence + sentences).astype(np.int32),
+                      (bag.text + a).astype(np.int32), bag.begin, bag.end))
+        sentences += len(bag.text)
+    return Bags(*map(np.concatenate, zip(*parts)))
+
+
 def sentence_odds(bag: Bags, weights: np.ndarray) -> np.ndarray:
     """Log-odds of each sentence; the last weight is the intercept."""
     return np.bincount(bag.sentence, weights[bag.features], len(bag.text)) + weights[-1]
@@ -82,7 +95,7 @@ def fit(bag: Bags, labels: np.ndarray) -> np.ndarray:
     weights, so that words without evidence weigh nothing.
     """
     size = 2**FEATURE_BITS
-    pairs = np.unique(bag.text[bag.sentence] * size + bag.features)
+    pairs = np.unique(bag.text[bag.sentence].astype(np.int64) * size + bag.features)
     known = np.bincount(pairs % size, minlength=size) >= LEAST_DOCS
     use = known[bag.features]
     names, features = np.unique(bag.features[use], return_inverse=True)
@@ -127,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, id_col: str = "
     found = rows.join(F.broadcast(sample), "id").orderBy(*by_hash, F.xxhash64("text")).select(
         "label", "text").toArrow()
     texts = [(t or "").encode() for t in found.column("text").to_pylist()]
-    return fit(bags(texts), found.column("label").to_numpy()) if texts else \
+    return fit(sample_bags(texts), found.column("label").to_numpy()) if texts else \
         np.zeros(2**FEATURE_BITS + 1)
 
 
