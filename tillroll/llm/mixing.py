@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import broadcast_small, cut_lineage
+from .stored import unused
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -172,11 +173,12 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows that repeat both an id and a text all take the fewest copies found
     for one of them.
     """
-    plan = (mix_sources(docs, id_col, text_col, source_col, **settings)
-            .groupBy(F.col(id_col).alias("_mix_id"), F.col("text_hash").alias("_mix_hash"))
-            .agg(F.min("copies").cast("int").alias("_mix_copies")).where("_mix_copies > 0"))
-    plan = cut_lineage(plan)
-    return (docs.join(plan, docs[id_col].eqNullSafe(plan["_mix_id"])
-                      & (F.xxhash64(docs[text_col]) == plan["_mix_hash"]))
-            .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    key, digest, copies, copy = (unused(docs, c) for c in ("mix_id", "mix_hash", "copies", "copy"))
+    plan = cut_lineage(
+        mix_sources(docs, id_col, text_col, source_col, **settings)
+        .groupBy(F.col(id_col).alias(key), F.col("text_hash").alias(digest))
+        .agg(F.min("copies").cast("int").alias(copies)).where(F.col(copies) > 0))
+    return (docs.join(plan, docs[id_col].eqNullSafe(F.col(key))
+                      & (F.xxhash64(docs[text_col]) == F.col(digest)))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
+            .select(*docs.columns))

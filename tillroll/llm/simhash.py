@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
+from ..session import cut_lineage
+from .stored import unused
 from .texts import text_slices
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -147,8 +149,6 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     fingerprint zero and are linked like any other.  Null ids never become a
     component id; a group without any other id has a null one.
     """
-    from ..session import cut_lineage
-
     prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
     least = prints.groupBy("fingerprint").agg(F.min("id").alias("low"))
     grouped = cut_lineage(least.join(_groups(prints, max_bits), "fingerprint", "left")
@@ -168,24 +168,24 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Equal rows that repeat an id count as copies, so one of them stays.  A row
     without an id is kept only if no member of its group has one.
     """
-    from ..session import cut_lineage
-
     prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
     row = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")
     least = prints.groupBy("fingerprint").agg(F.min(row).alias("row"), F.count("*").alias("n"))
     keepers = (least.join(_groups(prints, max_bits), "fingerprint", "left")
                .groupBy(F.coalesce("group", "fingerprint")).agg(F.min("row").alias("row"))
-               .select(F.col("row.id").alias("_keep_id"), F.col("row.text_hash").alias("_keep_hash")))
-    times = prints.groupBy("id", "text_hash").agg(F.count("*").alias("_times"))
-    keepers = keepers.join(
-        times, keepers["_keep_id"].eqNullSafe(times["id"])
-        & (keepers["_keep_hash"] == times["text_hash"])).select("_keep_id", "_keep_hash", "_times")
-    keepers = cut_lineage(keepers)
-    kept = docs.join(keepers, docs[id_col].eqNullSafe(keepers["_keep_id"])
-                     & (F.xxhash64(docs[text_col]) == keepers["_keep_hash"]))
-    single = kept.where("_times = 1").select(*[docs[c] for c in docs.columns])
-    if keepers.where("_times > 1").limit(1).count():
-        repeated = (kept.where("_times > 1").dropDuplicates(["_keep_id", "_keep_hash"])
-                    .select(*[docs[c] for c in docs.columns]))
+               .select("row.id", "row.text_hash"))
+    times = prints.groupBy(F.col("id").alias("of"), F.col("text_hash").alias("hash")).agg(
+        F.count("*").alias("times"))
+    keep_id, keep_hash, copies = (unused(docs, c) for c in ("keep_id", "keep_hash", "copies"))
+    keepers = cut_lineage(
+        keepers.join(times, F.col("id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")))
+        .select(F.col("id").alias(keep_id), F.col("text_hash").alias(keep_hash),
+                F.col("times").alias(copies)))
+    kept = docs.join(keepers, docs[id_col].eqNullSafe(F.col(keep_id))
+                     & (F.xxhash64(docs[text_col]) == F.col(keep_hash)))
+    single = kept.where(F.col(copies) == 1).select(*[docs[c] for c in docs.columns])
+    if keepers.where(F.col(copies) > 1).limit(1).count():
+        repeated = (kept.where(F.col(copies) > 1).dropDuplicates([keep_id, keep_hash])
+                    .select(*docs.columns))
         return single.unionByName(repeated)
     return single

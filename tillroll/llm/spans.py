@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .stored import stored
+from .stored import stored, unused
 
 BROADCAST_ITEMS = 2_000_000
 APART = np.int64(1) << 40
@@ -58,11 +58,13 @@ def merged_spans(spans: DataFrame) -> DataFrame:
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs`` and a last column _spans: the merged ranges of the row, or null."""
-    found = stored(merged_spans(spans).select(F.col("row").alias("_span_row"), "starts", "stops"))
-    return (docs.join(broadcast_lists(found, "starts"), row_key(docs) == F.col("_span_row"), "left")
-            .select(*[docs[c] for c in docs.columns],
-                    F.when(F.col("_span_row").isNotNull(), F.struct("starts", "stops")).alias("_spans")))
+    """``docs`` and a further last column: the merged ranges of the row, or null."""
+    row = unused(docs, "span_row")
+    name = unused(docs, "spans")
+    found = stored(merged_spans(spans).select(F.col("row").alias(row),
+                                              F.struct("starts", "stops").alias(name)))
+    return (docs.join(broadcast_lists(found, f"{name}.starts"), row_key(docs) == F.col(row), "left")
+            .select(*[docs[c] for c in docs.columns], F.col(name)))
 
 
 def spans_of(column: pa.StructArray):

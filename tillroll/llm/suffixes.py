@@ -99,7 +99,8 @@ class TupleQueue:
         byte, rank, common = self._sorted()
         cuts = np.flatnonzero(np.diff(byte, prepend=-1))
         for a, b in zip(cuts, np.append(cuts[1:], len(byte))):
-            name = self.files.setdefault(int(byte[a]), tempfile.mkstemp(dir=self.folder)[1])
+            name = self.files.setdefault(int(byte[a]),
+                                         os.path.join(self.folder, f"{id(self)}-{byte[a]}"))
             with open(name, "ab") as out:
                 np.stack([rank[a:b], common[a:b]], axis=1).tofile(out)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from .texts import BYTE_VALUES, SLICE_BYTES, Joined, Rolling, text_slices
 
 SAMPLE_DOCS = 8_000
-SAMPLE_BYTES = 32_000_000
+SAMPLE_BYTES = 24_000_000
 FEATURE_BITS = 18
 LEAST_DOCS = 3
 STEPS = 300
