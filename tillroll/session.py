@@ -43,6 +43,16 @@ def shop_session(master: str | None = None, app_name: str = "tillroll",
     return builder.getOrCreate()
 
 
+def recurse_freely(spark: SparkSession) -> None:
+    """Lift the session's limits on recursive queries, which end by themselves here.
+
+    The category walks stop at roots, missing parents and repeated nodes, so a
+    deep tree is no reason to fail.  The limits apply when a query runs.
+    """
+    spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` and return a DataFrame that starts from the stored copy.
 
