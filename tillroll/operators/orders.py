@@ -31,10 +31,13 @@ def order_product_quantities(order_lines: DataFrame, products: DataFrame) -> Dat
 
     The sum skips NULL quantities and is NULL when all are NULL, so a price
     times it equals the sum of the per-line terms with NULL terms skipped.
+    Lines are summed before they meet the products: the shuffle by order and
+    product spreads a best seller, one by product alone would not.
     """
     return (distinct_lines(order_lines)
+            .groupBy("order_id", "product_id").agg(F.sum("quantity").alias("quantity"))
             .join(products.select("product_id"), "product_id", "left_semi")
-            .groupBy("order_id", "product_id").agg(F.sum("quantity").alias("quantity")))
+            .select("order_id", "product_id", "quantity"))
 
 
 def recompute_order_totals(shop_orders: DataFrame, order_lines: DataFrame,
