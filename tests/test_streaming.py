@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.ingest import place_orders
 from tillroll.plans import jobs as J
+from tillroll.schema import TABLES
 from tillroll.sources.tables import load_shop
 from tillroll.streaming import feeds as ST
 
-from conftest import DATA_ROOT, assert_same_rows, data_dir, duck_for
+from conftest import DATA_ROOT, assert_same_rows, data_dir, duck_for, rows_of
 
 PARTS = 4
 
@@ -100,21 +104,96 @@ def test_registered_replay_jobs_run_on_the_landed_tables(spark, duck01):
                      ST.STREAM_ORDER_STATUS_SQL)
 
 
-def test_streamed_admission_decides_headed_orders_as_the_batch_rules(spark):
+def test_streamed_admission_equals_the_batch_rules(spark):
     path = data_dir("sf0.01")
     run = tempfile.mkdtemp(prefix="stream-admit-")
     landing = os.path.join(run, "landing")
     settings = ST.StreamSettings(out_dir=os.path.join(run, "out"),
                                  checkpoint_dir=os.path.join(run, "checkpoint"))
     shop = load_shop(spark, path)
+    feeds = {"shop_orders": "ingested_at", "order_lines": "ingested_at", "line_values": "value_id"}
     for parts in (range(0, PARTS // 2), range(PARTS // 2, PARTS)):
-        land_in_parts(spark, path, "shop_orders", "ingested_at", landing, parts)
+        for name, by in feeds.items():
+            land_in_parts(spark, path, name, by, landing, parts)
         ST.run_to_end(ST.start_place_orders(
-            ST.stream_table(spark, landing, "shop_orders", files_per_batch=1),
-            lambda: shop.order_lines, lambda: shop.line_values, shop.shoppers, shop.products,
-            shop.order_statuses, shop.category_features, settings))
-    got = ST.read_order_decisions(spark, settings.out_dir)
-    assert_same_rows(got, duck_for(path), ST.STREAM_PLACE_ORDERS_SQL)
+            *(ST.stream_table(spark, landing, name, files_per_batch=1) for name in feeds),
+            shop.shoppers, shop.products, shop.order_statuses, shop.category_features, settings))
+    assert_same_rows(ST.read_order_decisions(spark, settings.out_dir), duck_for(path),
+                     ST.STREAM_PLACE_ORDERS_SQL)
+    batch = place_orders(shop.shop_orders, shop.order_lines, shop.line_values, shop.shoppers,
+                         shop.products, shop.order_statuses, shop.category_features)
+    for part in ("headers", "lines", "values"):
+        got = ST.read_placed_orders(spark, settings.out_dir, part)
+        assert rows_of(got) == rows_of(getattr(batch, part).select(*got.columns)), part
+
+
+def land(spark, landing: str, name: str, rows: list[tuple]) -> None:
+    """One more file of a landed table, with rows made up for the test."""
+    (spark.createDataFrame(rows, TABLES[name]).coalesce(1)
+     .write.mode("append").parquet(os.path.join(landing, f"{name}.parquet")))
+
+
+def test_late_lines_and_later_changes_decide_an_order_again(spark):
+    run = tempfile.mkdtemp(prefix="stream-again-")
+    landing, settings = os.path.join(run, "landing"), ST.StreamSettings(
+        out_dir=os.path.join(run, "out"), checkpoint_dir=os.path.join(run, "checkpoint"))
+    shop = load_shop(spark, data_dir("sf0.001"))
+    buyer = shop.shoppers.where("shopper_id IS NOT NULL").first().shopper_id
+    product = shop.products.where("selling_price IS NOT NULL").first().product_id
+    day = dt.datetime(2024, 1, 1)
+
+    def header(order, status, hours):
+        return (order, f"u{order}", buyer, day, status, day + dt.timedelta(hours=hours), day)
+
+    def step(headers=(), lines=()):
+        for name, rows in (("shop_orders", headers), ("order_lines", lines), ("line_values", ())):
+            land(spark, landing, name, list(rows))
+        ST.run_to_end(ST.start_place_orders(
+            *(ST.stream_table(spark, landing, n) for n in ("shop_orders", "order_lines",
+                                                           "line_values")),
+            shop.shoppers, shop.products, shop.order_statuses, shop.category_features, settings))
+        decided = {r.order_id: r.reason for r in
+                   ST.read_order_decisions(spark, settings.out_dir).collect()}
+        placed = sorted(r.item_id for r in
+                        ST.read_placed_orders(spark, settings.out_dir, "lines").collect())
+        heads = sorted(r.order_id for r in
+                       ST.read_placed_orders(spark, settings.out_dir, "headers").collect())
+        return decided, heads, placed
+
+    assert step([header(1, 2, 0), header(2, 2, 0)], [(20, 2, product, 1, day)]) == (
+        {1: "no_lines", 2: None}, [2], [20])
+    # The line of order 1 lands after its header; order 2 changes its status.
+    assert step([header(2, 3, 1)], [(10, 1, product, 1, day)]) == (
+        {1: None, 2: None}, [1, 2], [10, 20])
+    # Order 2 moves to a status that does not exist.
+    assert step([header(2, 9, 2)]) == ({1: None, 2: "bad_header"}, [1], [10])
+
+
+def test_hours_close_once_with_lines_at_their_deadline(spark):
+    run = tempfile.mkdtemp(prefix="stream-deadline-")
+    landing, settings = os.path.join(run, "landing"), ST.StreamSettings(
+        out_dir=os.path.join(run, "out"), checkpoint_dir=os.path.join(run, "checkpoint"))
+    day = dt.datetime(2024, 1, 1)
+    headers = spark.createDataFrame(
+        [(o, f"u{o}", 1, day + dt.timedelta(hours=h), 2, day, day) for o, h in ((1, 0), (2, 1))],
+        TABLES["shop_orders"])
+    products = spark.createDataFrame([(5, Decimal(10))], "product_id long, selling_price decimal(18,0)")
+
+    def step(*lines):
+        land(spark, landing, "order_lines", [(i, o, 5, 1, day + dt.timedelta(minutes=m))
+                                             for i, o, m in lines])
+        ST.run_to_end(ST.start_hourly_revenue(ST.stream_table(spark, landing, "order_lines"),
+                                              headers, products, settings))
+        final = os.path.join(settings.out_dir, "final_hours")
+        return sorted((r.hour.hour, r.lines) for r in spark.read.parquet(final).collect())
+
+    assert step((1, 1, 30), (2, 1, 420)) == []              # exactly at the deadline of hour 0
+    assert step((3, 1, 420)) == []                          # once more, still counted
+    assert step((4, 1, 425)) == [(0, 3)]                    # late, and moves the clock
+    assert step((5, 2, 430)) == [(0, 3)]
+    assert step((6, 2, 490)) == [(0, 3), (1, 1)]            # late for hour 1
+    total = ST.read_hourly_revenue(spark, settings.out_dir).orderBy("hour").collect()
+    assert [(r.lines, r.dropped_late) for r in total] == [(3, 1), (1, 1)]
 
 
 def test_a_replayed_batch_is_written_once(spark):

@@ -105,12 +105,19 @@ def update_order_status(shop_orders: DataFrame, before="2024-12-01 00:00:00",
 
 
 def shoppers_with_orders_full(shoppers: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """Full outer pairing of shoppers and current order headers on shopper_id."""
+    """Full outer pairing of shoppers and current order headers on shopper_id.
+
+    Written as the orders with their shoppers plus the shoppers without any
+    order: adaptive execution can split a shopper with very many orders in a
+    left join, but not in a full one.
+    """
     s = shoppers.select("shopper_id")
-    h = current_headers(shop_orders, ["shopper_id"]).select("order_id",
-                                            F.col("shopper_id").alias("order_shopper_id"))
-    return (s.join(h, s["shopper_id"] == h["order_shopper_id"], "full")
-            .select(s["shopper_id"], "order_id", "order_shopper_id"))
+    h = current_headers(shop_orders, ["shopper_id"]).select(
+        "order_id", F.col("shopper_id").alias("order_shopper_id"))
+    paired = (h.join(s, s["shopper_id"] == h["order_shopper_id"], "left")
+              .select("shopper_id", "order_id", "order_shopper_id"))
+    buyers = h.select(F.col("order_shopper_id").alias("shopper_id")).distinct()
+    return paired.unionByName(s.join(buyers, "shopper_id", "left_anti"), allowMissingColumns=True)
 
 
 def order_status_durations(shop_orders: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
@@ -175,14 +182,18 @@ def primary_addresses(addresses: DataFrame, removals: DataFrame) -> DataFrame:
 
 def order_shipping_labels(shop_orders: DataFrame, shoppers: DataFrame, addresses: DataFrame,
                           removals: DataFrame) -> DataFrame:
-    """Delivery name and primary address of every order that is ready to ship."""
+    """Delivery name and primary address of every order that is ready to ship.
+
+    Names and addresses meet first, one row per shopper, so the orders of a
+    shopper with very many are joined once and can be split.
+    """
     ready = (current_headers(shop_orders, ["shopper_id", "status_id"])
              .where(F.col("status_id") == READY_TO_SHIP)
              .select("order_id", "shopper_id"))
     people = shoppers.select("shopper_id", "first_name", "last_name")
     where_to = primary_addresses(addresses, removals).select(
         "shopper_id", "address_id", "street_name", "street_number")
-    return (ready.join(people, "shopper_id", "left").join(where_to, "shopper_id", "left")
+    return (ready.join(people.join(where_to, "shopper_id", "full"), "shopper_id", "left")
             .select("order_id", "shopper_id", "first_name", "last_name", "address_id",
                     "street_name", "street_number"))
 

@@ -45,11 +45,10 @@ def capture_price_changes(products: DataFrame, price_updates: DataFrame,
     catalogue = products.select("product_id",
                                 F.col("delivery_price").alias("cat_delivery"),
                                 F.col("selling_price").alias("cat_selling"))
-    known = price_updates.join(catalogue.select("product_id"), "product_id", "left_semi")
     rejects = (price_updates.join(catalogue.select("product_id"), "product_id", "left_anti")
                .select("seq", "product_id", F.lit("unknown_product").alias("reason")))
-    assigned = known.where(F.col("delivery_price").isNotNull()
-                           | F.col("selling_price").isNotNull())
+    assigned = price_updates.where(F.col("delivery_price").isNotNull()
+                                   | F.col("selling_price").isNotNull())
     upd = assigned.withColumn("_blk", F.floor(F.col("seq") / F.lit(block_size)))
 
     # Carry-in: the last value assigned in any earlier block of the product.
@@ -66,18 +65,24 @@ def capture_price_changes(products: DataFrame, price_updates: DataFrame,
     within = Window.partitionBy("product_id", "_blk").orderBy("seq")
     upto = within.rowsBetween(Window.unboundedPreceding, 0)
     prior = within.rowsBetween(Window.unboundedPreceding, -1)
-    scanned = (upd.join(carry, ["product_id", "_blk"])
-               .join(catalogue, "product_id"))
-    log = scanned.select(
-        "seq", "product_id",
+    scanned = upd.join(carry, ["product_id", "_blk"]).select(
+        "seq", "product_id", "changed_at",
         F.coalesce(F.last("delivery_price", ignorenulls=True).over(prior),
-                   "carry_delivery", "cat_delivery").alias("old_delivery_price"),
+                   "carry_delivery").alias("old_delivery"),
         F.coalesce(F.last("delivery_price", ignorenulls=True).over(upto),
-                   "carry_delivery", "cat_delivery").alias("delivery_price"),
+                   "carry_delivery").alias("new_delivery"),
         F.coalesce(F.last("selling_price", ignorenulls=True).over(prior),
-                   "carry_selling", "cat_selling").alias("old_selling_price"),
+                   "carry_selling").alias("old_selling"),
         F.coalesce(F.last("selling_price", ignorenulls=True).over(upto),
-                   "carry_selling", "cat_selling").alias("selling_price"),
+                   "carry_selling").alias("new_selling"))
+    # The catalogue comes last: joined before the windows, its shuffle by
+    # product would leave all updates of a busy product in one task.
+    log = scanned.join(catalogue, "product_id").select(
+        "seq", "product_id",
+        F.coalesce("old_delivery", "cat_delivery").alias("old_delivery_price"),
+        F.coalesce("new_delivery", "cat_delivery").alias("delivery_price"),
+        F.coalesce("old_selling", "cat_selling").alias("old_selling_price"),
+        F.coalesce("new_selling", "cat_selling").alias("selling_price"),
         "changed_at")
 
     final = (assigned.groupBy("product_id")

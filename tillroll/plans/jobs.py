@@ -475,9 +475,8 @@ def stream_place_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
     settings = _replay(spark, "stream_place_orders")
     shop = load_shop(spark, base_dir)
     ST.run_to_end(ST.start_place_orders(
-        ST.stream_table(spark, base_dir, "shop_orders"),
-        lambda: load_shop(spark, base_dir).order_lines,
-        lambda: load_shop(spark, base_dir).line_values,
+        *(ST.stream_table(spark, base_dir, name)
+          for name in ("shop_orders", "order_lines", "line_values")),
         shop.shoppers, shop.products, shop.order_statuses, shop.category_features, settings))
     return ST.read_order_decisions(spark, settings.out_dir)
 

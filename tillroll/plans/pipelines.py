@@ -5,14 +5,15 @@ writes every result to a new table folder (see :mod:`..sources.sinks`); it
 returns a small DataFrame listing what was written, with row counts read
 back from the written tables.
 
-The nightly run writes the distinct order lines once and the reports read
-them back, so the largest reduction is not recomputed by every report and
-the reports' lineage starts at a written table.
+What several outputs share is written once and read back: decisions on
+requests, classified lines, the distinct order lines that reports start from.
+In the nightly run each step works on what the one before has written, so a
+rejected order is in no report.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,18 +77,25 @@ UNION ALL SELECT 'line_values', count(*) FROM line_values
 """
 
 
-def report_frames(shop) -> dict[str, DataFrame]:
-    """Every shop report with its default parameters, by report name."""
+def report_frames(shop, listed: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every shop report with its default parameters, by report name.
+
+    ``listed`` is the catalogue before the price updates, where the price
+    histories start; by default the shop's own.
+    """
+    listed = shop.products if listed is None else listed
+    history = shop.replace(products=listed)
     return {
         "category_paths": R.category_paths(shop),
+        "order_item_features": R.order_item_features(shop, match="product"),
         "order_item_features_by_item": R.order_item_features(shop, match="item"),
         "active_shoppers": R.active_shoppers(shop),
         "ordered_products_by_category": R.ordered_products_by_category(shop),
         "best_sellers": R.best_sellers(shop),
         "bought_together": R.bought_together(shop),
         "top_bought_together": R.top_bought_together(shop),
-        "recent_price_changes": R.recent_price_changes(shop),
-        "price_timeline": R.price_timeline(shop),
+        "recent_price_changes": R.recent_price_changes(history),
+        "price_timeline": R.price_timeline(history),
         "period_profit": R.period_profit(shop),
         "paid_period_profit": R.paid_period_profit(shop),
         "profit_between_orders": R.profit_between_orders(shop),
@@ -102,21 +110,50 @@ def report_frames(shop) -> dict[str, DataFrame]:
         "status_funnel": O.status_funnel(shop.shop_orders, shop.order_statuses),
         "unpaid_orders_aging": O.unpaid_orders_aging(shop.shop_orders),
         "repeat_purchase_by_cohort": O.repeat_purchase_by_cohort(shop.shop_orders),
+        "profit_by_month_at_order_time": O.profit_by_month_at_order_time(
+            shop.shop_orders, shop.order_lines, listed, shop.price_updates),
+        "revenue_by_category_subtree": CT.revenue_by_category_subtree(
+            shop.categories, shop.order_lines, shop.products),
+        "feature_value_counts": C.feature_value_counts(shop.line_values, shop.features),
+        "price_change_frequency": C.price_change_frequency(listed, shop.price_updates),
+        "ingest_lateness": O.ingest_lateness(shop.order_lines, shop.shop_orders),
+        "order_status_durations": O.order_status_durations(shop.shop_orders),
+        "order_shipping_labels": O.order_shipping_labels(
+            shop.shop_orders, shop.shoppers, shop.addresses, shop.address_removals),
     }
 
 
-def publish_reports(spark: SparkSession, base_dir: str, out_dir: str,
-                    shop=None) -> DataFrame:
-    """Compute every report with its default parameters and write each to its own folder.
+def publish_reports(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Compute every report with its default parameters and write each to its own folder."""
+    shop = load_shop(spark, base_dir)
+    lines = _stored(FD.distinct_lines(shop.order_lines).drop("copies"),
+                    _join(out_dir, "inputs/order_lines"))
+    return written_counts(spark, write_tables(out_dir, report_frames(
+        shop.replace(order_lines=lines))))
 
-    The product-matched feature report is left out by default: its size is
-    the sum over products of lines times values, which grows quadratically
-    with a best seller's volume; the line-matched one is published instead.
-    """
-    shop = shop or load_shop(spark, base_dir)
-    written = {name: write_table(df, _join(out_dir, name))
-               for name, df in report_frames(shop).items()}
-    return written_counts(spark, written)
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to a new folder and read back, for results with several uses."""
+    return df.sparkSession.read.parquet(write_table(df, path))
+
+
+def write_admission(shop, out_dir: str) -> dict[str, str]:
+    """Decide the shop's orders, then write the decisions and the accepted rows."""
+    decisions = _join(out_dir, "decisions")
+    adm = G.admit_orders(
+        _stored(G.decide_orders(shop.shop_orders, shop.order_lines, shop.line_values,
+                                shop.shoppers, shop.products, shop.order_statuses,
+                                shop.category_features), decisions),
+        shop.shop_orders, shop.order_lines, shop.line_values, shop.products)
+    return {"decisions": decisions, **write_tables(out_dir, {
+        "headers": adm.headers, "lines": adm.lines, "values": adm.values})}
+
+
+def write_validation(shop, out_dir: str) -> dict[str, str]:
+    """Write each check's violations, then their summary from what was written."""
+    details = write_tables(out_dir, I.validation_details(shop))
+    found = {name: shop.spark.read.parquet(path) for name, path in details.items()}
+    return {**details, **write_tables(out_dir, {"summary": I.validation_summary(found)})}
 
 
 def nightly_shop_refresh(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
@@ -132,47 +169,34 @@ def nightly_shop_refresh(spark: SparkSession, base_dir: str, out_dir: str) -> Da
         raise SchemaMismatch("landed tables differ from their declared schema: "
                              + ", ".join(r.table_name for r in bad))
     shop = load_shop(spark, base_dir)
-    steps: list[tuple[str, dict[str, str]]] = []
-
-    def write_step(step: str, frames: dict[str, DataFrame]) -> dict[str, str]:
-        written = {name: write_table(df, _join(out_dir, f"{step}/{name}"))
-                   for name, df in frames.items()}
-        steps.append((step, written))
-        return written
-
-    details = I.validation_details(shop)
-    write_step("validation", {**details, "summary": I.validation_summary(details)})
-
-    admission = G.place_orders(shop.shop_orders, shop.order_lines, shop.line_values,
-                               shop.shoppers, shop.products, shop.order_statuses,
-                               shop.category_features)
-    write_step("orders", {"headers": admission.headers, "lines": admission.lines,
-                          "values": admission.values, "decisions": admission.decisions})
+    folder = partial(_join, out_dir)
+    steps = {"validation": write_validation(shop, folder("validation")),
+             "orders": write_admission(shop, folder("orders"))}
 
     prices = P.capture_price_changes(shop.products, shop.price_updates)
-    write_step("prices", {"price_history": prices.log, "products": prices.products,
-                          "rejected_updates": prices.rejects})
-
-    derived = write_step("derived", {
+    steps["prices"] = write_tables(folder("prices"), {
+        "price_history": prices.log, "products": prices.products,
+        "rejected_updates": prices.rejects})
+
+    # From here on: accepted orders at the new prices.
+    orders = {name: spark.read.parquet(path) for name, path in steps["orders"].items()}
+    changes = _stored(shop.shop_orders.join(orders["decisions"].where("accepted"), "order_id",
+                                            "left_semi"), folder("orders/changes"))
+    admitted = shop.replace(
+        shop_orders=changes, order_lines=orders["lines"], line_values=orders["values"],
+        products=spark.read.parquet(steps["prices"]["products"]))
+    steps["derived"] = write_tables(folder("derived"), {
         "addresses": A.reelect_primary_addresses(A.add_addresses(shop.addresses),
                                                  shop.address_removals),
-        "product_features": C.inherit_product_features(shop.products, shop.category_features),
-        "current_orders": FD.current_order_state(shop.shop_orders),
-        "clean_lines": FD.clean_order_lines(shop.order_lines, shop.shop_orders, shop.products),
-        "distinct_lines": FD.distinct_lines(shop.order_lines).drop("copies"),
+        "product_features": C.inherit_product_features(admitted.products,
+                                                       shop.category_features),
+        "current_orders": FD.current_order_state(changes),
     })
-
-    # Reports read the written line table: it is already one row per item,
-    # so the reports' own line reduction is a cheap pass over it.
-    lines = (spark.read.parquet(derived["distinct_lines"])
-             .select("item_id", "order_id", "product_id", "quantity", "ingested_at"))
-    reports = publish_reports(spark, base_dir, _join(out_dir, "reports"),
-                              shop=shop.replace(order_lines=lines))
-
-    listed = [written_counts(spark, w).select(F.lit(step).alias("step"), "table_name",
-                                              "row_count") for step, w in steps]
-    listed.append(reports.select(F.lit("reports").alias("step"), "table_name", "row_count"))
-    return reduce(DataFrame.unionByName, listed)
+    steps["reports"] = write_tables(folder("reports"), report_frames(admitted, shop.products))
+    return reduce(DataFrame.unionByName, [
+        written_counts(spark, written).select(F.lit(step).alias("step"), "table_name",
+                                              "row_count")
+        for step, written in steps.items()])
 
 
 # ------------------------------------------------------------------------
@@ -186,13 +210,13 @@ def write_tables(out_dir: str, frames: dict[str, DataFrame]) -> dict[str, str]:
 
 def persist_validation(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Per-check violation details and the summary."""
-    details = I.validation_details(load_shop(spark, base_dir))
-    return write_tables(out_dir, {**details, "summary": I.validation_summary(details)})
+    return write_validation(load_shop(spark, base_dir), out_dir)
 
 
 def persist_registrations(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Clients, logins and the decision per request (rejected ones with the reason)."""
-    reg = G.register_shoppers(load_shop(spark, base_dir).shoppers)
+    reg = G.split_registrations(_stored(
+        G.decide_registrations(load_shop(spark, base_dir).shoppers), _join(out_dir, "requests")))
     return write_tables(out_dir, {"clients": reg.clients, "logins": reg.logins,
                                   "decisions": reg.decisions})
 
@@ -207,11 +231,7 @@ def persist_category_load(spark: SparkSession, base_dir: str, out_dir: str) -> d
 def persist_order_admission(spark: SparkSession, base_dir: str,
                             out_dir: str) -> dict[str, str]:
     """Accepted headers (uuid filled, totals set), lines and values, and all decisions."""
-    shop = load_shop(spark, base_dir)
-    adm = G.place_orders(shop.shop_orders, shop.order_lines, shop.line_values, shop.shoppers,
-                         shop.products, shop.order_statuses, shop.category_features)
-    return write_tables(out_dir, {"headers": adm.headers, "lines": adm.lines,
-                                  "values": adm.values, "decisions": adm.decisions})
+    return write_admission(load_shop(spark, base_dir), out_dir)
 
 
 def persist_price_changes(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
@@ -249,7 +269,8 @@ def persist_order_totals(spark: SparkSession, base_dir: str, out_dir: str) -> di
 def persist_line_cleaning(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """The clean lines table and the quarantine table with reasons."""
     shop = load_shop(spark, base_dir)
-    classified = FD.classify_lines(shop.order_lines, shop.shop_orders, shop.products)
+    classified = _stored(FD.classify_lines(shop.order_lines, shop.shop_orders, shop.products),
+                         _join(out_dir, "classified"))
     return write_tables(out_dir, {
         "clean_lines": classified.where(F.col("status") == "clean").select(
             "item_id", "order_id", "product_id", "quantity", "ingested_at"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .sources.sinks import new_run_dir
+from .sources.sinks import output_root
 
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +24,11 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state on local disk with checkpoints, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Checkpointed steps of iterative jobs go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -58,17 +63,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Iterative jobs call this once per step so their plans stay short and a
     lost executor recomputes one step only.  It uses the shared checkpoint
-    folder the cluster names in ``spark.checkpoint.dir``; without one, the
-    rows are written as a table under the job output folder and read back.
+    folder the cluster names in ``spark.checkpoint.dir``, else the job output
+    folder.
     """
     spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
-    path = new_run_dir(spark, prefix="iteration")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or output_root(spark)
+    spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
 
 
 # Largest row count a join side may have to be broadcast by a hint.

@@ -24,17 +24,33 @@ class TableExists(FileExistsError):
     """The final folder of a table already exists."""
 
 
+class NoSharedFolder(RuntimeError):
+    """A cluster has no folder that all of its machines can read and write."""
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs called without an explicit output folder write.
 
     The setting ``tillroll.output.dir`` if given, else the shared checkpoint
     folder (``spark.checkpoint.dir``), else the session's warehouse folder.
+    On a cluster, a warehouse on the driver's own disk is refused: other
+    machines would write to their own disks and read nothing back.
     """
     for key in (OUTPUT_DIR_SETTING, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not runs_on_one_machine(spark.sparkContext.master) and _filesystem(
+            spark, warehouse)[0].getUri().getScheme() == "file":
+        raise NoSharedFolder(f"set {OUTPUT_DIR_SETTING} or spark.checkpoint.dir to a folder that "
+                             f"all executors share; {warehouse} is on one machine")
+    return warehouse.rstrip("/")
+
+
+def runs_on_one_machine(master: str) -> bool:
+    """True for Spark's local mode, where driver and executors share every folder."""
+    return master == "local" or master.startswith("local[")
 
 
 def new_run_dir(spark: SparkSession, root: str | None = None, prefix: str = "run") -> str:

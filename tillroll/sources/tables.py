@@ -1,22 +1,35 @@
 """Reading the landed shop tables.
 
 A landed table lives at ``<base>/<name>.parquet`` (a file or a folder of
-files).  Its Parquet footer schema must equal the declared one; a mismatch
-raises instead of being coerced, so a missing column is never silently filled
-with NULL and a widened type is never silently narrowed.
+files).  The schema in every file's footer must equal the declared one; a
+mismatch raises instead of being coerced, so a missing column is never
+silently filled with NULL and a widened type is never silently narrowed.
 """
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, field
 from functools import reduce
 
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ..schema import TABLES
 
 
+# Footers are read in Spark's Python workers, which need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FOOTERS_PER_TASK = 200
+
+
 class SchemaMismatch(ValueError):
     """A landed table's columns or types differ from its declared schema."""
 
@@ -49,15 +62,47 @@ def schema_differences(actual, declared) -> list[str]:
     return diffs
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landed table and check it against its declared schema."""
-    df = spark.read.parquet(table_path(base_dir, name))
-    diffs = schema_differences(df.schema, TABLES[name])
+def footer_differences(df: DataFrame, declared) -> list[str]:
+    """Differences between the declared schema and the files behind ``df``.
+
+    Spark takes a folder's schema from one footer.  With several files, a
+    distributed job reads every other footer too; only the distinct
+    differences come back, not the files.
+    """
+    diffs = schema_differences(df.schema, declared)
+    files = df.inputFiles()
+    if diffs or len(files) < 2:
+        return diffs
+
+    def check(batches):
+        for batch in batches:
+            found = set()
+            for uri in batch["path"]:
+                system, path = fs.FileSystem.from_uri(uri)
+                schema = from_arrow_schema(pq.read_schema(path, filesystem=system),
+                                           prefer_timestamp_ntz=True)
+                found.update(schema_differences(schema, declared))
+            yield pd.DataFrame({"difference": sorted(found)}, dtype="object")
+
+    paths = df.sparkSession.createDataFrame([(f,) for f in files], "path string")
+    tasks = -(-len(files) // FOOTERS_PER_TASK)
+    return [r.difference for r in paths.repartition(tasks).mapInPandas(check, "difference string")
+            .distinct().orderBy("difference").collect()]
+
+
+def require_schema(df: DataFrame, name: str) -> DataFrame:
+    """``df`` if every file behind it has the declared schema of table ``name``."""
+    diffs = footer_differences(df, TABLES[name])
     if diffs:
         raise SchemaMismatch(f"{name}: " + "; ".join(diffs))
     return df
 
 
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one landed table and check its files against its declared schema."""
+    return require_schema(spark.read.parquet(table_path(base_dir, name)), name)
+
+
 @dataclass
 class Shop:
     """The shop's tables as lazy DataFrames, read on first use.
@@ -108,7 +153,7 @@ def read_raw_tables(spark: SparkSession, base_dir: str, names=None) -> DataFrame
     frames = []
     for name in names or TABLES:
         df = spark.read.parquet(table_path(base_dir, name))
-        ok = not schema_differences(df.schema, TABLES[name])
+        ok = not footer_differences(df, TABLES[name])
         frames.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(ok).alias("schema_ok")))
     return reduce(DataFrame.unionByName, frames)

@@ -40,10 +40,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.feeds import SQL_PRELUDE, current_headers
-from ..operators.ingest import PLACE_ORDERS_SQL, place_orders
+from ..operators.ingest import PLACE_ORDERS_SQL, admit_orders, decide_orders
 from ..operators.prices import PRICE_LOG_SQL
 from ..schema import MONEY, TABLES
-from ..sources.sinks import table_exists, write_table
+from ..sources.sinks import new_run_dir, table_exists, write_table
+from ..sources.tables import require_schema
 
 # Functions of this module run inside Spark's Python workers.  They are
 # pickled by value, so the workers need not have this package installed.
@@ -57,10 +58,12 @@ def stream_table(spark: SparkSession, source: str, name: str,
     """A landed table read as a stream of its files, with the declared schema.
 
     ``source`` is the folder of the landed table itself or the folder that
-    holds ``<name>.parquet``.  ``files_per_batch`` caps a micro-batch.
+    holds ``<name>.parquet``.  ``files_per_batch`` caps a micro-batch.  Files
+    in place at the start must carry the declared schema.
     """
     path = source if os.path.basename(source.rstrip("/")).startswith(name) else (
         f"{source.rstrip('/')}/{name}.parque[t]")
+    require_schema(spark.read.parquet(path), name)
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -282,13 +285,17 @@ def start_hourly_revenue(lines: DataFrame, headers: DataFrame, products: DataFra
     arrived by the end of its hour plus the allowance; later lines go to the
     ``dropped_late`` side table.  Copies of a line share their arrival time,
     so they are removed within a watermark on arrival time, which keeps
-    that state bounded.  Each batch writes its per-hour partial sums; an
-    hour is emitted to ``final_hours`` once, by the batch in which the
-    arrival clock passes the hour's deadline.
+    that state bounded.  Each batch writes its per-hour partial sums and its
+    latest arrival.  An hour is emitted to ``final_hours`` once, by the batch
+    in which that clock moves past the hour's deadline; a line that arrives
+    exactly at the deadline still counts.
     """
     base = settings.out_dir.rstrip("/")
     hdr = (current_headers(headers, ["ordered_at"]).where(F.col("ordered_at").isNotNull())
            .select("order_id", F.date_trunc("hour", "ordered_at").alias("hour")))
+    spark = lines.sparkSession
+    # Reduced once per start, not again by every micro-batch.
+    hdr = spark.read.parquet(write_table(hdr, new_run_dir(spark, base, "order_hours")))
     prices = products.select("product_id", "selling_price")
     deadline = F.col("hour") + F.expr(f"INTERVAL {allowance_hours + 1} HOURS")
     classified = (lines.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
@@ -297,31 +304,30 @@ def start_hourly_revenue(lines: DataFrame, headers: DataFrame, products: DataFra
                   .where(F.col("quantity").isNotNull())
                   .join(hdr, "order_id").join(prices, "product_id")
                   .withColumn("late", F.col("ingested_at") > deadline))
-    spark = lines.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         partial = (batch.where(~F.col("late")).groupBy("hour")
                    .agg(F.count(F.lit(1)).alias("lines"),
                         F.sum(F.col("selling_price") * F.col("quantity")).cast("decimal(38,0)")
-                        .alias("revenue"),
-                        F.max("ingested_at").alias("clock")))
+                        .alias("revenue")))
         _batch_writer(f"{base}/partials")(partial, batch_id)
         _batch_writer(f"{base}/dropped_late")(
             batch.where(F.col("late")).select("item_id", "order_id", "product_id", "quantity",
                                               "ingested_at", "hour"), batch_id)
-        clock = batch.agg(F.max("ingested_at")).first()[0]
+        _batch_writer(f"{base}/clocks")(batch.agg(F.max("ingested_at").alias("clock")), batch_id)
         batch.unpersist()
+        clock, before = read_change_log(spark, f"{base}/clocks").agg(
+            F.max(F.when(F.col(BATCH_COLUMN) <= batch_id, F.col("clock"))),
+            F.max(F.when(F.col(BATCH_COLUMN) < batch_id, F.col("clock")))).first()
         if clock is None:
             return
         partials = read_change_log(spark, f"{base}/partials")
-        before = (partials.where(F.col(BATCH_COLUMN) < batch_id)
-                  .agg(F.max("clock")).first()[0])
-        # Hours whose deadline falls between the previous clock and this one
-        # close now; only their partial sums are read (a filter on the hour,
-        # checked against Parquet statistics, and on the batch folder).
-        closing = (deadline <= F.lit(clock)) & (
-            F.lit(before).isNull() | (deadline > F.lit(before)))
+        # Hours whose deadline the clock passes in this batch close now; only
+        # their partial sums are read (a filter on the hour, checked against
+        # Parquet statistics, and on the batch folder).
+        closing = (deadline < F.lit(clock)) & (
+            F.lit(before).isNull() | (deadline >= F.lit(before)))
         final = (partials.where((F.col(BATCH_COLUMN) <= batch_id) & closing)
                  .groupBy("hour").agg(F.sum("lines").alias("lines"),
                                       F.sum("revenue").cast("decimal(38,0)").alias("revenue")))
@@ -391,40 +397,51 @@ GROUP BY hour
 
 
 # ------------------------------------------------------------- order admission
-def start_place_orders(headers: DataFrame, read_lines: Callable[[], DataFrame],
-                       read_values: Callable[[], DataFrame], shoppers: DataFrame,
-                       products: DataFrame, order_statuses: DataFrame,
+def start_place_orders(headers: DataFrame, lines: DataFrame, values: DataFrame,
+                       shoppers: DataFrame, products: DataFrame, order_statuses: DataFrame,
                        category_features: DataFrame,
                        settings: StreamSettings) -> StreamingQuery:
-    """Admit orders as their header changes stream in, by the batch admission rules.
-
-    Each micro-batch takes the orders whose header rows arrived in it and
-    decides them with ``place_orders`` over the full header history of those
-    orders (a change log of earlier batches plus this one) and the lines and
-    values landed so far (``read_lines`` / ``read_values`` re-read the landed
-    tables, so lines that arrived since the last batch are seen).  Decisions,
-    accepted headers, lines and values are written under the batch id; the
-    newest decision per order is the current one, so a later header change
-    or late lines re-decide the order.
+    """Admit orders as headers, lines and values stream in, by the batch admission rules.
+
+    The state store keeps each order whole: its current header, distinct
+    lines and values.  A row of any of the three feeds brings its order back
+    out of the state, and the order is decided again, so a late line can
+    complete an order and a later change can reject it.  A batch therefore
+    costs as much as the orders it touches.  Decisions and the rows of
+    accepted orders are written under the batch id; :func:`read_order_decisions`
+    and :func:`read_placed_orders` give the newest state.  Rows without an
+    order id belong to no order and are left out.
     """
     base = settings.out_dir.rstrip("/")
-    history_dir = f"{base}/header_history"
     spark = headers.sparkSession
 
+    def packed(feed: DataFrame, name: str) -> DataFrame:
+        return (feed.where(F.col("order_id").isNotNull())
+                .select("order_id", F.struct(*feed.columns).alias(name)))
+
+    orders = (packed(headers, "header")
+              .unionByName(packed(lines, "line"), allowMissingColumns=True)
+              .unionByName(packed(values, "value"), allowMissingColumns=True)
+              .groupBy("order_id")
+              .agg(F.max_by("header", "header.updated_at").alias("header"),
+                   F.collect_set("line").alias("lines"), F.collect_list("value").alias("values")))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _batch_writer(history_dir)(batch, batch_id)
-        touched = batch.select("order_id").distinct()
-        history = (read_change_log(spark, history_dir).where(F.col(BATCH_COLUMN) <= batch_id)
-                   .drop(BATCH_COLUMN).join(touched, "order_id", "left_semi"))
-        lines = read_lines().join(touched, "order_id", "left_semi")
-        values = read_values().join(touched, "order_id", "left_semi")
-        admitted = place_orders(history, lines, values, shoppers, products, order_statuses,
-                                category_features)
-        for name, df in (("decisions", admitted.decisions), ("headers", admitted.headers),
-                         ("lines", admitted.lines), ("values", admitted.values)):
+        def written(df: DataFrame, name: str) -> DataFrame:
             _batch_writer(f"{base}/{name}")(df, batch_id)
+            return spark.read.schema(df.schema).parquet(f"{base}/{name}/{BATCH_COLUMN}={batch_id}")
+
+        touched = written(batch, "touched")
+        now = (touched.where("header IS NOT NULL").select("header.*"),
+               touched.select(F.inline("lines")), touched.select(F.inline("values")))
+        decisions = written(decide_orders(*now, shoppers, products, order_statuses,
+                                          category_features), "decisions")
+        admitted = admit_orders(decisions, *now, products)
+        written(admitted.headers, "headers")
+        written(admitted.lines, "lines")
+        written(admitted.values, "values")
 
-    return settings.start(headers.writeStream.foreachBatch(apply))
+    return settings.start(orders.writeStream.outputMode("update").foreachBatch(apply))
 
 
 def read_order_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -432,8 +449,19 @@ def read_order_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
     return newest_per_key(read_change_log(spark, f"{out_dir.rstrip('/')}/decisions"),
                           "order_id", ["accepted", "reason", "line_count"])
 
-# Streamed admission after the whole header feed: the batch decisions of every
-# order that has a header (orders with only lines never reach the header stream).
-STREAM_PLACE_ORDERS_SQL = """
-SELECT * FROM (""" + PLACE_ORDERS_SQL + """) WHERE reason IS DISTINCT FROM 'no_header'
-"""
+
+def read_placed_orders(spark: SparkSession, out_dir: str, part: str) -> DataFrame:
+    """The ``headers``, ``lines`` or ``values`` of the orders accepted now.
+
+    An order's rows count only if its newest decision wrote them, so an order
+    decided twice appears once and an order rejected later not at all.
+    """
+    base = out_dir.rstrip("/")
+    accepted = (read_change_log(spark, f"{base}/decisions").groupBy("order_id")
+                .agg(F.max(F.struct(BATCH_COLUMN, "accepted")).alias("_d"))
+                .where("_d.accepted").select("order_id", f"_d.{BATCH_COLUMN}"))
+    return (read_change_log(spark, f"{base}/{part}")
+            .join(accepted, ["order_id", BATCH_COLUMN], "left_semi").drop(BATCH_COLUMN))
+
+
+STREAM_PLACE_ORDERS_SQL = PLACE_ORDERS_SQL
