@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tillroll.plans import jobs as J
+from tillroll.sources.tables import load_shop
 
 from conftest import data_dir
 
@@ -72,3 +73,20 @@ def test_broadcast_hint_only_when_the_count_proves_the_side_small(spark):
     assert broadcast_derived(side, spark.range(10), max_rows=9) is side
     joined = spark.range(100).join(broadcast_small(side, max_rows=5), "id")
     assert "BroadcastHashJoin" in physical_plan(joined)
+
+
+def test_hot_products_and_shoppers_can_be_split(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        from tillroll.operators.prices import capture_price_changes
+        shop = load_shop(spark, data_dir("sf0.01"))
+        log = physical_plan(capture_price_changes(shop.products, shop.price_updates).log)
+        pairs = physical_plan(J.shoppers_with_orders_full_job(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "32MB")
+    # The catalogue joins above the windows, whose exchange is by product and block.
+    assert log.index("Join [product_id") < log.index("Window")
+    assert re.search(r"hashpartitioning\(product_id#\d+L?, _blk", log)
+    assert "FullOuter" not in pairs
