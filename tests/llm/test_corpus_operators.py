@@ -245,8 +245,10 @@ def test_page_text_is_the_article_only(spark):
       <div class="post has-sidebar"><h2>Title &amp; more</h2><p>First,   <b>bold</b> part<p>Second&nbsp;<a href=2>link</a> part
       <form>Mail <input></form><ul><li>one<li>two</ul></div>
       <div id=comments><p>Nice, very nice, indeed</p></div><div class=ad>Buy</div><footer>end</footer></body></html>"""
-    table = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", ""), (4, "w", "<p>only")],
-                                  "page_id long, url string, html string")
+    camel = """<div class="mainContent"><p>Short, plain</p></div><div class="relatedPosts"><p>More, longer, more</p></div>
+      <div class="commentSection"><p>Nice, very nice, indeed, thanks</p></div>"""
+    table = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", ""), (4, "w", "<p>only"),
+                                   (5, "x", camel)], "page_id long, url string, html string")
     got = {r["page_id"]: (r["text"], r["n_chars"]) for r in pages.extract_text(table).collect()}
     want = "Title & more\nFirst, bold part\nSecond link part\none\ntwo"
-    assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("only", 4)}
+    assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("only", 4), 5: ("Short, plain", 12)}

@@ -45,6 +45,7 @@ FURNITURE_NAME = re.compile(
     r"(?:^|[-_])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|masthead|menu"
     r"|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|respond|share|sharing|sidebar"
     r"|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[-_\d])", re.I)
+CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 NOT_ITSELF = re.compile(r"^(?:has|with|no|without)[-_]", re.I)
 ARTICLE_NAMES = {"article", "content", "main", "post", "story", "entry", "main-content",
                  "article-body", "post-content", "entry-content"}
@@ -66,7 +67,7 @@ class Page:
         for key, value in ATTRIBUTE.findall(attributes) if attributes.strip() else ():
             key, value = key.lower(), value.strip("\"'")
             if key in ("class", "id"):
-                names += value.split()
+                names += CAMEL_CASE.sub("-", value).split()
             elif key == "role":
                 role = value.lower()
             else:
