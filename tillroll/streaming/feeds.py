@@ -8,8 +8,8 @@ Outputs are written so that a re-run micro-batch cannot duplicate rows:
 
 * the clean lines table uses Spark's file sink, which commits each batch
   exactly once through its metadata log;
-* the price log uses the file sink too; the current prices it carries
-  between batches live in the state store, keyed by product;
+* the price log is written batch by batch, next to the prices that the
+  following batch starts from;
 * keyed tables that change over time (current order status, first orders,
   running counts) are change logs: each micro-batch writes the rows it
   changed to its own ``batch_id=N`` folder, written once (a replayed batch
@@ -18,38 +18,27 @@ Outputs are written so that a re-run micro-batch cannot duplicate rows:
   Writing only the changed keys keeps every batch's write proportional to
   the batch, not to the table.
 
-The per-key state lives in Spark's state store (checkpointed with the
+Other per-key state lives in Spark's state store (checkpointed with the
 query), so no batch has to re-read the whole history to update a key.
 """
 
 from __future__ import annotations
 
 import os
-import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.feeds import SQL_PRELUDE, current_headers
 from ..operators.ingest import PLACE_ORDERS_SQL, admit_orders, decide_orders
-from ..operators.prices import PRICE_LOG_SQL
-from ..schema import MONEY, TABLES
+from ..operators.prices import PRICE_LOG_SQL, capture_price_changes
+from ..schema import TABLES
 from ..sources.sinks import new_run_dir, table_exists, write_table
 from ..sources.tables import require_schema
 
-# Functions of this module run inside Spark's Python workers.  They are
-# pickled by value, so the workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BATCH_COLUMN = "batch_id"
 
 
@@ -186,75 +175,38 @@ def read_running_best_sellers(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- price history
-_LOG_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("product_id", T.LongType()),
-    T.StructField("old_delivery_price", MONEY), T.StructField("delivery_price", MONEY),
-    T.StructField("old_selling_price", MONEY), T.StructField("selling_price", MONEY),
-    T.StructField("changed_at", T.TimestampNTZType())])
-_PRICE_STATE = T.StructType([T.StructField("delivery", MONEY),
-                             T.StructField("selling", MONEY)])
-
-
-def _log_updates(key, batches, state: GroupState):
-    """Log one product's updates of a micro-batch, carrying its prices in state.
-
-    The prices before the batch are the state's, or the catalogue's for a
-    product seen for the first time.  Within the batch the updates apply in
-    seq order: a NULL leaves a price as it was (forward fill).
-    """
-    arrived = pd.concat(list(batches)).sort_values("seq")
-    rows = arrived[arrived["delivery_price"].notna() | arrived["selling_price"].notna()]
-    if state.exists:
-        start_d, start_s = state.get
-    else:
-        start_d, start_s = arrived["cat_delivery"].iloc[0], arrived["cat_selling"].iloc[0]
-    if rows.empty:
-        if not state.exists:
-            state.update((_none_if_na(start_d), _none_if_na(start_s)))
-        return
-    d = rows["delivery_price"].astype(object).ffill()
-    s = rows["selling_price"].astype(object).ffill()
-    d = d.where(d.notna(), start_d)
-    s = s.where(s.notna(), start_s)
-    old_d = d.shift(1).astype(object)
-    old_s = s.shift(1).astype(object)
-    old_d.iloc[0], old_s.iloc[0] = start_d, start_s
-    state.update((_none_if_na(d.iloc[-1]), _none_if_na(s.iloc[-1])))
-    yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "product_id": rows["product_id"].to_numpy(),
-                        "old_delivery_price": old_d.map(_none_if_na).to_numpy(),
-                        "delivery_price": d.map(_none_if_na).to_numpy(),
-                        "old_selling_price": old_s.map(_none_if_na).to_numpy(),
-                        "selling_price": s.map(_none_if_na).to_numpy(),
-                        "changed_at": rows["changed_at"].to_numpy()})
-
-
-def _none_if_na(v):
-    return None if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NA else v
-
-
 def start_price_history(updates: DataFrame, products: DataFrame,
                         settings: StreamSettings) -> StreamingQuery:
     """Log every price assignment as updates stream in, in seq order.
 
-    Updates of unknown products are dropped by the join with the catalogue
-    (a static table).  The current prices of each product live in Spark's
-    state store, keyed by product, so a batch touches only the products it
-    updates, and a restart resumes from the checkpointed state.  The log goes
-    to a file sink, which commits each batch exactly once, so no update is
-    logged twice.
+    Each batch applies its updates to the prices the batch before has left,
+    by the rules of the batch job, which also spreads the updates of a busy
+    product over tasks.  It writes its part of the log and the new prices, one
+    row per product, under its batch id, so a replay logs nothing twice and a
+    restart goes on from the last prices.  Updates of unknown products are
+    left out; a product listed since the start comes in with its own prices.
     """
-    catalogue = products.select("product_id", F.col("delivery_price").alias("cat_delivery"),
-                                F.col("selling_price").alias("cat_selling"))
-    known = updates.join(catalogue, "product_id")
-    log = (known.groupBy("product_id")
-           .applyInPandasWithState(_log_updates, _LOG_SCHEMA, _PRICE_STATE, "append",
-                                   GroupStateTimeout.NoTimeout))
-    return settings.start(log.writeStream.format("parquet").outputMode("append")
-                          .option("path", f"{settings.out_dir.rstrip('/')}/log"))
+    base = settings.out_dir.rstrip("/")
+    listed = (products.where(F.col("product_id").isNotNull())
+              .select("product_id", "delivery_price", "selling_price"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        current = listed
+        if batch_id:
+            before = batch.sparkSession.read.schema(listed.schema).parquet(
+                f"{base}/prices/{BATCH_COLUMN}={batch_id - 1}")
+            current = before.union(listed.join(before, "product_id", "left_anti"))
+        batch = batch.persist()
+        changes = capture_price_changes(current, batch)
+        _batch_writer(f"{base}/log")(changes.log, batch_id)
+        _batch_writer(f"{base}/prices")(changes.products, batch_id)
+        batch.unpersist()
+
+    return settings.start(updates.writeStream.foreachBatch(apply))
 
 
 def read_price_history(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/log")
+    return read_change_log(spark, f"{out_dir.rstrip('/')}/log").drop(BATCH_COLUMN)
 
 
 def read_current_prices(spark: SparkSession, out_dir: str, products: DataFrame) -> DataFrame:
