@@ -15,6 +15,7 @@ from tillroll.operators import integrity as I
 from tillroll.operators import keys as K
 from tillroll.operators import logins as L
 from tillroll.operators import orders as O
+from tillroll.operators import sales as S
 from tillroll.plans import jobs as J
 
 from conftest import DATA_ROOT, assert_same_rows, data_dir
@@ -77,6 +78,11 @@ CASES = [
     ("price_change_frequency", J.price_change_frequency_job, C.PRICE_CHANGE_FREQUENCY_SQL),
     ("category_closure", J.category_closure_job, CT.CATEGORY_CLOSURE_SQL),
     ("category_levels", J.category_levels_job, CT.CATEGORY_LEVELS_SQL),
+    ("address_history", J.address_history_job, A.ADDRESS_HISTORY_SQL),
+    ("sales_facts", J.sales_facts_job, S.SALES_FACTS_SQL),
+    ("sales_cube", J.sales_cube_job, S.SALES_CUBE_SQL),
+    ("price_change_effect", J.price_change_effect_job, S.PRICE_CHANGE_EFFECT_SQL),
+    ("order_book_by_month_end", J.order_book_by_month_end_job, S.ORDER_BOOK_BY_MONTH_END_SQL),
 ]
 
 FLOAT_TOL = 1e-9

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import models as MD
 from tillroll.plans import jobs as J
+from tillroll.sources.tables import load_shop
 
 from conftest import data_dir
 
@@ -129,3 +132,32 @@ def test_segments_are_tighter_than_a_shuffled_assignment(spark, path):
     labels = seg["segment"].to_numpy()
     shuffled = np.random.default_rng(0).permutation(labels)
     assert spread(labels) < 0.8 * spread(shuffled)
+
+
+def test_churn_is_ranked_as_well_as_by_order_count_from_known_rows_only(spark):
+    shop = load_shop(spark, data_dir("sf0.1"))
+    found = MD.churn_prediction(shop.shop_orders, shop.order_lines).toPandas()
+    cutoff = dt.datetime(2024, 10, 1)
+    before = shop.shop_orders.where(F.col("updated_at") < F.lit(str(cutoff)).cast("timestamp_ntz"))
+    lines = shop.order_lines.where(F.col("ingested_at") < F.lit(str(cutoff)).cast("timestamp_ntz"))
+    counts = (before.where(F.col("ordered_at") < F.lit(str(cutoff)).cast("timestamp_ntz"))
+              .groupBy("shopper_id").agg(F.count_distinct("order_id").alias("n")).toPandas())
+    both = found.merge(counts, on="shopper_id")
+    assert len(both) == len(found) == len(counts.dropna()) and found["shopper_id"].is_unique
+
+    def area(score):
+        ranks, left = score.rank(), both["churned"]
+        n = left.sum()
+        return (ranks[left].sum() - n * (n + 1) / 2) / (n * (len(both) - n))
+
+    learnt, counted = area(both["churn_probability"]), area(-both["n"])
+    assert learnt >= counted - 0.02, (learnt, counted)
+    again = MD.churn_prediction(before, lines).toPandas().merge(found, on="shopper_id")
+    assert (again["churn_probability_x"] - again["churn_probability_y"]).abs().max() < 0.01
+
+
+def test_churn_without_history(spark):
+    shop = load_shop(spark, data_dir("sf0.001"))
+    assert MD.churn_prediction(shop.shop_orders.limit(0), shop.order_lines).count() == 0
+    first = MD.churn_prediction(shop.shop_orders, shop.order_lines, cutoff="2023-01-20 00:00:00")
+    assert first.where("churn_probability NOT BETWEEN 0 AND 1 OR churn_probability IS NULL").count() == 0

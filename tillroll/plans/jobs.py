@@ -29,8 +29,9 @@ from ..operators import logins as L
 from ..operators import mining as M
 from ..operators import models as MD
 from ..operators import orders as O
+from ..operators import sales as S
 from ..operators.feeds import current_headers
-from ..sources.sinks import new_run_dir
+from ..sources.sinks import new_run_dir, write_table
 from ..sources.tables import load_shop, read_raw_tables
 from ..streaming import feeds as ST
 from . import pipelines as PL
@@ -332,6 +333,42 @@ def place_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out["decisions"])
 
 
+# ----------------------------------------------------------------- sales facts
+def sales_facts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    facts = S.sales_facts(shop.shop_orders, shop.order_lines, shop.line_values, shop.shoppers,
+                          shop.products, shop.order_statuses, shop.category_features,
+                          shop.price_updates)
+    return spark.read.parquet(write_table(facts, new_run_dir(spark, prefix="sales_facts")))
+
+
+def sales_cube_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return S.sales_cube(sales_facts_job(spark, base_dir), shop.products, shop.categories)
+
+
+def price_change_effect_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return S.price_change_effect(shop.products, shop.price_updates, shop.shop_orders,
+                                 shop.order_lines)
+
+
+def order_book_by_month_end_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return S.order_book_by_month_end(shop.shop_orders, shop.order_statuses, shop.order_lines,
+                                     shop.products, shop.price_updates)
+
+
+def address_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return A.address_history(shop.addresses, shop.address_removals)
+
+
+def churn_prediction_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return MD.churn_prediction(shop.shop_orders, shop.order_lines)
+
+
 # ------------------------------------------------------------ the SQL surface
 def active_shoppers_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
     SQ.register_active_shoppers_view(load_shop(spark, base_dir))
