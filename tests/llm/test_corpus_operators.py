@@ -157,6 +157,18 @@ def test_repetition_measures_match_brute_force(docs, rows):
     assert repetition.clean_documents(docs).columns == docs.columns
 
 
+def test_doubled_passages_and_lines_are_rejected_by_coverage_alone(spark):
+    word = [f"word{i}" for i in range(1000)]
+    passage, rest = " ".join(word[:45]), " ".join(word[100:210])
+    short_lines = "\n".join(f"{'z' * 20} {'y' * 20}\n{a} {b}" for a, b in zip(word[:60:2], word[1:60:2]))
+    table = spark.createDataFrame([
+        (1, f"{passage}\n{rest}\n{passage}"), (2, short_lines), (3, " ".join(word)),
+        (4, f"{' '.join(word[:10])}\n{rest}\n{' '.join(word[:10])}")], "doc_id long, text string")
+    found = {r.doc_id: (r.base_failed, r.kept) for r in repetition.repetition_report(table).collect()}
+    assert found == {1: (False, False), 2: (False, False), 3: (False, True), 4: (False, True)}
+    assert {r.doc_id for r in repetition.clean_documents(table).collect()} == {3, 4}
+
+
 def test_tokens_decode_to_the_text(docs, rows):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     found = {r.doc_id: r for r in bpe.token_digests(docs, ranks).collect() if r.doc_id is not None}

@@ -31,14 +31,17 @@ class Limits:
     """Base rules, and the largest share of word characters in repeats.
 
     ``ngrams`` maps an n-gram length to its limit.  Characters count when a
-    word lies in an n-gram that the text already had further up.
+    word lies in an n-gram that the text already had further up.  A passage
+    that occurs twice counts once, so a text at the edge of the base rule has
+    about a quarter of its characters in later copies; the limits lie well
+    below that, at the values common for web texts.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    lines: float = 0.3
+    lines: float = 0.2
     ngrams: dict[int, float] = field(default_factory=lambda: {
-        5: 0.35, 6: 0.33, 7: 0.31, 8: 0.29, 9: 0.27, 10: 0.25})
+        5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10})
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
