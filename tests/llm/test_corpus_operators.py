@@ -264,3 +264,17 @@ def test_page_text_is_the_article_only(spark):
     got = {r["page_id"]: (r["text"], r["n_chars"]) for r in pages.extract_text(table).collect()}
     want = "Title & more\nFirst, bold part\nSecond link part\none\ntwo"
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("only", 4), 5: ("Short, plain", 12)}
+
+
+def test_furniture_marks_on_wrappers_keep_the_article():
+    body = "<p>A first paragraph, plain and long enough.</p><p>A second one, after it.</p>"
+    want = "A first paragraph, plain and long enough.\nA second one, after it."
+    side = "<div class=sidebar><p>Side, text</p></div><div id=comments><p>Nice, very nice, indeed</p></div>"
+    for start, end in (("<form>", "</form>"), ('<div class="page-with-sidebar">', "</div>"),
+                       ('<div class="elementor-widget">', "</div>"), ('<div class="banner-layout">', "</div>")):
+        for inner in (f"<article>{body}</article>", f"<main>{body}</main>", f"<div>{body}</div>"):
+            assert pages.main_text(f"<body>{start}{inner}{end}{side}</body>") == want, (start, inner)
+            assert pages.main_text(f"<body>{start}{inner}{side}{end}</body>") == want, (start, inner)
+    thread = "".join(f"<article class=comment-body><p>Comment {i}, long, longer</p></article>" for i in range(50))
+    assert pages.main_text(f"<div>{body}</div><div id=comments>{thread}</div>") == want
+    assert pages.main_text(f"<div hidden>{body}</div>") == pages.main_text("<footer>end</footer>") == ""

@@ -5,7 +5,8 @@ points for its length and its commas, discounted by the share of its text that
 lies in links, and passes them to the elements above it, less with each level.
 The best container is kept together with those siblings that score well enough,
 and all of its blocks are returned in page order, except for parts that their
-element, role, class or id marks as furniture.
+element, role, class or id marks as furniture.  A mark is ignored on an element
+that wraps the article itself, such as a form around the whole page.
 
 Pages are handled one by one inside Spark tasks and never shuffled.  Broken
 markup is read the way browsers do in the common cases: unclosed paragraphs
@@ -44,45 +45,69 @@ FURNITURE_ROLES = set("navigation banner contentinfo complementary search dialog
 FURNITURE_NAME = re.compile(
     r"(?:^|[-_])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|masthead|menu"
     r"|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|respond|share|sharing|sidebar"
-    r"|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[-_\d])", re.I)
+    r"|signup|social|sponsor\w*|subscribe|toolbar|(?<!elementor-)widget)(?:$|[-_\d])", re.I)
+# Names that tell what the text is, and not only where it stands.
+TELLING_NAME = re.compile(r"comment|cookie|disqus|related|respond|^[a-z]+$", re.I)
 CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
-NOT_ITSELF = re.compile(r"^(?:has|with|no|without)[-_]", re.I)
+NOT_ITSELF = re.compile(r"(?:^|[-_])(?:has|with|no|without)[-_]", re.I)
 ARTICLE_NAMES = {"article", "content", "main", "post", "story", "entry", "main-content",
                  "article-body", "post-content", "entry-content"}
 PARAGRAPHS = set("p pre td blockquote li dd div section article main body h1 h2 h3 h4 h5 h6".split())
 SIBLING_SHARE = 0.2
 MENU_LINKS = 3
+# Marks of elements: furniture that may be a mere wrapper, furniture by its content, not shown.
+WRAPPER, FURNISHED, UNSEEN = 1, 2, 3
+REST_SHARE = 0.1
 
 
 class Page:
-    """Elements as parallel lists, and blocks of text in page order."""
+    """Elements as parallel lists, and blocks of text in page order.
+
+    ``within`` is the closest marked element around each element, itself
+    included, or -1.  A block is its element and its pieces of text, each with
+    its closest marked element, whether it is linked, and the links it begins.
+    """
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.hidden, self.bonus = ["html"], [-1], [False], [0.0]
-        self.blocks: list[list] = []
+        self.tags, self.parents, self.within, self.bonus = ["html"], [-1], [-1], [0.0]
+        self.marks: dict[int, int] = {}
+        self.mains: list[int] = []
+        self.articles: list[int] = []
+        self.blocks: list[tuple[int, list]] = []
         self._parse(source)
 
     def _open(self, tag: str, parent: int, attributes: str) -> int:
-        names, role, hidden = [], "", False
+        names, role, mark = [], "", 0
         for key, value in ATTRIBUTE.findall(attributes) if attributes.strip() else ():
             key, value = key.lower(), value.strip("\"'")
             if key in ("class", "id"):
                 names += CAMEL_CASE.sub("-", value).split()
             elif key == "role":
                 role = value.lower()
-            else:
-                hidden |= key == "hidden" or value.lower() == "true"
+            elif key == "hidden" or value.lower() == "true":
+                mark = UNSEEN
         article = tag in ("article", "main") or role in ("article", "main") or any(
             n.lower() in ARTICLE_NAMES for n in names)
-        if tag not in ("html", "body") and not article:
-            hidden |= (tag in FURNITURE or role in FURNITURE_ROLES
-                       or tag == "header" and not self._in_article(parent)
-                       or any(FURNITURE_NAME.search(n) and not NOT_ITSELF.search(n) for n in names))
+        furniture = [n for n in names if FURNITURE_NAME.search(n) and not NOT_ITSELF.search(n)]
+        node = len(self.tags)
+        if tag == "main" or role == "main":
+            self.mains.append(node)
+        elif (tag == "article" or role == "article") and not furniture:
+            self.articles.append(node)
+        if tag not in ("html", "body") and not article and not mark:
+            if (tag in FURNITURE - {"form", "head"} or role in FURNITURE_ROLES - {"form"}
+                    or tag == "header" and not self._in_article(parent)
+                    or any(TELLING_NAME.search(n) for n in furniture)):
+                mark = FURNISHED
+            elif tag in FURNITURE or role in FURNITURE_ROLES or furniture:
+                mark = WRAPPER
+        if mark:
+            self.marks[node] = mark
         self.tags.append(tag)
         self.parents.append(parent)
-        self.hidden.append(hidden or self.hidden[parent])
+        self.within.append(node if mark else self.within[parent])
         self.bonus.append(25.0 if article else 0.0)
-        return len(self.tags) - 1
+        return node
 
     def _in_article(self, node: int) -> bool:
         while node > 0:
@@ -95,16 +120,13 @@ class Page:
         stack, links, at, size = [0], 0, 0, len(source)
         block = None
 
-        def add(text: str) -> None:
+        def add(text: str, begun: int = 0) -> None:
             nonlocal block
-            if text and not self.hidden[stack[-1]]:
+            if text or begun:
                 if block is None:
-                    owner = next(i for i in reversed(stack) if self.tags[i] in BLOCK)
-                    block = [owner, [], 0, 0]
+                    block = (next(i for i in reversed(stack) if self.tags[i] in BLOCK), [])
                     self.blocks.append(block)
-                block[1].append(text)
-                if links:
-                    block[2] += len(text)
+                block[1].append((self.within[stack[-1]], text, links > 0, begun))
 
         def close(position: int) -> None:
             nonlocal links, block
@@ -158,21 +180,56 @@ class Page:
             stack.append(self._open(tag, stack[-1], found["attributes"] or ""))
             if tag == "a":
                 links += 1
-                if block:
-                    block[3] += 1
-                else:
-                    add(" ")
-                    if block:
-                        block[3] += 1
+                add("", 1)
+
+
+    def furniture(self) -> set[int]:
+        """The marked elements that are left out, with all they hold.
+
+        A mark is ignored if the element holds the main element or the only
+        article of the page, or if hardly any unlinked text is left without it.
+        The largest elements are judged first.
+        """
+        inside, own, in_article = [0] * len(self.tags), {-1: 0}, {-1: 0}
+        for owner, parts in self.blocks:
+            article = self._in_article(owner)
+            for mark, text, linked, _ in parts:
+                if not linked and (size := len(text.strip())):
+                    inside[max(mark, 0)] += size
+                    own[mark] = own.get(mark, 0) + size
+                    if article:
+                        in_article[mark] = in_article.get(mark, 0) + size
+        for node in range(len(inside) - 1, 0, -1):
+            inside[self.parents[node]] += inside[node]
+        around = set()
+        for nodes in (self.mains, self.articles if len(self.articles) == 1 else []):
+            for node in nodes:
+                while node > 0 and node not in around:
+                    around.add(node)
+                    node = self.parents[node]
+        out, rest, rest_article = set(), own[-1], in_article[-1]
+        for node in sorted(self.marks, key=lambda n: (-inside[n], n)):
+            mark, above = self.marks[node], self.within[self.parents[node]]
+            wraps = mark != UNSEEN and above not in out and inside[node] and (
+                node in around and (mark == WRAPPER or rest < inside[node])
+                or mark == WRAPPER and not rest_article and rest < REST_SHARE * inside[node])
+            if wraps:
+                rest += own.get(node, 0)
+                rest_article += in_article.get(node, 0)
+            else:
+                out.add(node)
+        return out
 
 
 def main_text(source: str) -> str:
     """The blocks of the main article, one per line; empty if there is none."""
     page = Page(source)
-    blocks = []
-    for owner, parts, linked, links in page.blocks:
-        if text := " ".join(html.unescape("".join(parts)).split()):
-            blocks.append((owner, text, min(1.0, linked / len(text)), links))
+    blocks, out = [], page.furniture() if page.marks else ()
+    for owner, parts in page.blocks:
+        parts = [x for x in parts if x[0] not in out]
+        if text := " ".join(html.unescape("".join(x[1] for x in parts)).split()):
+            linked = sum(len(x[1]) for x in parts if x[2])
+            blocks.append((owner, text, min(1.0, linked / len(text)), sum(x[3] for x in parts)))
     if not blocks:
         return ""
     parents, tags = page.parents, page.tags
