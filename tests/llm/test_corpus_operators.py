@@ -278,3 +278,13 @@ def test_furniture_marks_on_wrappers_keep_the_article():
     thread = "".join(f"<article class=comment-body><p>Comment {i}, long, longer</p></article>" for i in range(50))
     assert pages.main_text(f"<div>{body}</div><div id=comments>{thread}</div>") == want
     assert pages.main_text(f"<div hidden>{body}</div>") == pages.main_text("<footer>end</footer>") == ""
+
+
+def test_paragraphs_beside_the_best_container_are_kept():
+    lead = "A long lead that tells what the whole page is about before its parts follow one by one"
+    parts = [f"Part {i}, with commas, clauses, and enough words to outscore what stands around it." for i in range(6)]
+    page = f"""<body><div><a href=1>Home</a> <a href=2>News</a></div><div><h1>Title</h1><p>{lead}</p>
+      <ul><li>first point<li>second point.</ul><div class=text>{"".join(f"<p>{x}</p>" for x in parts)}</div>
+      <div>That is all.</div><h3>See also</h3><p><a href=3>Another page.</a></p></div></body>"""
+    assert pages.main_text(page).split("\n") == [
+        "Title", lead, "first point", "second point.", *parts, "That is all."]

@@ -3,7 +3,8 @@
 A page becomes a tree of elements and text blocks.  Every paragraph earns
 points for its length and its commas, discounted by the share of its text that
 lies in links, and passes them to the elements above it, less with each level.
-The best container is kept together with those siblings that score well enough,
+The best container is kept together with those siblings that score well enough
+or read like its paragraphs and headings,
 and all of its blocks are returned in page order, except for parts that their
 element, role, class or id marks as furniture.  A mark is ignored on an element
 that wraps the article itself, such as a form around the whole page.
@@ -53,7 +54,11 @@ NOT_ITSELF = re.compile(r"(?:^|[-_])(?:has|with|no|without)[-_]", re.I)
 ARTICLE_NAMES = {"article", "content", "main", "post", "story", "entry", "main-content",
                  "article-body", "post-content", "entry-content"}
 PARAGRAPHS = set("p pre td blockquote li dd div section article main body h1 h2 h3 h4 h5 h6".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+SENTENCE_END = re.compile(r"""[.!?:…。！？]["'”’»)\]]*$""")
 SIBLING_SHARE = 0.2
+LONG_TEXT, FEW_LINKS = 80, 0.25
+GROUPS = set("blockquote dl figure ol table ul".split())
 MENU_LINKS = 3
 # Marks of elements: furniture that may be a mere wrapper, furniture by its content, not shown.
 WRAPPER, FURNISHED, UNSEEN = 1, 2, 3
@@ -258,6 +263,34 @@ def main_text(source: str) -> str:
     if best and not page.bonus[best] or tags[best] == "article":
         least = max(5.0, SIBLING_SHARE * score.get(best, 0))
         kept |= {n for n in score if parents[n] == parents[best] and score[n] >= least}
+    beside = set()
+    if best and not page.bonus[best]:
+        # Paragraphs, lists and plain text beside the container are judged by their own
+        # length and links, and a heading goes with what it heads.
+        while parents[best] > 0 and letters[parents[best]] == letters[best]:
+            best = parents[best]
+        common, heads, judged = parents[best], False, {}
+        owners = {b[0] for b in blocks}
+        for i in range(len(blocks) - 1, -1, -1):
+            owner, text, density, _ = blocks[i]
+            node = owner
+            while node > 0 and node not in kept and common not in (node, parents[node]):
+                node = parents[node]
+            if node in kept:
+                heads = True
+                continue
+            if node != common and (parents[node] != common or node not in owners and tags[node] not in GROUPS):
+                heads = False
+                continue
+            size = len(text)
+            if node != common:
+                size, density = letters[node], linked[node] / letters[node]
+            if tags[node] not in HEADINGS and node not in judged:
+                heads = density < FEW_LINKS and size >= LONG_TEXT or not density and bool(SENTENCE_END.search(text))
+                if node != common:
+                    judged[node] = heads
+            if judged.get(node, heads) and density < FEW_LINKS:
+                beside.add(i)
 
     def inside(node: int) -> bool:
         while node >= 0:
@@ -268,7 +301,7 @@ def main_text(source: str) -> str:
             node = parents[node]
         return False
 
-    return "\n".join(text for owner, text, _, _ in blocks if inside(owner))
+    return "\n".join(b[1] for i, b in enumerate(blocks) if i in beside or inside(b[0]))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")
