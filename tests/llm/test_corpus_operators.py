@@ -288,3 +288,13 @@ def test_paragraphs_beside_the_best_container_are_kept():
       <div>That is all.</div><h3>See also</h3><p><a href=3>Another page.</a></p></div></body>"""
     assert pages.main_text(page).split("\n") == [
         "Title", lead, "first point", "second point.", *parts, "That is all."]
+
+
+def test_lists_of_links_inside_the_article_are_kept():
+    links = "".join(f"<li><a href={i}>Source {i}</a>" for i in range(4))
+    want = ["Title", "A paragraph, plain and long enough.", *(f"Source {i}" for i in range(4))]
+    body = f"<h1>Title</h1><p>{want[1]}</p><ul>{links}</ul>"
+    menu = "<ul><li><a href=5>Home</a><li><a href=6>News</a><li><a href=7>Shop</a></ul>"
+    for page in (f"{menu}<article>{body}</article>{menu}", f"<body>{menu}{body}</body>",
+                 f"<article>{body}<nav>{menu}</nav></article>"):
+        assert pages.main_text(page).split("\n") == want, page

@@ -292,16 +292,19 @@ def main_text(source: str) -> str:
             if judged.get(node, heads) and density < FEW_LINKS:
                 beside.add(i)
 
-    def inside(node: int) -> bool:
-        while node >= 0:
-            if node in kept:
-                return True
-            if links.get(node, 0) >= MENU_LINKS and linked[node] > 0.8 * letters[node]:
-                return False
+    # All of the article stays, lists of links included.  Only in a container without an
+    # article mark, those ahead of its first heading or sentence are a menu.
+    texts, begun = [], page.bonus[best] > 0
+    for i, (owner, text, density, _) in enumerate(blocks):
+        node, menu = owner, False
+        while node >= 0 and node not in kept:
+            menu |= links[node] >= MENU_LINKS and linked[node] > 0.8 * letters[node]
             node = parents[node]
-        return False
-
-    return "\n".join(b[1] for i, b in enumerate(blocks) if i in beside or inside(b[0]))
+        if i in beside or node >= 0 and (begun or not menu):
+            texts.append(text)
+            begun |= density < FEW_LINKS and (
+                tags[owner] in HEADINGS or len(text) >= LONG_TEXT or bool(SENTENCE_END.search(text)))
+    return "\n".join(texts)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")
