@@ -250,6 +250,19 @@ def test_toxic_sentence_is_found(spark):
     assert {r["score"] for r in found if r["doc_id"] >= 900} == {0.0}
 
 
+def test_a_huge_labelled_text_leaves_the_sample_whole(spark):
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(i, words(rng, 20, 40) + (" scoundrel" if i % 4 == 0 else ""))
+                                  for i in range(200)], "doc_id long, text string")
+    first = spark.range(200, 20_000).orderBy(F.xxhash64("id")).first()["id"]
+    assert spark.range(200).where(F.xxhash64("id") < F.xxhash64(F.lit(first).cast("long"))).count() == 0
+    huge = spark.range(first, first + 1).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("plain words. "), 2_000_000).alias("text"))
+    labels = docs.union(huge).select("doc_id", (F.col("text").contains("scoundrel")).cast("int").alias("toxic"))
+    weights = toxicity.train(docs.union(huge), labels, F.lit(True))
+    assert weights.any() and (weights == toxicity.train(docs, labels, F.lit(True))).all()
+
+
 def test_page_text_is_the_article_only(spark):
     page = """<html><head><title>x</title><script>var a="<p>no</p>";</script></head><body>
       <header class=top><h1>Site</h1></header><nav><ul><li><a href=1>One</a></ul></nav>

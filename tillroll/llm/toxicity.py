@@ -7,8 +7,10 @@ fitted so that this probability explains the document labels; the same weights
 then point at the offending sentences.
 
 The model is fitted on a bounded, repeatable sample of labelled documents
-(``SAMPLE_DOCS`` documents and ``SAMPLE_BYTES`` of text).  Scoring reads every
-whole text in slices; only the text is an input of a score.
+(``SAMPLE_DOCS`` documents and ``SAMPLE_BYTES`` of text).  Texts above
+``LONG_BYTES`` enter it only if the shorter ones leave room, so that a few huge
+texts don't crowd out the others.  Scoring reads every whole text in slices;
+only the text is an input of a score.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from .texts import BYTE_VALUES, SLICE_BYTES, Joined, Rolling, text_slices
 
 SAMPLE_DOCS = 8_000
 SAMPLE_BYTES = 24_000_000
+LONG_BYTES = 100_000
 FEATURE_BITS = 18
 LEAST_DOCS = 3
 STEPS = 300
@@ -125,16 +128,18 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, id_col: str = "
           text_col: str = "text", label_col: str = "toxic") -> np.ndarray:
     """Weights from the labelled documents for which ``may_learn`` (on the id) holds.
 
-    The sample takes ids in the order of a hash.  Without any label of either
+    The sample takes ids in the order of a hash, and long texts after all others,
+    the shorter first.  Without any label of either
     kind the weights are zero and every score is alike.
     """
     known = (labels.select(labels[id_col].alias("id"), labels[label_col].alias("label"))
              .where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label")))
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).where(may_learn)
     by_hash = [F.xxhash64("id"), F.col("id")]
-    so_far = Window.orderBy(*by_hash).rowsBetween(Window.unboundedPreceding, 0)
+    in_turn = [F.greatest("size", F.lit(LONG_BYTES)), *by_hash]
+    so_far = Window.orderBy(*in_turn).rowsBetween(Window.unboundedPreceding, 0)
     sample = (rows.select("id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
-              .join(known, "id").orderBy(*by_hash).limit(SAMPLE_DOCS)
+              .join(known, "id").orderBy(*in_turn).limit(SAMPLE_DOCS)
               .withColumn("bytes", F.sum("size").over(so_far)).where(F.col("bytes") <= SAMPLE_BYTES)
               .groupBy("id").agg(F.first("label").alias("label")))
     found = rows.join(F.broadcast(sample), "id").orderBy(*by_hash, F.xxhash64("text")).select(
