@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from tillroll.operators import sales as S
 from tillroll.operators.models import basket_completion_model
 from tillroll.operators.orders import recompute_order_totals
 from tillroll.operators.prices import capture_price_changes
@@ -116,6 +117,9 @@ def test_all_reports_are_published(spark, tmp_path):
               for r in PL.publish_reports(spark, base, str(tmp_path / "out")).collect()}
     assert counts["best_sellers"] == 3 and counts["order_item_features"] == 3
     assert counts["active_shoppers"] == 2 and counts["period_profit"] == 1
+    shop = small_shop(spark)
+    assert counts["sales_cube"] == S.sales_cube(PL.sales_facts(shop), shop.products, shop.categories).count() > 0
+    assert {"price_change_effect", "order_book_by_month_end"} <= set(counts)
 
 
 @pytest.mark.parametrize("narrow", ["a", "b"])

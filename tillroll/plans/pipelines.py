@@ -27,6 +27,7 @@ from ..operators import ingest as G
 from ..operators import integrity as I
 from ..operators import orders as O
 from ..operators import prices as P
+from ..operators import sales as S
 from ..schema import ID, TABLES
 from ..sources.sinks import write_table, written_counts
 from ..sources.tables import SchemaMismatch, load_shop, read_raw_tables
@@ -77,14 +78,24 @@ UNION ALL SELECT 'line_values', count(*) FROM line_values
 """
 
 
-def report_frames(shop, listed: DataFrame | None = None) -> dict[str, DataFrame]:
+def sales_facts(shop) -> DataFrame:
+    """The sales facts of a shop as landed."""
+    return S.sales_facts(shop.shop_orders, shop.order_lines, shop.line_values, shop.shoppers,
+                         shop.products, shop.order_statuses, shop.category_features,
+                         shop.price_updates)
+
+
+def report_frames(shop, listed: DataFrame | None = None,
+                  facts: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every shop report with its default parameters, by report name.
 
     ``listed`` is the catalogue before the price updates, where the price
-    histories start; by default the shop's own.
+    histories start; by default the shop's own.  ``facts`` are the sales facts
+    if they are stored already.
     """
     listed = shop.products if listed is None else listed
     history = shop.replace(products=listed)
+    facts = sales_facts(history) if facts is None else facts
     return {
         "category_paths": R.category_paths(shop),
         "order_item_features": R.order_item_features(shop, match="product"),
@@ -120,6 +131,11 @@ def report_frames(shop, listed: DataFrame | None = None) -> dict[str, DataFrame]
         "order_status_durations": O.order_status_durations(shop.shop_orders),
         "order_shipping_labels": O.order_shipping_labels(
             shop.shop_orders, shop.shoppers, shop.addresses, shop.address_removals),
+        "sales_cube": S.sales_cube(facts, shop.products, shop.categories),
+        "price_change_effect": S.price_change_effect(
+            listed, shop.price_updates, shop.shop_orders, shop.order_lines),
+        "order_book_by_month_end": S.order_book_by_month_end(
+            shop.shop_orders, shop.order_statuses, shop.order_lines, listed, shop.price_updates),
     }
 
 
@@ -128,8 +144,9 @@ def publish_reports(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
     shop = load_shop(spark, base_dir)
     lines = _stored(FD.distinct_lines(shop.order_lines).drop("copies"),
                     _join(out_dir, "inputs/order_lines"))
+    facts = _stored(sales_facts(shop), _join(out_dir, "inputs/sales_facts"))
     return written_counts(spark, write_tables(out_dir, report_frames(
-        shop.replace(order_lines=lines))))
+        shop.replace(order_lines=lines), facts=facts)))
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -192,7 +209,9 @@ def nightly_shop_refresh(spark: SparkSession, base_dir: str, out_dir: str) -> Da
                                                        shop.category_features),
         "current_orders": FD.current_order_state(changes),
     })
-    steps["reports"] = write_tables(folder("reports"), report_frames(admitted, shop.products))
+    facts = _stored(sales_facts(shop), folder("inputs/sales_facts"))
+    steps["reports"] = write_tables(folder("reports"),
+                                    report_frames(admitted, shop.products, facts))
     return reduce(DataFrame.unionByName, [
         written_counts(spark, written).select(F.lit(step).alias("step"), "table_name",
                                               "row_count")
