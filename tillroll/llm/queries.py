@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, mixing, neighbours, pages, recompression, repetition, sharding, simhash,
-               suffixes, toxicity)
+from . import (bpe, decontamination, filter_audit, mixing, neighbours, pages, recompression,
+               repetition, sharding, simhash, suffixes, toxicity)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 8
@@ -82,3 +82,22 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
                              F.crc32(F.col("id").cast("string")) % 4 != 2)
     return (toxicity.toxicity(docs, weights)
             .select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, source by source.
+
+    A to E are the rules ``short``, ``repetitive``, ``capitals``, ``symbols`` and ``copy``.
+    """
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    fails = filter_audit.failing_ids(docs)
+    return filter_audit.audit(
+        docs, {letter: fails[rule] for letter, rule in zip("ABCDE", filter_audit.RULES)},
+        {"good": labels.where("quality = 1").select("doc_id"),
+         "toxic": labels.where("toxic = 1").select("doc_id")})
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how many of their words."""
+    return decontamination.contamination_report(read(spark, folder, "documents"),
+                                                read(spark, folder, "benchmark"))
