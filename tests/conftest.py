@@ -16,7 +16,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from tillroll.schema import TABLES
+from tillroll.schema import SIDE_FEEDS, TABLES
 from tillroll.session import SCALE_SETTINGS
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
@@ -62,7 +62,7 @@ def shop_odd(spark):
 def duck_for(path: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in TABLES | SIDE_FEEDS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/{name}.parquet')")
     return con
 

@@ -15,7 +15,7 @@ from tillroll.operators.prices import capture_price_changes
 from tillroll.plans import pipelines as PL
 from tillroll.plans import reports as R
 from tillroll.schema import TABLES
-from tillroll.sources.tables import Shop, read_raw_tables, read_table, SchemaMismatch
+from tillroll.sources.tables import Shop, read_raw_tables, read_table, require_landed, SchemaMismatch
 
 DAY = [dt.datetime(2024, 1, 1) + dt.timedelta(days=d) for d in range(31)]
 
@@ -133,7 +133,24 @@ def test_every_file_of_a_table_is_checked(spark, tmp_path, narrow):
     assert [(r.row_count, r.schema_ok) for r in
             read_raw_tables(spark, str(tmp_path), ["features"]).collect()] == [(10, False)]
     with pytest.raises(SchemaMismatch, match="missing column name"):
-        read_table(spark, str(tmp_path), "features")
+        require_landed(spark, str(tmp_path), "features")
+
+
+def test_tables_are_read_from_stores_that_only_spark_knows(spark, tmp_path):
+    # A mount table stands in for a remote store: no other library can resolve its paths.
+    spark.conf.set("fs.viewfs.mounttable.shelf.link./landed", tmp_path.as_uri())
+    base = "viewfs://shelf/landed"
+    whole = spark.createDataFrame(ROWS["features"], TABLES["features"])
+    whole.repartition(2).write.parquet(f"{base}/features.parquet")
+    assert [(r.row_count, r.schema_ok) for r in
+            read_raw_tables(spark, base, ["features"]).collect()] == [(whole.count(), True)]
+    tracker = spark.sparkContext.statusTracker()
+    started = len(tracker.getJobIdsForGroup(None))
+    assert read_table(spark, base, "features").schema == TABLES["features"]
+    assert len(tracker.getJobIdsForGroup(None)) - started <= 1  # Spark's own look at one file
+    whole.drop("name").coalesce(1).write.mode("append").parquet(f"{base}/features.parquet")
+    with pytest.raises(SchemaMismatch, match="missing column name"):
+        require_landed(spark, base, "features")
 
 
 def test_rules_with_two_items_predict(spark):

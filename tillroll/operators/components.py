@@ -17,13 +17,14 @@ from ..session import cut_lineage
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("a", "b").union(edges.select(F.col("b"), F.col("a")))
-    low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    # Stored first: joined in the same stage, a hub's links could not be split over tasks.
+    low = cut_lineage(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
     return (both.where("b > a").join(low, "a")
             .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    low = edges.groupBy("a").agg(F.min("b").alias("low"))
+    low = cut_lineage(edges.groupBy("a").agg(F.min("b").alias("low")))
     moved = (edges.join(low, "a").where("b <> low")
              .select(F.col("b").alias("a"), F.col("low").alias("b")))
     return moved.union(low.select("a", F.col("low").alias("b"))).distinct()

@@ -26,9 +26,14 @@ def _sum_money(expr) -> F.Column:
     return F.sum(expr).cast("decimal(38,0)")
 
 
-def order_product_quantities(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+def order_product_quantities(order_lines: DataFrame, products: DataFrame,
+                             prices: tuple[str, ...] = ()) -> DataFrame:
     """order_id, product_id, quantity summed over the distinct lines of known products.
 
+    ``prices`` names columns of the products to add.  They come with the one
+    join that drops unknown products: adaptive execution can split a best
+    seller in a single join, but not in two on the same key.
+
     The sum skips NULL quantities and is NULL when all are NULL, so a price
     times it equals the sum of the per-line terms with NULL terms skipped.
     Lines are summed before they meet the products: the shuffle by order and
@@ -36,8 +41,8 @@ def order_product_quantities(order_lines: DataFrame, products: DataFrame) -> Dat
     """
     return (distinct_lines(order_lines)
             .groupBy("order_id", "product_id").agg(F.sum("quantity").alias("quantity"))
-            .join(products.select("product_id"), "product_id", "left_semi")
-            .select("order_id", "product_id", "quantity"))
+            .join(products.select("product_id", *prices), "product_id")
+            .select("order_id", "product_id", "quantity", *prices))
 
 
 def recompute_order_totals(shop_orders: DataFrame, order_lines: DataFrame,
@@ -47,8 +52,7 @@ def recompute_order_totals(shop_orders: DataFrame, order_lines: DataFrame,
     One row per distinct order in the feed; orders without a priced line
     get NULL.  Lines of unknown orders are ignored.
     """
-    qty = order_product_quantities(order_lines, products)
-    totals = (qty.join(products.select("product_id", "selling_price"), "product_id")
+    totals = (order_product_quantities(order_lines, products, ("selling_price",))
               .groupBy("order_id")
               .agg(_sum_money(line_value(F.col("selling_price"), F.col("quantity")))
                    .alias("total_price")))
@@ -299,9 +303,8 @@ def profit_by_month(shop_orders: DataFrame, order_lines: DataFrame,
            .where(F.col("ordered_at").isNotNull())
            .select("order_id", F.trunc(F.to_date("ordered_at"), "month").alias("month"),
                    is_paid(F.col("status_id")).alias("paid")))
-    qty = order_product_quantities(order_lines, products)
-    prices = products.select("product_id", "selling_price", "delivery_price")
-    terms = qty.join(hdr, "order_id").join(prices, "product_id")
+    terms = order_product_quantities(
+        order_lines, products, ("selling_price", "delivery_price")).join(hdr, "order_id")
     return terms.groupBy("month", "paid").agg(
         F.count_distinct("order_id").alias("orders"),
         _sum_money(line_value(F.col("selling_price"), F.col("quantity"))).alias("revenue"),
@@ -318,9 +321,8 @@ def shopper_lifetime_value(shoppers: DataFrame, shop_orders: DataFrame,
         F.count(F.lit(1)).alias("orders"), F.min("ordered_at").alias("first_order_at"),
         F.max("ordered_at").alias("last_order_at"))
     paid_orders = hdr.where(is_paid(F.col("status_id"))).select("order_id", "shopper_id")
-    qty = order_product_quantities(order_lines, products)
+    qty = order_product_quantities(order_lines, products, ("selling_price",))
     revenue = (qty.join(paid_orders, "order_id")
-               .join(products.select("product_id", "selling_price"), "product_id")
                .groupBy("shopper_id")
                .agg(_sum_money(line_value(F.col("selling_price"), F.col("quantity")))
                     .alias("_rev")))

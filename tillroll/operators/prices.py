@@ -133,7 +133,7 @@ def price_in_force(lookups: DataFrame, log: DataFrame, products: DataFrame,
 
 def prices_in_force(lookups: DataFrame, log: DataFrame, products: DataFrame,
                     at: str = "at", columns=("selling_price", "delivery_price"),
-                    bucket_hours: int = 24) -> DataFrame:
+                    bucket_hours: int = 24, attributes: tuple[str, ...] = ()) -> DataFrame:
     """The prices in force at time ``at`` for each (product_id, at) lookup row.
 
     The prices in force are those of the log row with the greatest
@@ -143,7 +143,8 @@ def prices_in_force(lookups: DataFrame, log: DataFrame, products: DataFrame,
     row of each (product, bucket) is a small aggregate; a window over those
     summaries gives the prices carried into every bucket; and inside a
     bucket the lookups and log rows of one product are merged in time order.
-    Adds ``<column>_in_force`` for each of ``columns``.
+    Adds ``<column>_in_force`` for each of ``columns``, and the product's
+    ``attributes`` from the same join with the catalogue.
     """
     width = bucket_hours * 3600
     cols = list(columns)
@@ -176,10 +177,10 @@ def prices_in_force(lookups: DataFrame, log: DataFrame, products: DataFrame,
     priced = (merged.withColumn("_inb", F.last(F.when(F.col("_kind") == 0, F.struct("_lp")),
                                                ignorenulls=True).over(w))
               .where(F.col("_kind") == 1))
-    cat = products.select("product_id", F.struct(*cols).alias("_cat"))
+    cat = products.select("product_id", F.struct(*cols).alias("_cat"), *attributes)
     out = priced.join(cat, "product_id", "left")
     chosen = {f"{c}_in_force": (F.when(F.col("_inb").isNotNull(), F.col("_inb")["_lp"][c])
                                 .when(F.col("_carry").isNotNull(), F.col("_carry")["_p"][c])
                                 .otherwise(F.col("_cat")[c]))
               for c in cols}
-    return out.withColumns(chosen).select(*lookups.columns, *chosen)
+    return out.withColumns(chosen).select(*lookups.columns, *chosen, *attributes)

@@ -53,6 +53,17 @@ TABLES: dict[str, T.StructType] = {
         ("category_id", ID), ("feature_id", ID), ("value", STR)),
 }
 
+# Feeds from outside the shop system: cards filled in at shop counters, and what
+# visitors did with their baskets.  They are landed apart from the tables above.
+SIDE_FEEDS: dict[str, T.StructType] = {
+    "counter_signups": _struct(
+        ("shopper_id", ID), ("first_name", STR), ("last_name", STR), ("street_name", STR),
+        ("street_number", INT), ("signed_at", TS)),
+    "basket_events": _struct(
+        ("event_id", ID), ("basket_id", ID), ("shopper_id", ID), ("action", STR),
+        ("product_id", ID), ("order_id", ID), ("happened_at", TS)),
+}
+
 # Reference tables have a fixed size that does not grow with the order volume,
 # so they are the only ones joined by broadcast hint.
 REFERENCE_TABLES = ("categories", "features", "category_features", "order_statuses")

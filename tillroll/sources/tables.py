@@ -1,33 +1,29 @@
 """Reading the landed shop tables.
 
 A landed table lives at ``<base>/<name>.parquet`` (a file or a folder of
-files).  The schema in every file's footer must equal the declared one; a
-mismatch raises instead of being coerced, so a missing column is never
+files) in any store that Spark can read.  Its schema must equal the declared
+one; a mismatch raises instead of being coerced, so a missing column is never
 silently filled with NULL and a widened type is never silently narrowed.
+
+Every file is checked once, when a table has landed: :func:`require_landed` and
+:func:`read_raw_tables` do that.  Reports that open the table later compare only
+the schema that Spark has read anyway, and start no job for it.
 """
 
 from __future__ import annotations
 
-import sys
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
-import pandas as pd
-import pyarrow.parquet as pq
-from pyarrow import fs
-
-from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from ..schema import TABLES
 
+from ..schema import SIDE_FEEDS, TABLES
 
-# Footers are read in Spark's Python workers, which need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-FOOTERS_PER_TASK = 200
+DECLARED = TABLES | SIDE_FEEDS
+FILES_AT_ONCE = 16
 
 
 class SchemaMismatch(ValueError):
@@ -62,44 +58,51 @@ def schema_differences(actual, declared) -> list[str]:
     return diffs
 
 
-def footer_differences(df: DataFrame, declared) -> list[str]:
-    """Differences between the declared schema and the files behind ``df``.
+def landed_differences(spark: SparkSession, base_dir: str, name: str) -> list[str]:
+    """Differences between the declared schema and any file of a landed table.
 
-    Spark takes a folder's schema from one footer.  With several files, a
-    distributed job reads every other footer too; only the distinct
-    differences come back, not the files.
+    Merging the schemas of all files, which Spark does in a distributed job,
+    shows other types and further columns.  A column that some files lack stays
+    hidden that way, so the second look counts the values of every column per
+    file.  Only files with a column without any value are opened one by one.
     """
-    diffs = schema_differences(df.schema, declared)
-    files = df.inputFiles()
-    if diffs or len(files) < 2:
+    path, declared = table_path(base_dir, name), DECLARED[name]
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path)
+    except PySparkException as error:
+        if error.getCondition() != "CANNOT_MERGE_SCHEMAS":
+            raise
+        return ["the types of a column differ between files"]
+    diffs = schema_differences(merged.schema, declared)
+    if diffs:
         return diffs
+    per_file = merged.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        *[F.count(c).alias(c) for c in merged.columns])
+    empty = " OR ".join(f"`{c}` = 0" for c in merged.columns)
+    files = [r.file for r in per_file.where(empty).select("file").collect()]
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        found = pool.map(lambda f: schema_differences(spark.read.parquet(f).schema, declared), files)
+        return sorted({difference for each in found for difference in each})
 
-    def check(batches):
-        for batch in batches:
-            found = set()
-            for uri in batch["path"]:
-                system, path = fs.FileSystem.from_uri(uri)
-                schema = from_arrow_schema(pq.read_schema(path, filesystem=system),
-                                           prefer_timestamp_ntz=True)
-                found.update(schema_differences(schema, declared))
-            yield pd.DataFrame({"difference": sorted(found)}, dtype="object")
 
-    paths = df.sparkSession.createDataFrame([(f,) for f in files], "path string")
-    tasks = -(-len(files) // FOOTERS_PER_TASK)
-    return [r.difference for r in paths.repartition(tasks).mapInPandas(check, "difference string")
-            .distinct().orderBy("difference").collect()]
+def require_landed(spark: SparkSession, base_dir: str, *names: str) -> None:
+    """Raise unless every file of the named tables has the declared schema."""
+    found = {name: landed_differences(spark, base_dir, name) for name in names}
+    wrong = [f"{name}: {'; '.join(diffs)}" for name, diffs in found.items() if diffs]
+    if wrong:
+        raise SchemaMismatch(", ".join(wrong))
 
 
 def require_schema(df: DataFrame, name: str) -> DataFrame:
-    """``df`` if every file behind it has the declared schema of table ``name``."""
-    diffs = footer_differences(df, TABLES[name])
+    """``df`` if the schema that Spark found is the declared one of table ``name``."""
+    diffs = schema_differences(df.schema, DECLARED[name])
     if diffs:
         raise SchemaMismatch(f"{name}: " + "; ".join(diffs))
     return df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landed table and check its files against its declared schema."""
+    """Read one landed table whose schema is the declared one."""
     return require_schema(spark.read.parquet(table_path(base_dir, name)), name)
 
 
@@ -133,7 +136,7 @@ class Shop:
         return Shop(self.spark, self.base_dir, merged)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLES:
+        if name.startswith("_") or name not in DECLARED:
             raise AttributeError(name)
         return self.table(name)
 
@@ -144,7 +147,7 @@ def load_shop(spark: SparkSession, base_dir: str) -> Shop:
 
 
 def read_raw_tables(spark: SparkSession, base_dir: str, names=None) -> DataFrame:
-    """table_name, row_count, schema_ok for every landed table.
+    """table_name, row_count, schema_ok for every landed table, all of its files checked.
 
     Each table is read with the schema its files carry (nothing inferred
     from data, nothing filled in) and compared with the declared schema; the
@@ -153,7 +156,7 @@ def read_raw_tables(spark: SparkSession, base_dir: str, names=None) -> DataFrame
     frames = []
     for name in names or TABLES:
         df = spark.read.parquet(table_path(base_dir, name))
-        ok = not footer_differences(df, TABLES[name])
+        ok = not landed_differences(spark, base_dir, name)
         frames.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(ok).alias("schema_ok")))
     return reduce(DataFrame.unionByName, frames)
