@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -180,6 +181,11 @@ def test_tokens_decode_to_the_text(docs, rows):
     whole = codec._own.encode_ordinary(long)
     assert len(list(bpe.pieces(long))) > 1 and codec.encode(long).tolist() == whole
     assert bpe.tokenized(docs, ranks).count() == len(rows)
+    for gap in (" " * 5000, "\n" * 1000, " \t\u3000" * 900, "\x1f" * 2000):
+        for text in (gap, f"a{gap}", f"{gap}b", f"a {gap}b{gap}, 'll{gap}1", f"{gap}-{gap}"):
+            assert codec.encode(text).tolist() == codec._own.encode_ordinary(text)
+    for text in (" " * 5_000_000, "x" + "\n" * 5_000_000 + "y", "é" * 5_000_000):
+        assert codec.decode(codec.encode(text)).decode() == text
 
 
 def test_shards_are_gapless_and_grow_in_place(docs, spark, rows):
@@ -279,6 +285,26 @@ def test_page_text_is_the_article_only(spark):
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("only", 4), 5: ("Short, plain", 12)}
 
 
+def test_drawings_and_headers_leave_the_article_whole():
+    body = "<p>A first paragraph, plain and long enough.</p><p>A second one, after it.</p>"
+    want = "A first paragraph, plain and long enough.\nA second one, after it."
+    for drawing in ("<svg/>", '<svg class="i" viewBox="0 0 1 1" />', "<svg><text>no</text></svg>", "<svg>"):
+        for page in (f"{drawing}<article>{body}</article>", f"<article>{drawing}{body}</article><svg><path/></svg>"):
+            assert pages.main_text(page) == want, page
+    for head in ('<header class="entry-header">', "<header>", '<div class="post-header">'):
+        close = "</header>" if "<header" in head else "</div>"
+        page = f"<header><h1>Site</h1></header><article>{head}<h1>Title</h1>{close}{body}</article>"
+        assert pages.main_text(page) == f"Title\n{want}", page
+
+
+def test_deeply_nested_elements_take_linear_time():
+    for tag in ("div", "b", "ul><li", "section"):
+        page = f"<{tag}>word, word " * 20_000 + "</p></section></b>" * 5_000
+        start = time.process_time()
+        assert "word, word" in pages.main_text(page)
+        assert time.process_time() - start < 4, tag
+
+
 def test_furniture_marks_on_wrappers_keep_the_article():
     body = "<p>A first paragraph, plain and long enough.</p><p>A second one, after it.</p>"
     want = "A first paragraph, plain and long enough.\nA second one, after it."

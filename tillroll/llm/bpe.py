@@ -6,6 +6,10 @@ before it is encoded, which bounds the memory and time of one call: a cut lies
 between a character that is not white space and a space or line feed.  No
 match of the split pattern crosses such a place and no match depends on what
 follows it, so the pieces have the same tokens as the whole text.
+
+A long run of white space has no such place, and the pattern, which looks back
+from its end, overruns the stack of the regex engine there.  Its match is known
+without the pattern: all of the run, less the last character if text follows.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +30,8 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
                  r"""|\s+(?!\S)|\s+""")
 SAFE_BOUNDARY = re.compile(r"(?<=\S)[ \n]")
 PIECE_CHARS = 100_000
+# White space as the split pattern sees it, in runs too long to leave to the pattern.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -52,9 +59,27 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._own = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks,
                                       special_tokens={})
+        self._ranks = ranks
+
+    @cached_property
+    def _one_match(self) -> tiktoken.Encoding:
+        """Takes every text as a single match of the pattern."""
+        return tiktoken.Encoding("match", pat_str="(?s:.+)", mergeable_ranks=self._ranks,
+                                 special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        parts = [self._own.encode_to_numpy(p, disallowed_special=()) for p in pieces(text)]
+        parts, start = [], 0
+
+        def add(part: str, codec: tiktoken.Encoding) -> None:
+            parts.append(codec.encode_to_numpy(part, disallowed_special=()))
+
+        for run in LONG_SPACE.finditer(text):
+            for piece in pieces(text[start:run.start()]):
+                add(piece, self._own)
+            start = run.end() - (run.end() < len(text))
+            add(text[run.start():start], self._one_match)
+        for piece in pieces(text[start:] if start else text):
+            add(piece, self._own)
         return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
     def decode(self, ids: np.ndarray) -> bytes:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +34,8 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"
 # Elements without content, with unparsed content, and those that form blocks.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript iframe template xmp noembed noframes svg".split())
+# The next element of the page also ends a drawing that was left open.
+DRAWING_END = re.compile(r"</svg\b[^>]*>|(?=<(?:p|div|h[1-6]|ul|ol|table|blockquote|/?article|/?main|/?section)\b)", re.I)
 BLOCK = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody
 td tfoot th thead tr ul caption option""".split())
@@ -40,6 +43,7 @@ td tfoot th thead tr ul caption option""".split())
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = set("ul ol dl table article section div body html aside nav main td th blockquote".split())
+INLINE_SCOPES = BLOCK - {"p"}
 
 FURNITURE = set("nav aside footer form button select menu dialog head".split())
 FURNITURE_ROLES = set("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
@@ -50,7 +54,7 @@ FURNITURE_NAME = re.compile(
 # Names that tell what the text is, and not only where it stands.
 TELLING_NAME = re.compile(r"comment|cookie|disqus|related|respond|^[a-z]+$", re.I)
 CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
-NOT_ITSELF = re.compile(r"(?:^|[-_])(?:has|with|no|without)[-_]", re.I)
+NOT_ITSELF = re.compile(r"(?:^|[-_])(?:has|with|no|without)[-_]|^(?:article|entry|post|story)[-_]header$", re.I)
 ARTICLE_NAMES = {"article", "content", "main", "post", "story", "entry", "main-content",
                  "article-body", "post-content", "entry-content"}
 PARAGRAPHS = set("p pre td blockquote li dd div section article main body h1 h2 h3 h4 h5 h6".split())
@@ -75,6 +79,7 @@ class Page:
 
     def __init__(self, source: str):
         self.tags, self.parents, self.within, self.bonus = ["html"], [-1], [-1], [0.0]
+        self.in_article = [False]
         self.marks: dict[int, int] = {}
         self.mains: list[int] = []
         self.articles: list[int] = []
@@ -100,8 +105,11 @@ class Page:
         elif (tag == "article" or role == "article") and not furniture:
             self.articles.append(node)
         if tag not in ("html", "body") and not article and not mark:
+            if tag == "header" and self.in_article[parent]:
+                # The head of an article holds its headline, whatever its class.
+                furniture = []
             if (tag in FURNITURE - {"form", "head"} or role in FURNITURE_ROLES - {"form"}
-                    or tag == "header" and not self._in_article(parent)
+                    or tag == "header" and not self.in_article[parent]
                     or any(TELLING_NAME.search(n) for n in furniture)):
                 mark = FURNISHED
             elif tag in FURNITURE or role in FURNITURE_ROLES or furniture:
@@ -112,17 +120,12 @@ class Page:
         self.parents.append(parent)
         self.within.append(node if mark else self.within[parent])
         self.bonus.append(25.0 if article else 0.0)
+        self.in_article.append(article or self.in_article[parent])
         return node
 
-    def _in_article(self, node: int) -> bool:
-        while node > 0:
-            if self.bonus[node]:
-                return True
-            node = self.parents[node]
-        return False
-
     def _parse(self, source: str) -> None:
         stack, links, at, size = [0], 0, 0, len(source)
+        opened = Counter()
         block = None
 
         def add(text: str, begun: int = 0) -> None:
@@ -136,12 +139,15 @@ class Page:
         def close(position: int) -> None:
             nonlocal links, block
             for node in stack[position:]:
+                opened[self.tags[node]] -= 1
                 links -= self.tags[node] == "a"
                 if self.tags[node] in BLOCK:
                     block = None
             del stack[position:]
 
         def close_open(tags: set, scopes: set) -> None:
+            if not any(opened[tag] for tag in tags):
+                return
             for position in range(len(stack) - 1, 0, -1):
                 tag = self.tags[stack[position]]
                 if tag in tags:
@@ -164,10 +170,13 @@ class Page:
             if found["end"] or found["end2"]:
                 if tag in BLOCK:
                     block = None
-                close_open({tag}, {"html"} if tag in BLOCK else BLOCK - {"p"})
+                close_open({tag}, {"html"} if tag in BLOCK else INLINE_SCOPES)
                 continue
             if tag in RAW:
-                stop = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, at)
+                if tag == "svg" and (found["attributes"] or "").endswith("/"):
+                    continue
+                end = DRAWING_END if tag == "svg" else re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I)
+                stop = end.search(source, at)
                 at = stop.end() if stop else size
                 continue
             if tag == "br" or tag in VOID and tag != "hr":
@@ -183,11 +192,11 @@ class Page:
             if tag == "a":
                 close_open({"a"}, BLOCK)
             stack.append(self._open(tag, stack[-1], found["attributes"] or ""))
+            opened[tag] += 1
             if tag == "a":
                 links += 1
                 add("", 1)
 
-
     def furniture(self) -> set[int]:
         """The marked elements that are left out, with all they hold.
 
@@ -197,7 +206,7 @@ class Page:
         """
         inside, own, in_article = [0] * len(self.tags), {-1: 0}, {-1: 0}
         for owner, parts in self.blocks:
-            article = self._in_article(owner)
+            article = self.in_article[owner]
             for mark, text, linked, _ in parts:
                 if not linked and (size := len(text.strip())):
                     inside[max(mark, 0)] += size
@@ -238,19 +247,21 @@ def main_text(source: str) -> str:
     if not blocks:
         return ""
     parents, tags = page.parents, page.tags
-    points, letters, linked, links = {}, {}, {}, {}
-    for owner, text, density, count in blocks:
+    count = len(tags)
+    points, letters, linked, links = {}, [0] * count, [0.0] * count, [0] * count
+    for owner, text, density, begun in blocks:
         worth = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - density)
         node, level = owner if tags[owner] not in ("p", "li", "td", "dd") else parents[owner], 0
         while node >= 0 and level < 6:
             points[node] = points.get(node, page.bonus[node]) + worth / (1, 2, 6, 9, 12, 15)[level]
             node, level = parents[node], level + 1
-        node = owner
-        while node >= 0:
-            letters[node] = letters.get(node, 0) + len(text)
-            linked[node] = linked.get(node, 0) + len(text) * density
-            links[node] = links.get(node, 0) + count
-            node = parents[node]
+        letters[owner] += len(text)
+        linked[owner] += len(text) * density
+        links[owner] += begun
+    # An element comes after the one that holds it.
+    for node in range(count - 1, 0, -1):
+        for total in (letters, linked, links):
+            total[parents[node]] += total[node]
     score = {n: p * (1 - linked[n] / letters[n]) for n, p in points.items() if tags[n] in PARAGRAPHS}
     best = max(score, key=lambda n: (score[n], -n), default=0)
     node = best
@@ -271,11 +282,14 @@ def main_text(source: str) -> str:
             best = parents[best]
         common, heads, judged = parents[best], False, {}
         owners = {b[0] for b in blocks}
+        # The closest element that is kept, or stands beside the container.
+        closest = list(range(count))
+        for node in range(1, count):
+            if node not in kept and common not in (node, parents[node]):
+                closest[node] = closest[parents[node]]
         for i in range(len(blocks) - 1, -1, -1):
             owner, text, density, _ = blocks[i]
-            node = owner
-            while node > 0 and node not in kept and common not in (node, parents[node]):
-                node = parents[node]
+            node = closest[owner]
             if node in kept:
                 heads = True
                 continue
@@ -294,13 +308,15 @@ def main_text(source: str) -> str:
 
     # All of the article stays, lists of links included.  Only in a container without an
     # article mark, those ahead of its first heading or sentence are a menu.
+    inside, menu = [n in kept for n in range(count)], [False] * count
+    for node in range(1, count):
+        if not inside[node] and inside[parents[node]]:
+            inside[node] = True
+            menu[node] = menu[parents[node]] or (
+                links[node] >= MENU_LINKS and linked[node] > 0.8 * letters[node])
     texts, begun = [], page.bonus[best] > 0
     for i, (owner, text, density, _) in enumerate(blocks):
-        node, menu = owner, False
-        while node >= 0 and node not in kept:
-            menu |= links[node] >= MENU_LINKS and linked[node] > 0.8 * letters[node]
-            node = parents[node]
-        if i in beside or node >= 0 and (begun or not menu):
+        if i in beside or inside[owner] and (begun or not menu[owner]):
             texts.append(text)
             begun |= density < FEW_LINKS and (
                 tags[owner] in HEADINGS or len(text) >= LONG_TEXT or bool(SENTENCE_END.search(text)))
