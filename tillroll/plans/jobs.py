@@ -29,7 +29,10 @@ from ..operators import logins as L
 from ..operators import mining as M
 from ..operators import models as MD
 from ..operators import orders as O
+from ..operators import payments as PY
+from ..operators import promotions as PR
 from ..operators import sales as S
+from ..operators import shopping as SH
 from ..operators.feeds import current_headers
 from ..sources.sinks import new_run_dir, write_table
 from ..sources.tables import load_shop, read_raw_tables
@@ -527,3 +530,36 @@ def profit_by_month_at_order_time_job(spark: SparkSession, base_dir: str) -> Dat
 def best_sellers_by_category_subtree_job(spark: SparkSession, base_dir: str) -> DataFrame:
     shop = load_shop(spark, base_dir)
     return CT.best_sellers_by_category_subtree(shop.categories, shop.order_lines, shop.products)
+
+
+# ------------------------------------------------- prices, payments, shopping
+def overlapping_price_cuts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return PR.overlapping_price_cuts(shop.products, shop.price_updates)
+
+
+def price_elasticity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return PR.price_elasticity(shop.products, shop.price_updates, shop.order_lines, shop.shop_orders)
+
+
+def time_to_payment_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PY.time_to_payment(load_shop(spark, base_dir).shop_orders)
+
+
+def buyers_in_period_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the daily summaries, then answer every period of whole months from them."""
+    daily = write_table(SH.daily_buyers(load_shop(spark, base_dir).shop_orders),
+                        new_run_dir(spark, prefix="daily_buyers"))
+    return SH.buyers_in_period(spark.read.parquet(daily), SH.month_pairs(spark)).select(
+        "from_month", "to_month", "buyers")
+
+
+def next_purchases_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return SH.next_purchases(shop.order_lines, shop.shop_orders)
+
+
+def abandoned_baskets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return SH.abandoned_baskets(shop.basket_events, shop.products, shop.shop_orders, shop.order_lines)
