@@ -30,13 +30,16 @@ from ..operators import mining as M
 from ..operators import models as MD
 from ..operators import orders as O
 from ..operators import payments as PY
+from ..operators import people as PE
 from ..operators import promotions as PR
 from ..operators import sales as S
+from ..operators import search as SE
 from ..operators import shopping as SH
 from ..operators.feeds import current_headers
 from ..sources.sinks import new_run_dir, write_table
 from ..sources.tables import load_shop, read_raw_tables
 from ..streaming import feeds as ST
+from ..streaming import orders as SO
 from . import pipelines as PL
 from . import reports as R
 from . import sql_surface as SQ
@@ -563,3 +566,40 @@ def next_purchases_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def abandoned_baskets_job(spark: SparkSession, base_dir: str) -> DataFrame:
     shop = load_shop(spark, base_dir)
     return SH.abandoned_baskets(shop.basket_events, shop.products, shop.shop_orders, shop.order_lines)
+
+
+# Searches that the shop's front page offers as examples.
+EXAMPLE_SEARCHES = ["norvale hoodie", "light water repellent anorak", "légère cardigan"]
+
+
+def product_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the word index of the catalogue, then answer the example searches from it."""
+    out = PL.write_tables(new_run_dir(spark, prefix="word_index"),
+                          vars(SE.word_index(load_shop(spark, base_dir).products)))
+    index = SE.WordIndex(**{name: spark.read.parquet(path) for name, path in out.items()})
+    return SE.search_products(index, EXAMPLE_SEARCHES)
+
+
+def duplicate_shoppers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    shop = load_shop(spark, base_dir)
+    return PE.duplicate_shoppers(shop.shoppers, shop.addresses, shop.counter_signups)
+
+
+def close_months_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PL.post_books(load_shop(spark, base_dir), new_run_dir(spark, prefix="books"))
+
+
+def stream_order_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    settings = _replay(spark, "stream_order_totals")
+    ST.run_to_end(SO.start_order_totals(
+        ST.stream_table(spark, base_dir, "shop_orders"), ST.stream_table(spark, base_dir, "order_lines"),
+        load_shop(spark, base_dir).products, settings))
+    return SO.read_order_totals(spark, settings.out_dir)
+
+
+def stream_payment_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    settings, late = _replay(spark, "stream_payment_alerts"), _replay(spark, "late_order_changes")
+    headers = ST.stream_table(spark, base_dir, "shop_orders")
+    for query in (SO.start_late_changes(headers, late), SO.start_payment_alerts(headers, settings)):
+        ST.run_to_end(query)
+    return SO.read_payment_alerts(spark, settings.out_dir)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import addresses as A
+from ..operators import books as B
 from ..operators import catalogue as C
 from ..operators import categories as CT
 from ..operators import feeds as FD
@@ -29,7 +30,7 @@ from ..operators import orders as O
 from ..operators import prices as P
 from ..operators import sales as S
 from ..schema import ID, TABLES
-from ..sources.sinks import write_table, written_counts
+from ..sources.sinks import table_exists, write_table, written_counts
 from ..sources.tables import SchemaMismatch, load_shop, read_raw_tables
 from . import reports as R
 
@@ -317,3 +318,30 @@ def upsert_current_orders(spark: SparkSession, new_rows: DataFrame, out_dir: str
     current = FD.current_order_state(spark.read.parquet(changes))
     return {"changes": changes,
             "current_orders": write_table(current, _join(out_dir, "current_orders"))}
+
+
+KNOWN_UNTIL = "known_until"
+
+
+def post_books(shop, books_dir: str, closing_day: int = B.CLOSING_DAY) -> DataFrame:
+    """Write the monthly books, leave closed months as written, and return all of them.
+
+    Every run adds a folder named after the latest arrival it knows of.  It
+    holds the months that were still open at the run before; the others are not
+    written again.  The rows of a month are those of the last run that wrote it.
+    A run that knows nothing new writes nothing.
+    """
+    arrivals = shop.order_lines.select("ingested_at").union(shop.shop_orders.select("ingested_at"))
+    clock = arrivals.agg(F.max(F.unix_micros(F.col("ingested_at").cast("timestamp")))).first()[0] or 0
+    path = _join(books_dir, f"{KNOWN_UNTIL}={clock}")
+    if not table_exists(shop.spark, path):
+        books = B.month_books(shop.order_lines, shop.shop_orders, shop.products, shop.price_updates, closing_day)
+        if table_exists(shop.spark, books_dir):
+            before = shop.spark.read.parquet(books_dir).agg(F.max(KNOWN_UNTIL)).first()[0]
+            closes = F.add_months("booked_month", 1) + F.expr(f"INTERVAL {closing_day - 1} DAYS")
+            books = books.where(F.unix_micros(closes.cast("timestamp")) > F.lit(before))
+        write_table(books, path, staging_dir=_join(books_dir, "_staging"))
+    written = shop.spark.read.parquet(books_dir)
+    last = written.groupBy("booked_month").agg(F.max(KNOWN_UNTIL).alias(KNOWN_UNTIL))
+    return written.join(F.broadcast(last), ["booked_month", KNOWN_UNTIL]).select(
+        "booked_month", "sold_month", "lines", "revenue")

@@ -10,10 +10,12 @@ own session should set them too.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .sources.sinks import output_root
+from .sources.sinks import output_root, remove_folder
 
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -27,8 +29,6 @@ SCALE_SETTINGS = {
     # Streaming state on local disk with checkpoints, not in executor memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # Checkpointed steps of iterative jobs go once nothing refers to them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -58,18 +58,33 @@ def recurse_freely(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` and return a DataFrame that starts from the stored copy.
+def steps_folder(spark: SparkSession) -> str:
+    """Where the intermediate tables of this application lie: all in one folder.
+
+    It is in the shared checkpoint folder that the cluster names in
+    ``spark.checkpoint.dir``, else in the job output folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or output_root(spark)
+    return f"{root.rstrip('/')}/steps-{spark.sparkContext.applicationId}"
+
+
+def cut_lineage(df: DataFrame, by: str | None = None) -> DataFrame:
+    """``df`` written once as a table in the shared folder and read back.
 
     Iterative jobs call this once per step so their plans stay short and a
-    lost executor recomputes one step only.  It uses the shared checkpoint
-    folder the cluster names in ``spark.checkpoint.dir``, else the job output
-    folder.
+    lost executor recomputes one step only.  A written table also has its true
+    size; a checkpoint keeps the estimate of the plan it cuts, which multiplies
+    with every join until planning alone takes minutes.  ``by`` names a column
+    with few values that each get a folder of their own.
     """
-    spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None) or output_root(spark)
-    spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = f"{steps_folder(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path, partitionBy=by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_steps(spark: SparkSession) -> None:
+    """Delete the intermediate tables of this application, once its results are written."""
+    remove_folder(spark, steps_folder(spark))
 
 
 # Largest row count a join side may have to be broadcast by a hint.

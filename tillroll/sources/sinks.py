@@ -77,6 +77,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this application has made."""
+    fs, hpath = _filesystem(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_table(df: DataFrame, path: str, schema: T.StructType | None = None,
                 staging_dir: str | None = None) -> str:
     """Write ``df`` as Parquet to the new folder ``path``; returns the path.
