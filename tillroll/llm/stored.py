@@ -2,27 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
 from ..session import cut_lineage
 
 
 def stored(df: DataFrame, by: str | None = None) -> DataFrame:
-    """``df`` written once as compressed Parquet in the shared checkpoint folder.
-
-    Smaller on disk than a checkpoint of rows, read by column, and safe from
-    lost executors.  ``by`` names a column with few values that each get a
-    folder of their own.  Without ``spark.checkpoint.dir`` the lineage is cut
-    the way the rest of the library does it.
-    """
-    folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        return cut_lineage(df)
-    path = f"{folder.rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path, partitionBy=by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written once in the shared folder and read back, see :func:`cut_lineage`."""
+    return cut_lineage(df, by)
 
 
 def unused(df: DataFrame, name: str) -> str:
