@@ -219,6 +219,28 @@ def test_mix_comes_near_its_targets(spark, docs, empty, rows):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_differing_priors_need_the_dual_search(spark):
+    mass = spark.createDataFrame([("a", -1.0, 900), ("a", 0.0, 50), ("a", 1.0, 300), ("b", 0.5, 100)],
+                                 "source string, tilt double, words long")
+    targets = spark.createDataFrame([("a", 1250, 700.0), ("b", 100, 200.0)],
+                                    "source string, source_size long, target double")
+    found = {r["source"]: r["multiplier"] for r in mixing.balance(mass, targets).collect()}
+    words = lambda m: sum(n * 2 / (1 + np.exp(-(tilt + m))) for tilt, n in ((-1, 900), (0, 50), (1, 300)))
+    asked = 700 / 2500
+    assert abs(words(found["a"]) - 700) < 1e-5 and found["b"] == float("inf")
+    assert abs(words(np.log(asked / (1 - asked))) - 700) > 50  # the start of the search is not the answer
+
+
+def test_an_id_with_very_many_rows_stays_within_the_sample(spark, monkeypatch):
+    docs = spark.range(20_000).selectExpr("1L AS doc_id", "concat('text ', id % 5000) AS text")
+    sizes = []
+    monkeypatch.setattr(toxicity, "SAMPLE_DOCS", 300)
+    monkeypatch.setattr(toxicity, "sample_bags", lambda texts: sizes.append(len(texts)) or toxicity.bags(texts))
+    monkeypatch.setattr(toxicity, "fit", lambda bag, labels: None)
+    toxicity.train(docs, spark.createDataFrame([(1, 1)], "doc_id long, toxic int"), F.lit(True))
+    assert sizes == [300]
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)

@@ -36,6 +36,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def length_prior(text: Column, most: float = MOST_COPIES) -> Column:
+    """The rate of a document before balancing, by its length in bytes.
+
+    Fragments count half as much as ordinary documents, long ones, whose words
+    stand in a wider context, half as much again.
+    """
+    size = F.coalesce(F.octet_length(text), F.lit(0))
+    return F.when(size < 500, most / 4).when(size < 10_000, most / 2).otherwise(most * 3 / 4)
+
+
 def source_targets(sizes: DataFrame, weights=SOURCE_WEIGHTS, share: float = TOTAL_SHARE,
                    most: float = MOST_COPIES) -> DataFrame:
     """source, source_size, target from one row of (source, source_size) per source.
@@ -126,14 +136,14 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Returns the id, ``text_hash``, ``size`` (words), ``source_size``,
     ``target`` (words of its source), ``copies`` and ``taken`` (words, repeats
     counted).  ``prior`` is the rate a document has before balancing, between
-    0 and ``most``; by default all are alike.  A null source is a source of
+    0 and ``most``; by default :func:`length_prior`.  A null source is a source of
     its own.  Documents without words are never taken.  Reruns agree.
     """
-    half = F.lit(most / 2) if prior is None else prior
+    before = length_prior(docs[text_col], most) if prior is None else prior
     rows = cut_lineage(docs.select(
         docs[id_col].alias("id"), docs[source_col].alias("source"),
         word_count(docs[text_col]).alias("size"), F.xxhash64(docs[text_col]).alias("text_hash"),
-        F.log(half / (F.lit(float(most)) - half)).alias("tilt")))
+        F.log(before / (F.lit(float(most)) - before)).alias("tilt")))
     mass = cut_lineage(rows.groupBy("source", "tilt").agg(
         F.sum("size").alias("words"), F.count(F.lit(1)).alias("n")))
     targets = cut_lineage(source_targets(

@@ -17,6 +17,9 @@ still holds whole symbols that its own words decide.
    segments, all but the first are repeats.
 3. Where different segments share a symbol, a repeated passage begins or ends.
    The windows of one copy of each such segment are compared one by one.
+
+Segments and windows are compared by two independent hashes of 64 bits, as one
+would take different passages for equal in a very large corpus.
 """
 
 from __future__ import annotations
@@ -25,9 +28,10 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .groups import join_groups
 from .spans import broadcast_lists, row_key, spans_of, with_spans
 from .stored import stored
 from .texts import BASE, Joined, Rolling, mix, sliding_minimum, text_slices
@@ -130,7 +134,7 @@ def earlier_spans(docs: DataFrame, id_col: str, text_col: str, window: int = WIN
     place = F.struct("id", "row", "place")
     distinct = stored(shared.groupBy("symbol", "whole")
                       .agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")))
-    copies = (shared.join(distinct.where("n > 1").select("symbol", "whole", "first"), ["symbol", "whole"])
+    copies = (join_groups(shared, distinct.where("n > 1"), ["symbol", "whole"])
               .where(place > F.col("first"))
               .select("row", F.shiftright("place", 16).alias("start"),
                       (F.shiftright("place", 16) + F.col("place").bitwiseAND(F.lit(65535)) + window)
@@ -144,7 +148,8 @@ def earlier_spans(docs: DataFrame, id_col: str, text_col: str, window: int = WIN
         for rows, slice_texts in text_slices(batches):
             joined = Joined(slice_texts)
             begins, ends, owner = joined.words()
-            rolling = Rolling(joined.hashes(begins, ends))
+            hashes = joined.hashes(begins, ends)
+            both = Rolling(hashes), Rolling(mix(hashes + BASE))
             lists = rows.column(3)
             places = lists.flatten().to_numpy()
             text = np.repeat(np.arange(rows.num_rows), np.diff(lists.offsets.to_numpy()))
@@ -154,14 +159,16 @@ def earlier_spans(docs: DataFrame, id_col: str, text_col: str, window: int = WIN
             at = start + np.searchsorted(owner, text)
             text = pa.array(text)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rolling.hashes(at, at + window).view(np.int64)), rows.column(0).take(text),
-                 rows.column(1).take(text), pa.array(start)], names=["words", "id", "row", "start"])
-
-    in_order = Window.partitionBy("words").orderBy("id", "row", "start")
-    borders = (texts.join(broadcast_lists(asked, "asked"), F.col("row") == F.col("asked_row"))
-               .select("id", "row", "text", "asked")
-               .mapInArrow(windows, f"words long, id {kind}, row long, start long")
-               .withColumn("place", F.rank().over(in_order)).where("place > 1")
+                [*(pa.array(r.hashes(at, at + window).view(np.int64)) for r in both), rows.column(0).take(text),
+                 rows.column(1).take(text), pa.array(start)], names=["words", "check", "id", "row", "start"])
+
+    alike, where = ["words", "check"], F.struct("id", "row", "start")
+    single = stored(texts.join(broadcast_lists(asked, "asked"), F.col("row") == F.col("asked_row"))
+                    .select("id", "row", "text", "asked")
+                    .mapInArrow(windows, f"words long, check long, id {kind}, row long, start long"))
+    earliest = stored(single.groupBy(alike).agg(F.count(F.lit(1)).alias("n"), F.min(where).alias("first"))
+                      .where("n > 1"))
+    borders = (join_groups(single, earliest, alike).where(where > F.col("first"))
                .select("row", "start", (F.col("start") + window).alias("stop")))
     return copies.union(borders)
 

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .groups import join_groups
 from .spans import broadcast_lists, row_key, spans_of, with_spans
 from .stored import stored
 from .texts import Joined, mix, sliding_minimum, text_slices
@@ -192,15 +193,14 @@ def repeated_spans(docs: DataFrame, row: Column, text_col: str = "text", length:
 
     texts = docs.select(row.alias("row"), docs[text_col].alias("text"))
     found = stored(texts.mapInArrow(cut, "row long, place long, anchor long, whole long"))
-    # Stored, so that the join has a shuffle of its own and can split a hot anchor.
     groups = stored(found.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-        .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")))
-    shared = stored(found.join(groups, "anchor"))
+        .where("n > 1").select("anchor", "n", (F.col("low") != F.col("high")).alias("mixed")))
+    shared = stored(join_groups(found, groups, ["anchor"]).drop("n"))
     distinct = stored(shared.where("mixed").groupBy("anchor", "whole").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "place")).alias("one")))
-    equal = shared.where("mixed").join(distinct.where("n > 1").select("anchor", "whole"),
-                                       ["anchor", "whole"])
+    equal = join_groups(shared.where("mixed"), distinct.where("n > 1").select("anchor", "whole", "n"),
+                        ["anchor", "whole"])
     span = [F.col("row"), F.shiftright("place", 16).alias("start"),
             (F.shiftright("place", 16) + F.col("place").bitwiseAND(F.lit(255)) + length).alias("stop")]
     whole = shared.where("NOT mixed").select(*span).union(equal.select(*span))

@@ -135,15 +135,17 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, id_col: str = "
     known = (labels.select(labels[id_col].alias("id"), labels[label_col].alias("label"))
              .where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label")))
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).where(may_learn)
-    by_hash = [F.xxhash64("id"), F.col("id")]
+    by_hash = [F.xxhash64("id"), F.col("id"), F.col("digest")]
     in_turn = [F.greatest("size", F.lit(LONG_BYTES)), *by_hash]
     so_far = Window.orderBy(*in_turn).rowsBetween(Window.unboundedPreceding, 0)
-    sample = (rows.select("id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+    # A row is an id with its text: an id with very many rows takes one place for each text.
+    rows = rows.withColumn("digest", F.xxhash64("text"))
+    sample = (rows.select("id", "digest", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")).distinct()
               .join(known, "id").orderBy(*in_turn).limit(SAMPLE_DOCS)
               .withColumn("bytes", F.sum("size").over(so_far)).where(F.col("bytes") <= SAMPLE_BYTES)
-              .groupBy("id").agg(F.first("label").alias("label")))
-    found = rows.join(F.broadcast(sample), "id").orderBy(*by_hash, F.xxhash64("text")).select(
-        "label", "text").toArrow()
+              .select("id", "digest", "label"))
+    found = (rows.join(F.broadcast(sample), ["id", "digest"]).dropDuplicates(["id", "digest"])
+             .orderBy(*by_hash).select("label", "text").toArrow())
     texts = [(t or "").encode() for t in found.column("text").to_pylist()]
     return fit(sample_bags(texts), found.column("label").to_numpy()) if texts else \
         np.zeros(2**FEATURE_BITS + 1)
