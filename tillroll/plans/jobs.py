@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..operators import addresses as A
 from ..operators import catalogue as C
 from ..operators import categories as CT
+from ..operators import communities as CM
 from ..operators import graph as GR
 from ..operators import integrity as I
 from ..operators import keys as K
@@ -489,6 +490,10 @@ def co_purchase_rank_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return GR.co_purchase_rank(load_shop(spark, base_dir).order_lines)
 
 
+def product_communities_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CM.product_communities(load_shop(spark, base_dir).order_lines)
+
+
 def similar_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return GR.similar_products(load_shop(spark, base_dir).order_lines)
 
