@@ -241,14 +241,15 @@ def test_an_id_with_very_many_rows_stays_within_the_sample(spark, monkeypatch):
     assert sizes == [300]
 
 
-def test_neighbours_reach_the_recall(spark):
+@pytest.mark.parametrize("shard_vectors", [(400, 400), (10, 1000)])
+def test_neighbours_reach_the_recall(spark, shard_vectors):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
     vectors[200:700] = vectors[200]
     odd = [(5000, None), (5001, [0.0] * 16), (5002, [float("nan")] * 16), (5003, [None] * 16), (None, [1.0] * 16)]
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + odd,
                                   "vec_id long, embedding array<float>")
-    found = neighbours.nearest(table, table["vec_id"] % 50 == 0, shard_vectors=400).collect()
+    found = neighbours.nearest(table, table["vec_id"] % 50 == 0, shard_vectors=shard_vectors).collect()
     units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
     hits = 0
     for q in range(0, 1500, 50):

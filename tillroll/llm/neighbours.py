@@ -6,6 +6,10 @@ proposes neighbours, and pruning keeps an edge only if no kept neighbour is
 clearly closer to its end, which leaves diverse edges, some of them long.
 Queries visit every shard with a beam search; the best of all shards win.
 
+Every query costs a search in every shard, while a larger graph takes longer to
+build and misses a little more.  So shards grow with the number of queries,
+between two fixed sizes.
+
 A task holds one shard and a batch of queries.  Equal vectors are one node, so
 a very common vector neither fills a shard nor bends the graph.
 """
@@ -19,7 +23,8 @@ from pyspark.sql import functions as F
 
 from .stored import stored
 
-SHARD_VECTORS = 8_192
+# A shard's vectors, if there are few queries and if there are many.
+SHARD_VECTORS = 8_192, 32_768
 DEGREE = 40
 BEAM = 64
 RELAXED = 1.2**2
@@ -140,12 +145,13 @@ class Shard:
 
 
 def nearest(table: DataFrame, asked: Column, id_col: str = "vec_id", vector_col: str = "embedding",
-            k: int = 5, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
+            k: int = 5, shard_vectors: tuple[int, int] = SHARD_VECTORS) -> DataFrame:
     """query_id, rank, id and score: the ``k`` nearest rows for each row that ``asked`` selects.
 
     Nearness is the cosine in double precision, ties go to the smaller id; a
     query is never its own neighbour.  Rows with a null id or an unusable
     vector take no part, and vectors of different lengths never meet.
+    ``shard_vectors`` has the smallest and the largest size of a shard.
     """
     rows = table.select(table[id_col].cast("long").alias("id"), asked.alias("asked"),
                         table[vector_col].cast("array<double>").alias("vector")).where(
@@ -154,7 +160,8 @@ def nearest(table: DataFrame, asked: Column, id_col: str = "vec_id", vector_col:
     nodes = stored(rows.select("id", "vector").distinct().withColumn("n", F.row_number().over(alike))
                    .where(F.col("n") <= k + 1).groupBy("vector")
                    .agg(F.sort_array(F.collect_list("id")).alias("owners")))
-    shards = max(1, -(-nodes.count() // shard_vectors))
+    least, most = shard_vectors
+    shards = max(1, -(-nodes.count() // min(most, max(least, rows.where("asked").count()))))
     dims = F.size("vector").alias("dims")
     placed = nodes.select(dims, F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"),
                           F.lit(0).alias("query"), "owners", "vector")
