@@ -117,9 +117,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     signed = lambda mask: mask - 2**64 if mask >= 2**63 else mask
     keys = [F.struct(F.lit(i).alias("choice"), value.bitwiseAND(F.lit(signed(m))).alias("agree"))
             for i, (_, _, m) in enumerate(_byte_choices())]
-    # Spread first: every fingerprint becomes 28 rows.
+    # Spread first: every fingerprint becomes 28 rows.  By a hash of the value: Spark would leave out
+    # a shuffle by the value itself, which already deals the distinct values to a few merged tasks.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = (prints.repartition(tasks, value).select(value.alias("value"), F.explode(F.array(*keys)).alias("key"))
+    buckets = (prints.repartition(tasks, F.xxhash64(value)).select(value.alias("value"), F.explode(F.array(*keys)).alias("key"))
                .groupBy("key.choice", "key.agree").agg(F.collect_list("value").alias("members"))
                .where(F.size("members") > 1).select("members"))
 
