@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (bpe, mixing, neighbours, pages, recompression, repetition, sharding,
                           simhash, suffixes, toxicity)
+from tillroll.llm.spans import row_key
 
 SCHEMA = "doc_id long, text string, source string, n_words int, `_spans` string"
 
@@ -71,6 +72,45 @@ def test_repeated_strings_match_brute_force(docs, empty, rows):
     assert cut.columns == docs.columns and cut.count() == len(rows)
 
 
+def test_the_first_copy_of_a_string_stays(docs, empty):
+    rows = docs.select(row_key(docs), "doc_id", "text").collect()
+    first = {}
+    for key, _, text in sorted(rows, key=lambda r: r[0]):
+        t = (text or "").encode()
+        for i in range(len(t) - 199):
+            first.setdefault(t[i:i + 200], (key, i))
+    want, removed = Counter(), 0
+    for key, doc_id, text in rows:
+        t = (text or "").encode()
+        gone = bytearray(len(t))
+        for i in range(len(t) - 199):
+            if first[t[i:i + 200]] != (key, i):
+                gone[i:i + 200] = b"\1" * 200
+        kept = bytes(b for b, g in zip(t, gone) if not g).decode("utf-8", "ignore")
+        want[(doc_id, None if text is None else kept)] += 1
+        removed += sum(gone)
+    assert removed
+    assert as_set(suffixes.without_repeats(docs, keep_first=True).select("doc_id", "text")) == want
+    assert suffixes.without_repeats(empty, keep_first=True).count() == 0
+
+
+def test_first_windows_are_found_across_blocks_of_the_queue(tmp_path):
+    rng = np.random.default_rng(2)
+    n, length, reach = 300, 6, 3
+    right = rng.integers(97, 99, (n, length)).astype(np.uint8)
+    left = rng.integers(97, 99, (n, reach)).astype(np.uint8)
+    places = rng.permutation(n)
+    marks = np.zeros((n, reach + 1), bool)
+    suffixes.repeated_windows(right, np.full(n, length), left, np.full(n, reach), marks,
+                              str(tmp_path), limit=7, places=places)
+    for distance in range(reach + 1):
+        windows = [bytes(left[i, :distance][::-1]) + bytes(right[i, :length - distance]) for i in range(n)]
+        first = {}
+        for i in np.argsort(places):
+            first.setdefault(windows[i], i)
+        assert marks[:, distance].tolist() == [first[w] != i for i, w in enumerate(windows)]
+
+
 def test_tuples_leave_in_order_from_disk(tmp_path):
     rng = np.random.default_rng(1)
     byte = rng.integers(0, 9, 1000).astype(np.int16)

@@ -133,12 +133,16 @@ def _common_prefixes(rows: np.ndarray, sizes: np.ndarray, order: np.ndarray) ->
 
 def repeated_windows(right: np.ndarray, right_sizes: np.ndarray, left: np.ndarray,
                      left_sizes: np.ndarray, marks: np.ndarray, folder: str,
-                     limit: int = QUEUE_TUPLES) -> None:
+                     limit: int = QUEUE_TUPLES, places: np.ndarray | None = None) -> None:
     """Set marks[i, o] where the window o bytes left of anchor i repeats.
 
     ``right`` holds the bytes from each anchor on, as many as a window has;
-    ``left`` the bytes before it, nearest first.  Both are padded.
+    ``left`` the bytes before it, nearest first.  Both are padded.  With
+    ``places``, a permutation that says which anchor comes first, the first of
+    equal windows stays unmarked.
     """
+    if places is not None:
+        item_at = np.argsort(places)
     length = right.shape[1]
     order = np.argsort(right.view(f"S{length}").ravel(), kind="stable")
     common = _common_prefixes(right, right_sizes, order)
@@ -148,7 +152,7 @@ def repeated_windows(right: np.ndarray, right_sizes: np.ndarray, left: np.ndarra
         # Ranks of one class have enough in common to the right of the anchor.
         classes = np.cumsum(common < length - distance)
         following = TupleQueue(folder, limit)
-        last, lasts, number = None, None, 0
+        last, lasts, number, lead = None, None, 0, -1
         for byte, rank, before in queue.drain():
             new = np.ones(len(rank), bool)
             new[1:] = (byte[1:] != byte[:-1]) | (before[1:] != before[:-1])
@@ -158,11 +162,21 @@ def repeated_windows(right: np.ndarray, right_sizes: np.ndarray, left: np.ndarra
             item = order[rank]
             twin = np.zeros(len(rank), bool)
             twin[1:] = ~new[1:] & (kind[1:] == kind[:-1])
-            if lasts is not None and not new[0] and kind[0] == lasts[0]:
-                twin[0] = True
-                marks[lasts[1], distance] = True
-            marks[item[twin], distance] = True
-            marks[item[:-1][twin[1:]], distance] = True
+            twin[0] = lasts is not None and not new[0] and kind[0] == lasts[0]
+            if places is None:
+                if twin[0]:
+                    marks[lasts[1], distance] = True
+                marks[item[twin], distance] = True
+                marks[item[:-1][twin[1:]], distance] = True
+            else:
+                group = np.cumsum(~twin) - (not twin[0])
+                leads = np.minimum.reduceat(places[item], np.flatnonzero(np.diff(group, prepend=-1)))
+                if twin[0]:
+                    # The group began in the block before: one of the two leads is a later copy.
+                    marks[item_at[max(lead, leads[0])], distance] = True
+                    leads[0] = min(lead, leads[0])
+                marks[item[places[item] != leads[group]], distance] = True
+                lead = leads[-1]
             last, lasts, number = (byte[-1], before[-1]), (kind[-1], item[-1]), int(ids[-1])
             on = left_sizes[item] > distance
             if on.any():
@@ -175,10 +189,12 @@ def _pack(start: np.ndarray, anchor: np.ndarray, count: np.ndarray) -> np.ndarra
 
 
 def repeated_spans(docs: DataFrame, row: Column, text_col: str = "text", length: int = LENGTH,
-                   k: int = ANCHOR_BYTES) -> DataFrame:
+                   k: int = ANCHOR_BYTES, keep_first: bool = False) -> DataFrame:
     """row, start, stop: byte ranges of repeated strings; ranges may overlap.
 
-    ``row`` is a 64-bit key of the row; equal keys mean equal rows.
+    ``row`` is a 64-bit key of the row; equal keys mean equal rows.  With
+    ``keep_first``, the first of equal strings is left out, in the order of
+    row keys and then of places in the text.
     """
     if not 0 < k <= length <= k + 255:
         raise ValueError("a window must hold an anchor at no more than 256 places")
@@ -197,16 +213,23 @@ def repeated_spans(docs: DataFrame, row: Column, text_col: str = "text", length:
         F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
         .where("n > 1").select("anchor", "n", (F.col("low") != F.col("high")).alias("mixed")))
     shared = stored(join_groups(found, groups, ["anchor"]).drop("n"))
-    distinct = stored(shared.where("mixed").groupBy("anchor", "whole").agg(
+    # Without a first copy to keep, anchors whose segments are all equal need no further look.
+    compared = shared if keep_first else shared.where("mixed")
+    distinct = stored(compared.groupBy("anchor", "whole", "mixed").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "place")).alias("one")))
-    equal = join_groups(shared.where("mixed"), distinct.where("n > 1").select("anchor", "whole", "n"),
+    equal = join_groups(compared, distinct.where("n > 1").select("anchor", "whole", "n", "one"),
                         ["anchor", "whole"])
     span = [F.col("row"), F.shiftright("place", 16).alias("start"),
             (F.shiftright("place", 16) + F.col("place").bitwiseAND(F.lit(255)) + length).alias("stop")]
-    whole = shared.where("NOT mixed").select(*span).union(equal.select(*span))
-
-    asked = (distinct.groupBy(F.col("one.row").alias("asked_row"))
-             .agg(F.collect_list(F.struct("anchor", "one.place", (F.col("n") == 1).alias("single")))
+    if keep_first:
+        whole = equal.where(F.struct("row", "place") != F.col("one")).select(*span)
+    else:
+        whole = shared.where("NOT mixed").select(*span).union(equal.select(*span))
+
+    # The sort decides for the copy it gets, unless all copies are to go anyway.
+    single = F.lit(True) if keep_first else F.col("n") == 1
+    asked = (distinct.where("mixed").groupBy(F.col("one.row").alias("asked_row"))
+             .agg(F.collect_list(F.struct("anchor", "one.place", single.alias("single")))
                   .alias("asked")))
 
     def extract(batches):
@@ -229,11 +252,11 @@ def repeated_spans(docs: DataFrame, row: Column, text_col: str = "text", length:
               .select("row", "text", "asked")
               .mapInArrow(extract, "anchor long, row long, place long, single boolean, bytes binary"))
     borders = pieces.repartition("anchor").mapInArrow(
-        lambda batches: _sort_shard(batches, length, k), "row long, start long, stop long")
+        lambda batches: _sort_shard(batches, length, k, keep_first), "row long, start long, stop long")
     return whole.union(borders)
 
 
-def _sort_shard(batches, length: int, k: int):
+def _sort_shard(batches, length: int, k: int, keep_first: bool):
     """Spans of the repeated windows of one shard of segments; texts wait on disk."""
     reach = length - k
     with tempfile.TemporaryDirectory() as folder:
@@ -262,8 +285,9 @@ def _sort_shard(batches, length: int, k: int):
         marks = np.memmap(names[2], bool, "w+", shape=(n, reach + 1))
         left = np.memmap(names[1], np.uint8, "r", shape=(n, reach)) if reach else \
             np.zeros((n, 0), np.uint8)
+        places = np.argsort(np.lexsort((place, row))) if keep_first else None
         repeated_windows(np.memmap(names[0], np.uint8, "r", shape=(n, length)), right_sizes, left,
-                         anchors, marks, folder)
+                         anchors, marks, folder, places=places)
         for at in range(0, n, 50_000):
             item, distance = np.nonzero(marks[at:at + 50_000] & single[at:at + 50_000, None])
             item += at
@@ -311,9 +335,12 @@ def repeat_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def without_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH,
-                    k: int = ANCHOR_BYTES) -> DataFrame:
+                    k: int = ANCHOR_BYTES, keep_first: bool = False) -> DataFrame:
     """``docs`` with repeated strings cut from the text; all rows and columns stay.
 
+    With ``keep_first``, a string is cut only where it also starts in a row with
+    a smaller key (a hash of all columns) or earlier in the same text, so one
+    copy of a passage stays.  Equal rows have one key and keep the same parts.
     Where a cut splits a character, its remaining bytes go too.
     """
     def run(batches):
@@ -326,5 +353,5 @@ def without_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGT
             columns = [text if i == at else rows.column(i) for i in range(rows.num_columns - 1)]
             yield pa.RecordBatch.from_arrays(columns, names=rows.schema.names[:-1])
 
-    spans = repeated_spans(docs, row_key(docs), text_col, length, k)
+    spans = repeated_spans(docs, row_key(docs), text_col, length, k, keep_first)
     return with_spans(docs, spans).mapInArrow(run, docs.schema)
