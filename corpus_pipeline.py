@@ -25,8 +25,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without strings of 200 bytes that also occur elsewhere."""
-    cut = suffixes.without_repeats(docs)
+    """Documents without later copies of strings of 200 bytes; the first copy of each stays."""
+    cut = suffixes.without_repeats(docs, keep_first=True)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cut
