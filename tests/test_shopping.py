@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.operators import payments as PY
@@ -48,3 +50,15 @@ def test_any_range_of_days_is_answered_and_an_empty_one_has_no_buyers(spark):
                            (DATE'2024-01-03', DATE'2024-01-02') AS t(from_day, to_day)""")
     found = SH.buyers_in_period(SH.daily_buyers(orders), periods).orderBy("from_day").collect()
     assert [r["buyers"] for r in found] == [3, 0, 0]
+
+
+def test_rivals_are_counted_without_listing_pairs():
+    rng = np.random.default_rng(5)
+    rows = []
+    for product in range(40):
+        times = np.sort(rng.choice(60, 2 * rng.integers(1, 8), replace=False))
+        ends = times[1::2] if product % 2 else np.append(times[2::2], 60)  # cuts that touch the next one
+        rows += [(1, product, int(a), int(b)) for a, b in zip(times[::2], ends)]
+    table = pa.Table.from_pylist([dict(zip(("category_id", "product_id", "cut_from", "cut_to"), row)) for row in rows])
+    want = [len({q for _, q, c, d in rows if q != p and a < d and c < b}) for _, p, a, b in rows]
+    assert PR.rivals_of(table)["rivals"].to_pylist() == want

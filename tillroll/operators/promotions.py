@@ -6,6 +6,11 @@ and moment; of several changes at the same moment, the last one applied counts.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +20,10 @@ from .feeds import SQL_PRELUDE, current_headers, distinct_lines
 from .prices import PRICE_LOG_SQL, capture_price_changes, prices_in_force
 from .timelines import micros, with_neighbours
 
+# The count of rivals is pickled by value, so workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 UNTIL = "2025-01-01 00:00:00"
-BIN_DAYS = 30
 PRIOR_WEIGHT = 30.0
 
 
@@ -47,28 +54,56 @@ def price_cuts(products: DataFrame, price_updates: DataFrame, until=UNTIL) -> Da
                     F.least("after.changed_at", end).alias("cut_to"), "selling_price"))
 
 
-def overlapping_price_cuts(products: DataFrame, price_updates: DataFrame, until=UNTIL,
-                           bin_days: int = BIN_DAYS) -> DataFrame:
+def below(ranks: np.ndarray, start: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """How many of ``ranks[start:]`` are below ``limit``, for each start and limit.
+
+    ``ranks`` holds 0, 1, ... in any order.  They are dealt out by one binary digit
+    after the other, the highest first, which takes n log n steps for n questions.
+    """
+    end, found = np.full(len(start), len(ranks)), np.zeros(len(start), np.int64)
+    for digit in reversed(range(len(ranks).bit_length())):
+        high = (ranks >> digit & 1).astype(bool)
+        low_before = np.concatenate([[0], np.cumsum(~high)])
+        low_start, low_end = low_before[start], low_before[end]
+        passed = (limit >> digit & 1).astype(bool)
+        found += np.where(passed, low_end - low_start, 0)
+        start = np.where(passed, low_before[-1] + start - low_start, low_start)
+        end = np.where(passed, low_before[-1] + end - low_end, low_end)
+        ranks = np.concatenate([ranks[~high], ranks[high]])
+    return found
+
+
+def rivals_of(cuts: pa.Table) -> pa.Table:
+    """The cuts of one category with ``rivals``, the other products cut at the same time.
+
+    Cuts of one product don't overlap.  So a rival with several cuts during this
+    one has all breaks between them during it as well, and the number of rivals
+    is that of overlapping cuts less that of such breaks.
+    """
+    product, start, end = (cuts[c].to_numpy() for c in ("product_id", "cut_from", "cut_to"))
+    overlapping = np.searchsorted(np.sort(start), end) - np.searchsorted(np.sort(end), start, "right")
+    order = np.lexsort((start, product))
+    same = product[order][1:] == product[order][:-1]
+    break_from, break_to = end[order][:-1][same], start[order][1:][same]
+    by_start = np.argsort(break_from)
+    ranks = np.empty(len(by_start), np.int64)
+    ranks[np.argsort(break_to[by_start])] = np.arange(len(by_start))
+    breaks = below(ranks, np.searchsorted(break_from[by_start], start, "right"),
+                   np.searchsorted(np.sort(break_to), end))
+    return cuts.drop_columns("cut_to").append_column("rivals", pa.array(overlapping - breaks - 1, pa.int64()))
+
+
+def overlapping_price_cuts(products: DataFrame, price_updates: DataFrame, until=UNTIL) -> DataFrame:
     """Every price cut with ``rivals``: other products of its category cut at the same time.
 
-    An interval join over time bins: a cut is listed in each bin that it
-    touches, cuts meet within a category and bin, and a pair counts in the bin
-    where its overlap begins.
+    The rivals are counted per category without listing pairs of cuts, whose
+    number grows with the square of the cuts.
     """
     cuts = cut_lineage(price_cuts(products, price_updates, until))
-    width = bin_days * 86_400_000_000
-    first, last = F.floor(micros("cut_from") / F.lit(width)), F.floor((micros("cut_to") - 1) / F.lit(width))
-    binned = cuts.select("category_id", "product_id", "cut_from", "cut_to", first.alias("first_bin"),
-                         F.explode(F.sequence(first, last)).alias("bin"))
-    other = binned.select("category_id", "bin", F.col("product_id").alias("rival"),
-                          F.col("cut_from").alias("rival_from"), F.col("cut_to").alias("rival_to"),
-                          F.col("first_bin").alias("rival_bin"))
-    rivals = (binned.join(other, ["category_id", "bin"])
-              .where("product_id <> rival AND cut_from < rival_to AND rival_from < cut_to")
-              .where("bin = greatest(first_bin, rival_bin)")
-              .select("product_id", "cut_from", "rival").distinct()
-              .groupBy("product_id", "cut_from").agg(F.count(F.lit(1)).alias("rivals")))
-    return (cuts.join(rivals, ["product_id", "cut_from"], "left")
+    key = ["category_id", "product_id", "cut_from"]
+    rivals = (cuts.where("category_id IS NOT NULL").select(*key, "cut_to").distinct().groupBy("category_id")
+              .applyInArrow(rivals_of, "category_id long, product_id long, cut_from timestamp_ntz, rivals long"))
+    return (cuts.join(rivals, key, "left")
             .select("product_id", "category_id", "cut_from", "cut_to", "selling_price",
                     F.coalesce("rivals", F.lit(0)).cast("bigint").alias("rivals")))
 
