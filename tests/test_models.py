@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import models as MD
 from tillroll.plans import jobs as J
+from tillroll.schema import TABLES
 from tillroll.sources.tables import load_shop
 
 from conftest import data_dir
@@ -161,3 +162,15 @@ def test_churn_without_history(spark):
     assert MD.churn_prediction(shop.shop_orders.limit(0), shop.order_lines).count() == 0
     first = MD.churn_prediction(shop.shop_orders, shop.order_lines, cutoff="2023-01-20 00:00:00")
     assert first.where("churn_probability NOT BETWEEN 0 AND 1 OR churn_probability IS NULL").count() == 0
+
+
+def test_a_series_is_one_row_and_needs_no_group_in_python(spark):
+    day = lambda n: dt.datetime(2024, 1, 1 + n)
+    orders = spark.createDataFrame([(o, None, 1, day(7 * o), 1, day(7 * o), day(7 * o)) for o in range(3)],
+                                   TABLES["shop_orders"])
+    lines = spark.createDataFrame([(1, 0, 5, 2, day(0)), (2, 2, 5, 3, day(0)), (3, 1, 6, 4, day(0))], TABLES["order_lines"])
+    products = spark.createDataFrame([(5, 1), (6, 1)], "product_id long, category_id long")
+    assert {r.product_id: r.series for r in MD.unit_series(orders, lines, products).collect()} == {
+        5: [2, 0, 3], 6: [0, 4, 0]}
+    found = MD.demand_forecast(orders, lines, products)
+    assert {r.week for r in found.collect()} == {day(14).date() + dt.timedelta(days=7 * w) for w in range(1, 9)}
