@@ -68,3 +68,11 @@ def test_itemsets_and_rules_match_sql(scale, spark):
     assert_same_rows(sets, con, M.FREQUENT_ITEMSETS_SQL)
     assert_same_rows(J.association_rules_job(spark, path), con, M.ASSOCIATION_RULES_SQL,
                      float_tol=1e-9)
+
+
+def test_only_popular_products_get_a_sketch(spark):
+    lines = spark.range(20_000).selectExpr("id AS order_id", "id % 20 AS product_id")
+    orders = spark.range(20_000).selectExpr("id AS order_id", "id AS shopper_id", "timestamp_ntz'2024-01-01' AS updated_at")
+    assert {r.buyers for r in M.approx_distinct_buyers(lines, orders).collect()} == {1000}
+    sketched = M.approx_distinct_buyers(lines, orders, sketched_lines=500).collect()
+    assert len(sketched) == 20 and all(abs(r.buyers - 1000) <= 100 for r in sketched)

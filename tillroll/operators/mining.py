@@ -19,14 +19,29 @@ from .orders import recompute_order_totals
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_distinct_buyers(order_lines: DataFrame, shop_orders: DataFrame,
-                           rsd: float = 0.02) -> DataFrame:
-    """product_id, buyers: approximate distinct shoppers per product (HyperLogLog++)."""
+# Products with more order lines than this get a sketch.
+SKETCHED_LINES = 10_000
+
+
+def approx_distinct_buyers(order_lines: DataFrame, shop_orders: DataFrame, rsd: float = 0.02,
+                           sketched_lines: int = SKETCHED_LINES) -> DataFrame:
+    """product_id, buyers: approximate distinct shoppers per product (HyperLogLog++).
+
+    A sketch takes several kilobytes however few shoppers it has seen, so only
+    popular products get one.  The buyers of the others are counted exactly.
+    """
     buyers = (current_headers(shop_orders, ["shopper_id"]).where(F.col("shopper_id").isNotNull())
               .select("order_id", "shopper_id"))
-    return (order_lines.select("order_id", "product_id").join(buyers, "order_id")
-            .groupBy("product_id")
-            .agg(F.approx_count_distinct("shopper_id", rsd).alias("buyers")))
+    popular = (order_lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
+               .where(F.col("_lines") > sketched_lines)
+               .select("product_id", F.lit(True).alias("_popular")))
+    bought = (order_lines.select("order_id", "product_id").join(buyers, "order_id")
+              .join(F.broadcast(popular), "product_id", "left"))
+    sketched = (bought.where("_popular").groupBy("product_id")
+                .agg(F.approx_count_distinct("shopper_id", rsd).alias("buyers")))
+    counted = (bought.where("_popular IS NULL").select("product_id", "shopper_id").distinct()
+               .groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")))
+    return sketched.union(counted)
 
 
 def approx_order_value_quantiles(shop_orders: DataFrame, order_lines: DataFrame,
