@@ -221,3 +221,13 @@ def test_current_prices_after_the_stream_equal_the_batch_catalogue(spark):
     cols = ["product_id", "delivery_price", "selling_price"]
     assert sorted(map(tuple, streamed.select(*cols).collect()), key=repr) == sorted(
         map(tuple, batch.select(*cols).collect()), key=repr)
+
+
+def test_a_new_stream_keeps_its_state_on_disk_in_any_session(spark):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    run = tempfile.mkdtemp(prefix="stream-state-")
+    settings = ST.StreamSettings(out_dir=os.path.join(run, "out"), checkpoint_dir=os.path.join(run, "checkpoint"))
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    ST.run_to_end(ST.start_order_lines(ST.stream_table(spark, data_dir("sf0.001"), "order_lines"), settings))
+    with open(os.path.join(settings.checkpoint_dir, "offsets", "0")) as log:
+        assert "RocksDBStateStoreProvider" in log.read()
