@@ -91,3 +91,10 @@ def test_crowded_houses_match_brute_force(spark):
     want = groups_of([c[:5] for c in cards])
     assert len({person for person, _ in want.values()}) > 10
     assert found(PE.duplicate_shoppers(*nobody, signups, crowded=5, long_name=20)) == want
+
+
+def test_a_crowded_house_is_dealt_out_once(spark):
+    rows = [("mill row", 1, name, i) for i, name in enumerate(["anna berg", "ana berg", "otto stein", "olga wolf"])]
+    met = PE.similar_names(spark.createDataFrame(rows, "street string, number int, name string, id long"), crowded=1)
+    assert {frozenset(row) for row in met.collect()} == {frozenset((0, 1))}
+    assert "ReusedExchange" in met._jdf.queryExecution().executedPlan().toString()

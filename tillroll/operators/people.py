@@ -63,23 +63,31 @@ def similar_names(residents: DataFrame, crowded: int = CROWDED, long_name: int =
     sizes = residents.groupBy(HOUSE).agg(F.count(F.lit(1)).alias("names")).where("names > 1")
     sized = cut_lineage(residents.join(sizes, HOUSE))
 
-    def meet(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-        other = right.withColumnsRenamed({"name": "other", "id": "second"})
-        return (left.withColumnRenamed("id", "first").join(other, [*HOUSE, *on])
-                .where(F.col("name") != F.col("other"))
-                .where(F.levenshtein("name", "other", MAX_ERRORS) >= 0).select("first", "second"))
+    other = {"name": "other", "id": "second"}
+    alike = (F.col("name") != F.col("other")) & (F.levenshtein("name", "other", MAX_ERRORS) >= 0)
+    few, many = (sized.where(c).select(*HOUSE, "name", "id", F.xxhash64(*HOUSE, "name").alias("entry"))
+                 for c in (f"names <= {crowded}", f"names > {crowded}"))
+    neighbours = few.withColumnRenamed("id", "first").join(few.withColumnsRenamed(other).drop("entry"), HOUSE)
 
+    # A name has a hundred such strings and more, so only two numbers stand for each.
     def keyed(rows: DataFrame, keys: str) -> DataFrame:
-        return rows.select(*HOUSE, "name", "id", F.explode(F.array_distinct(F.expr(keys))).alias("text")).select(
-            *HOUSE, "name", "id", F.xxhash64("text").alias("key"))
+        return rows.select(*HOUSE, "entry", F.explode(F.array_distinct(F.expr(keys))).alias("text")).select(
+            F.xxhash64(*HOUSE, "text").alias("key"), "entry")
+
+    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right.withColumnRenamed("entry", "other_entry"), "key").where("entry <> other_entry").select(
+            F.least("entry", "other_entry").alias("entry"), F.greatest("entry", "other_entry").alias("other_entry"))
 
-    columns = [*HOUSE, "name", "id"]
-    few, many = (sized.where(c).select(columns) for c in (f"names <= {crowded}", f"names > {crowded}"))
     # Lengths overlap by two, so names on both sides of the limit meet too.
-    short = keyed(many.where(F.length("name") <= long_name + MAX_ERRORS), DELETIONS)
+    # Dealt out before it meets itself, so both sides share one shuffle.
+    short = keyed(many.where(F.length("name") <= long_name + MAX_ERRORS), DELETIONS).repartition("key")
     long = many.where(F.length("name") > long_name)
-    return (meet(few, few, []).union(meet(short, short, ["key"]))
-            .union(meet(keyed(long, THIRDS), keyed(long, HELD_THIRDS), ["key"])).distinct())
+    met = meet(short, short).union(meet(keyed(long, THIRDS), keyed(long, HELD_THIRDS))).distinct()
+    # The names and houses themselves decide, so equal hashes link nobody.
+    strangers = met.join(many.withColumnRenamed("id", "first"), "entry").join(
+        many.withColumnsRenamed(other | {"entry": "other_entry"}), ["other_entry", *HOUSE])
+    return neighbours.where(alike).select("first", "second").union(
+        strangers.where(alike).select("first", "second")).distinct()
 
 
 def duplicate_shoppers(shoppers: DataFrame, addresses: DataFrame, counter_signups: DataFrame,
