@@ -34,6 +34,27 @@ def test_recommendations_are_ten_ranked_products_per_shopper(spark, path):
     assert recs.join(lines, "product_id", "left_anti").count() == 0
 
 
+@pytest.mark.parametrize("leading", [30, 10_000])
+def test_best_items_are_those_of_a_full_search(spark, leading):
+    from pyspark.ml.recommendation import ALS
+    rng = np.random.default_rng(5)
+    # Made-up purchases: a few products sell well, most hardly at all.
+    bought = {(int(u), int(i)) for u, i in zip(rng.integers(0, 300, 4000), rng.zipf(1.3, 4000) % 900)}
+    ratings = spark.createDataFrame([(u, i, 1.0) for u, i in sorted(bought)], "_u int, _i int, _r float")
+    model = ALS(userCol="_u", itemCol="_i", ratingCol="_r", implicitPrefs=True, rank=8, maxIter=3, seed=1).fit(ratings)
+    wanted = {r["_u"]: [x.rating for x in r.recommendations] for r in model.recommendForAllUsers(10).collect()}
+    found = {}
+    for r in MD.best_items(model, 10, leading).orderBy("_u", "rank_no").collect():
+        found.setdefault(r["_u"], []).append(r)
+    assert found.keys() == wanted.keys()
+    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    for u, rows in found.items():
+        assert [r.rank_no for r in rows] == list(range(1, 11)) and len({r["_i"] for r in rows}) == 10
+        assert np.allclose([r.score for r in rows], wanted[u], atol=1e-5)
+        assert np.allclose([users[u] @ items[r["_i"]] for r in rows], wanted[u], atol=1e-5)
+
+
 def test_segments_cover_every_buying_shopper_once(spark, path):
     seg = J.shopper_segments_job(spark, path)
     assert seg.groupBy("shopper_id").count().where("count > 1").count() == 0
