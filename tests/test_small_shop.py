@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tillroll.operators import sales as S
+from tillroll.operators.feeds import distinct_lines
 from tillroll.operators.models import basket_completion_model
 from tillroll.operators.orders import recompute_order_totals
 from tillroll.operators.prices import capture_price_changes
@@ -122,6 +123,33 @@ def test_all_reports_are_published(spark, tmp_path):
     assert {"price_change_effect", "order_book_by_month_end"} <= set(counts)
 
 
+def test_reports_read_lines_that_are_priced_once(spark):
+    shop = small_shop(spark)
+    # Made up: a line sent twice, one without a quantity, an unknown product, an order without a date.
+    more = [ROWS["order_lines"][0], (20, 4, 1, None, DAY[3]), (21, 4, 99, 1, DAY[3]), (22, 6, 1, 1, DAY[5])]
+    changes = [(1, 1, DAY[2], Decimal(55), Decimal(120)), (2, 4, DAY[9], Decimal(1), Decimal(2))]
+    undated = (6, "uuid-6", 1, None, 5, DAY[5], DAY[5])
+    shop = shop.replace(
+        order_lines=spark.createDataFrame(ROWS["order_lines"] + more, TABLES["order_lines"]),
+        shop_orders=spark.createDataFrame(ROWS["shop_orders"] + [undated], TABLES["shop_orders"]),
+        price_updates=spark.createDataFrame(changes, TABLES["price_updates"]))
+    stored = shop.replace(order_lines=distinct_lines(shop.order_lines).localCheckpoint())
+    priced = PL.priced_lines(stored).localCheckpoint()
+    assert sorted((r.item_id, int(r.selling_price_in_force)) for r in priced.collect()) == [
+        (1, 100), (2, 100), (3, 60), (4, 110), (5, 120), (6, 60), (7, 150), (20, 120)]
+
+    shared = PL.report_frames(stored, facts=PL.sales_facts(stored, priced=priced), priced=priced)
+    for name, report in PL.report_frames(shop).items():
+        if name in ("sales_cube", "profit_by_month_at_order_time", "order_book_by_month_end", "profit_by_month"):
+            assert sorted(map(str, rows(shared[name]))) == sorted(map(str, rows(report))) != []
+
+
+def test_stored_distinct_lines_are_not_shuffled_again(spark):
+    stored = distinct_lines(small_shop(spark).order_lines).localCheckpoint()
+    plan = distinct_lines(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+
+
 @pytest.mark.parametrize("narrow", ["a", "b"])
 def test_every_file_of_a_table_is_checked(spark, tmp_path, narrow):
     folder = tmp_path / "features.parquet"
