@@ -107,6 +107,10 @@ def test_nightly_reports_know_only_accepted_orders_and_new_prices(spark, tmp_pat
         os.path.join(out, "derived", "current_orders")).collect()} == {1, 2, 3, 4}
     by_item = spark.read.parquet(os.path.join(out, "reports", "order_item_features_by_item"))
     assert by_item.count() == 1
+    # The lines are priced once, for accepted orders only, at the prices from before the updates.
+    priced = spark.read.parquet(os.path.join(out, "inputs", "priced_lines")).collect()
+    assert sorted((r.item_id, int(r.selling_price_in_force)) for r in priced) == [
+        (1, 100), (2, 100), (3, 60), (4, 110), (5, 100), (6, 60), (7, 150)]
 
 
 def test_all_reports_are_published(spark, tmp_path):
