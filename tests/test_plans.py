@@ -90,3 +90,12 @@ def test_hot_products_and_shoppers_can_be_split(spark):
     assert log.index("Join [product_id") < log.index("Window")
     assert re.search(r"hashpartitioning\(product_id#\d+L?, _blk", log)
     assert "FullOuter" not in pairs
+
+
+def test_sales_facts_reduce_the_headers_once(shop01):
+    from tillroll.plans.pipelines import sales_facts
+    plan = sales_facts(shop01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("max_by(") == 1 and "FullOuter" not in plan
+    # Order numbers and the texts of feature values stay out of joins and shuffles.
+    joined = [line for line in plan.splitlines() if "Join" in line or "Aggregate" in line]
+    assert joined and not any(re.search(r"order_uuid#|\bvalue#", line) for line in joined)

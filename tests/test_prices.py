@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.prices import PRICE_LOG_SQL, capture_price_changes
+from tillroll.operators.prices import PRICE_LOG_SQL, capture_price_changes, prices_in_force
 
 from conftest import assert_same_rows, rows_of
 
@@ -62,3 +62,36 @@ def test_unknown_and_empty_updates(spark):
         (3, 5, 5, None, 8), (4, 5, 6, 8, 8), (5, 6, 6, 8, 8)]
     assert rows_of(ch.rejects.select("seq", "reason")) == [(2, "unknown_product")]
     assert rows_of(ch.products.select("delivery_price", "selling_price")) == [(6, 8)]
+
+
+@pytest.fixture(scope="module")
+def price_tables(spark):
+    """A small made-up log, and a catalogue that lists product 2 twice."""
+    log = spark.createDataFrame(
+        [(1, 1, "2024-01-10 12:00:00", 11), (2, 1, "2024-01-10 12:00:00", 12), (3, 1, "2024-09-01 00:00:00", None),
+         (4, 1, None, 99), (5, 2, "2024-03-05 00:00:00", 25)],
+        "seq bigint, product_id bigint, changed_at string, selling_price int").withColumn(
+            "changed_at", F.col("changed_at").cast("timestamp_ntz"))
+    products = spark.createDataFrame([(1, 10), (2, 20), (2, 20), (3, None)], "product_id bigint, selling_price int")
+    return log, products
+
+
+@pytest.mark.parametrize("days", [1, 30, 3650])
+def test_prices_in_force_for_any_block_length(days, spark, price_tables):
+    asked = [(1, "2024-01-10 11:59:59", 10), (1, "2024-01-10 12:00:00", 12), (1, "2024-01-11 00:00:00", 12),
+             (1, "2024-08-31 23:59:59", 12), (1, "2024-09-01 00:00:00", None), (1, "2030-01-01 00:00:00", None),
+             (2, "1999-01-01 00:00:00", 20), (2, "2024-06-01 00:00:00", 25), (3, "2024-06-01 00:00:00", None),
+             (4, "2024-06-01 00:00:00", None), (None, "2024-06-01 00:00:00", None), (1, None, None)]
+    lookups = spark.createDataFrame([row[:2] for row in asked], "product_id bigint, at string").withColumn(
+        "at", F.col("at").cast("timestamp_ntz"))
+    found = prices_in_force(lookups, *price_tables, columns=("selling_price",), block_days=days)
+    # Rows without a product or a time have no price; a product listed twice answers twice.
+    wanted = [row for row in asked if row[0] and row[1] for _ in range(2 if row[0] == 2 else 1)]
+    assert rows_of(found.withColumn("at", F.col("at").cast("string"))) == rows_of(
+        spark.createDataFrame(wanted, "product_id bigint, at string, price int"))
+
+
+def test_lookups_are_read_once(spark, price_tables):
+    lookups = spark.range(9).select(F.col("id").alias("product_id"), F.lit("2024-06-01").cast("timestamp_ntz").alias("at"))
+    plan = prices_in_force(lookups, *price_tables, columns=("selling_price",))._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("Range (0, 9") == 1

sales_facts: read and shuffle order lines once to price them

Symptom: sales_facts wrote 641 MB of shuffle data for 0.10 GB of input, most of it order lines.
Evidence: The price lookup built the priced lines twice, once only to list their days, and shuffled them again after joining the carried prices. Order headers were reduced twice, once with their order numbers.
Fix: The last price change of a month is repeated up to the next one, so lines and changes meet in one shuffle by product and month. The order decisions hand on the headers they have read, and feature values are judged before they are joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 820 -> 636 s, shuffle 6.26 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.21 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 583 -> 587 MB; at 6 GB of input CPU 3112 -> 2152 s, shuffle 40.99 -> 23.14 GB, spill 0.20 -> 0.18 GB, read 10.69 -> 7.30 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 1913 -> 1377 MB; with hot keys, at 1 GB of input CPU 726 -> 507 s, shuffle 5.23 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.09 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 503 -> 587 MB.

@@ -20,7 +20,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .timelines import BLOCK_DAYS, micros
+
 DEFAULT_BLOCK = 1 << 16
+LATE_BLOCKS = 12
 
 LOG_COLUMNS = ("seq", "product_id", "old_delivery_price", "delivery_price",
                "old_selling_price", "selling_price", "changed_at")
@@ -125,62 +128,53 @@ def final_prices(products: DataFrame, price_updates: DataFrame) -> DataFrame:
 
 
 def price_in_force(lookups: DataFrame, log: DataFrame, products: DataFrame,
-                   at: str = "at", bucket_hours: int = 24) -> DataFrame:
+                   at: str = "at", block_days: int = BLOCK_DAYS) -> DataFrame:
     """Selling price in force at time ``at`` for each lookup row, as column ``price``."""
-    priced = prices_in_force(lookups, log, products, at, ("selling_price",), bucket_hours)
+    priced = prices_in_force(lookups, log, products, at, ("selling_price",), block_days)
     return priced.withColumnRenamed("selling_price_in_force", "price")
 
 
 def prices_in_force(lookups: DataFrame, log: DataFrame, products: DataFrame,
                     at: str = "at", columns=("selling_price", "delivery_price"),
-                    bucket_hours: int = 24, attributes: tuple[str, ...] = ()) -> DataFrame:
+                    block_days: int = BLOCK_DAYS, attributes: tuple[str, ...] = ()) -> DataFrame:
     """The prices in force at time ``at`` for each (product_id, at) lookup row.
 
     The prices in force are those of the log row with the greatest
     changed_at not after ``at`` (ties to the higher seq), else the
     catalogue's prices before any update.  This is an as-of join, done
-    without a per-product window: time is cut into buckets; the last log
-    row of each (product, bucket) is a small aggregate; a window over those
-    summaries gives the prices carried into every bucket; and inside a
-    bucket the lookups and log rows of one product are merged in time order.
+    without a per-product window: time is cut into blocks, and inside a
+    block the lookups and log rows of one product are merged in time order.
+    The last log row of a block is repeated in the blocks up to the next
+    change, so the lookups are read and shuffled once.  After the last change
+    of all, no block needs an order in time, so later lookups share LATE_BLOCKS.
     Adds ``<column>_in_force`` for each of ``columns``, and the product's
     ``attributes`` from the same join with the catalogue.
     """
-    width = bucket_hours * 3600
     cols = list(columns)
 
-    def bucket(c):
-        return F.floor(F.unix_micros(F.col(c).cast("timestamp")) / F.lit(width * 1_000_000))
-
-    logp = log.select("product_id", "seq", F.col("changed_at").alias("_t"),
-                      F.struct(*cols).alias("_p")).withColumn("_bk", bucket("_t"))
-    look = lookups.withColumn("_t", F.col(at)).withColumn("_bk", bucket("_t"))
-
-    last_in_bucket = (logp.groupBy("product_id", "_bk")
-                      .agg(F.max(F.struct("_t", "seq", "_p")).alias("_last")))
-    keys = (look.select("product_id", "_bk").distinct()
-            .unionByName(last_in_bucket.select("product_id", "_bk")).distinct())
-    before = (Window.partitionBy("product_id").orderBy("_bk")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (keys.join(last_in_bucket, ["product_id", "_bk"], "left")
-             .select("product_id", "_bk",
-                     F.last("_last", ignorenulls=True).over(before).alias("_carry")))
-
-    # Merge lookups and log rows of each (product, bucket) in time order; a
-    # log row sorts before a lookup at the same instant, so it is in force.
-    look_rows = look.join(carry, ["product_id", "_bk"]).withColumn("_kind", F.lit(1))
-    log_rows = logp.select("product_id", "_bk", "_t", F.lit(0).alias("_kind"),
-                           F.col("seq").alias("_seq"), F.col("_p").alias("_lp"))
-    merged = look_rows.unionByName(log_rows, allowMissingColumns=True)
-    w = (Window.partitionBy("product_id", "_bk").orderBy("_t", "_kind", "_seq")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    priced = (merged.withColumn("_inb", F.last(F.when(F.col("_kind") == 0, F.struct("_lp")),
-                                               ignorenulls=True).over(w))
-              .where(F.col("_kind") == 1))
-    cat = products.select("product_id", F.struct(*cols).alias("_cat"), *attributes)
-    out = priced.join(cat, "product_id", "left")
-    chosen = {f"{c}_in_force": (F.when(F.col("_inb").isNotNull(), F.col("_inb")["_lp"][c])
-                                .when(F.col("_carry").isNotNull(), F.col("_carry")["_p"][c])
-                                .otherwise(F.col("_cat")[c]))
+    def block(c):
+        return F.floor(micros(c) / F.lit(block_days * 86_400_000_000))
+
+    changes = (log.select("product_id", F.col("changed_at").alias(at), F.col("seq").alias("_seq"),
+                          F.struct(*cols).alias("_prices"))
+               .where(F.col(at).isNotNull()).withColumn("_block", block(at)))
+    end = changes.select(F.max("_block")).scalar()
+    following = F.lead("_block").over(Window.partitionBy("product_id").orderBy("_block"))
+    carried = (changes.groupBy("product_id", "_block").agg(F.max(F.struct(at, "_seq", "_prices")).alias("_last"))
+               .withColumn("_until", F.coalesce(following, end + LATE_BLOCKS))
+               .select("product_id", "_last.*", F.explode(F.sequence(F.col("_block") + 1, "_until")).alias("_block")))
+
+    # A log row sorts before a lookup at the same instant, so it is in force.
+    late = end + 1 + F.pmod(block(at), F.lit(LATE_BLOCKS))
+    merged = (lookups.where(F.col("product_id").isNotNull() & F.col(at).isNotNull())
+              .withColumn("_block", F.when(block(at) > end, late).otherwise(block(at)))
+              .unionByName(changes.unionByName(carried), allowMissingColumns=True))
+    so_far = (Window.partitionBy("product_id", "_block").orderBy(at, F.col("_seq").asc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, 0))
+    priced = (merged.withColumn("_set", F.last("_prices", ignorenulls=True).over(so_far))
+              .where("_prices IS NULL"))
+    listed = products.select("product_id", F.struct(*cols).alias("_listed"), *attributes)
+    chosen = {f"{c}_in_force": F.when(F.col("_set").isNotNull(), F.col("_set")[c]).otherwise(F.col("_listed")[c])
               for c in cols}
-    return out.withColumns(chosen).select(*lookups.columns, *chosen, *attributes)
+    return (priced.join(listed, "product_id", "left").withColumns(chosen)
+            .select(*lookups.columns, *chosen, *attributes))
