@@ -102,3 +102,15 @@ def test_search_reads_only_its_words(spark):
     plan = SE.search_products(stored, ["Hoodie, HOODIE"])._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(word), EqualTo(word,hoodie)" in plan or "In(word, [hoodie" in plan
     assert SE.search_products(stored, ["qqqq", "?!"]).count() == 0
+
+
+def test_streams_look_up_each_key_once(spark):
+    base, run = os.path.join(DATA_ROOT, "sf0.01"), tempfile.mkdtemp(prefix="lookups-")
+    headers, lines = (ST.stream_table(spark, base, name) for name in ("shop_orders", "order_lines"))
+    shop = load_shop(spark, base)
+    query = SO.start_order_totals(headers, lines, shop.products, ST.StreamSettings(f"{run}/out", f"{run}/checkpoint"))
+    ST.run_to_end(query)
+    looked_up = sum(state.customMetrics["rocksdbGetCount"] for batch in query.recentProgress
+                    for state in batch.stateOperators)
+    orders = shop.shop_orders.select("order_id").union(shop.order_lines.select("order_id")).distinct()
+    assert 0 < looked_up <= shop.order_lines.count() + orders.count()
